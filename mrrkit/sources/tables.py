@@ -121,7 +121,8 @@ def _log(spark: SparkSession, path: str, run: str, state: str, mode: str, staged
 def _apply(spark: SparkSession, path: str, mode: str, staged: str, stop_at: str | None = None) -> None:
     """Copy a staged merge result into the table: its months only
     (``dynamic``) or the whole table (``full``)."""
-    data = spark.read.parquet(staged)
+    schema = spark.read.parquet(f"{staged.rsplit('/', 1)[0]}/batch").schema
+    data = spark.read.schema(schema).parquet(staged)
     cols = [c for c in data.columns if c != PART_COL]
     if mode == "dynamic":
         months = [r[0] for r in data.select(PART_COL).distinct().collect()]
@@ -198,8 +199,13 @@ def merge_into_table(
     schema_changed = [(f.name, f.dataType) for f in table_schema(spark, path).fields] != [
         (f.name, f.dataType) for f in b.select(*data_cols).schema.fields
     ]
+    if not schema_changed and b.isEmpty():
+        return read_table(spark, path)
     stored = sync_schema(stored, b.select(*data_cols))
-    batch_keys = b.select(*keys).where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)).distinct()
+    no_null_part = F.lit(True)
+    for k in keys:
+        no_null_part = no_null_part & F.col(k).isNotNull()
+    batch_keys = b.select(*keys).where(no_null_part).distinct()
 
     repeated = (
         b.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
@@ -223,7 +229,8 @@ def merge_into_table(
         merged = kept.unionByName(b)
     merged.write.partitionBy(PART_COL).parquet(f"{staging}/merged")
     if mode == "dynamic":
-        present = {r[0] for r in spark.read.parquet(f"{staging}/merged").select(PART_COL).distinct().collect()}
+        merged_back = spark.read.schema(b.schema).parquet(f"{staging}/merged")
+        present = {r[0] for r in merged_back.select(PART_COL).distinct().collect()}
         if touched - present:
             # A month would be left empty; dynamic overwrite cannot remove it.
             kept.unionByName(b).write.partitionBy(PART_COL).parquet(f"{staging}/full")
