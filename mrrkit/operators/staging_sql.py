@@ -16,10 +16,10 @@ def clean(col: str, sentinel: str) -> str:
     )
 
 
-def with_ctes(ctes: dict[str, str], body: str) -> str:
+def with_ctes(ctes: dict[str, str], body: str, recursive: bool = False) -> str:
     """``with name as (sql), ... body``."""
     parts = ",\n".join(f"{name} as (\n{sql}\n)" for name, sql in ctes.items())
-    return f"with {parts}\n{body}"
+    return f"with {'recursive ' if recursive else ''}{parts}\n{body}"
 
 
 STAGE_USERS_SQL = f"""
