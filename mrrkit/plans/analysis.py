@@ -4,10 +4,12 @@ with a full build)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import accounts, enrich, estimates, events, metrics, revenue
+from mrrkit.operators import accounts, enrich, estimates, events, metrics, models, revenue
 from mrrkit.plans.reports import built, models_of
 
 
@@ -112,3 +114,32 @@ def approx_payment_amount_quantiles(spark: SparkSession, source_dir: str) -> Dat
 
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.sampled_revenue_estimate(models_of(spark, source_dir).stage_payments)
+
+
+CHURN_SCORE_MONTH = dt.date(2025, 11, 1)
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn chance of each account paying in November 2025, trained on earlier months."""
+    m = models_of(spark, source_dir)
+    return models.churn_risk_scores(m.enriched_payments, m.stage_events, m.user_mrr, CHURN_SCORE_MONTH)
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    m, facts = built(spark, source_dir, "mrr_forecast")
+    return models.mrr_forecast(metrics.mrr_by_country(facts.mrr_fact, m.user_dimension))
+
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models_of(spark, source_dir)
+    latest = enrich.latest_payments(m.stage_payments)
+    subs = enrich.latest_subscriptions(m.stage_subscriptions)
+    plans = enrich.latest_per_key(m.stage_plans, ["plan_id"], "updated_at", null_is_latest=False)
+    return models.payment_failure_model(latest, subs, plans)
+
+
+def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = models_of(spark, source_dir)
+    lifetime = revenue.user_lifetime_revenue(enrich.latest_payments(m.stage_payments))
+    feats = models.account_usage_features(m.user_dimension, m.stage_events, m.user_mrr, lifetime)
+    return models.account_usage_segments(feats)
