@@ -9,6 +9,7 @@ build: payments fact, MRR fact, then the cohort table from the stored MRR fact.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -110,8 +111,7 @@ class StoredFacts:
 
 def load_stamp(spark: SparkSession) -> Column:
     """One load time for every row of a load, fixed when the load starts."""
-    now = spark.sql("select current_timestamp() as t").first()[0]
-    return F.lit(now).cast("timestamp")
+    return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
 def rebuild_cohorts(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:

@@ -41,7 +41,18 @@ def _meta(path: str) -> str:
     return f"{path.rstrip('/')}.meta"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return True
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _readable(spark: SparkSession, path: str) -> DataFrame | None:
+    if not _exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -75,6 +86,13 @@ def _with_partition(df: DataFrame, month_col: str | None) -> DataFrame:
     return df.withColumn(PART_COL, C.month_start(month_col))
 
 
+def _balanced(df: DataFrame) -> DataFrame:
+    """Spread rows by month so that each output file has a sensible size:
+    adaptive execution splits a large month over several tasks and packs
+    small months together, instead of every task writing every month."""
+    return df.hint("rebalance", PART_COL)
+
+
 def _write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{_meta(path)}/schema")
 
@@ -89,7 +107,9 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, month_col: str
     data_cols = [c for c in df.columns if c != PART_COL]
     body = df.select(*data_cols)
     out = _with_partition(body, month_col) if month_col else body.withColumn(PART_COL, F.lit(None).cast("date"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COL).parquet(path)
+    _balanced(out).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COL).parquet(
+        path
+    )
     _write_schema(spark, path, df.select(*data_cols).schema)
     return read_table(spark, path)
 
@@ -227,13 +247,13 @@ def merge_into_table(
         merged = kept.where(in_touched).unionByName(b)
     else:
         merged = kept.unionByName(b)
-    merged.write.partitionBy(PART_COL).parquet(f"{staging}/merged")
+    _balanced(merged).write.partitionBy(PART_COL).parquet(f"{staging}/merged")
     if mode == "dynamic":
         merged_back = spark.read.schema(b.schema).parquet(f"{staging}/merged")
         present = {r[0] for r in merged_back.select(PART_COL).distinct().collect()}
         if touched - present:
             # A month would be left empty; dynamic overwrite cannot remove it.
-            kept.unionByName(b).write.partitionBy(PART_COL).parquet(f"{staging}/full")
+            _balanced(kept.unionByName(b)).write.partitionBy(PART_COL).parquet(f"{staging}/full")
             mode, result = "full", f"{staging}/full"
         else:
             result = f"{staging}/merged"
