@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Month-partitioned tables have tens to hundreds of folders; list them on
+    # the driver rather than with a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 

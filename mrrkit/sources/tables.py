@@ -16,6 +16,7 @@ months; the staged result is what makes a stopped merge safe to redo.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -41,13 +42,20 @@ def _meta(path: str) -> str:
     return f"{path.rstrip('/')}.meta"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the cluster's file system."""
+def _fs(spark: SparkSession, path: str):
+    """The cluster file system of ``path`` and the path as it sees it, or
+    None where the session has no JVM gateway."""
     jvm = getattr(spark.sparkContext, "_jvm", None)
     if jvm is None:
-        return True
+        return None
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system."""
+    fs = _fs(spark, path)
+    return True if fs is None else bool(fs[0].exists(fs[1]))
 
 
 def _readable(spark: SparkSession, path: str) -> DataFrame | None:
@@ -62,6 +70,19 @@ def _readable(spark: SparkSession, path: str) -> DataFrame | None:
 def table_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The stored schema of a table (without the partition column), or None
     when the table does not exist."""
+    fs = _fs(spark, f"{_meta(path)}/schema.json")
+    if fs is not None:
+        if not fs[0].exists(fs[1]):
+            return None
+        stream = fs[0].open(fs[1])
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
     df = _readable(spark, f"{_meta(path)}/schema")
     return None if df is None else df.schema
 
@@ -94,7 +115,16 @@ def _balanced(df: DataFrame) -> DataFrame:
 
 
 def _write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{_meta(path)}/schema")
+    """Keep the table's schema beside it, so an empty table stays readable."""
+    fs = _fs(spark, f"{_meta(path)}/schema.json")
+    if fs is None:
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{_meta(path)}/schema")
+        return
+    out = fs[0].create(fs[1], True)
+    try:
+        out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+    finally:
+        out.close()
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, month_col: str | None = None) -> DataFrame:
