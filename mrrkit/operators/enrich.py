@@ -108,8 +108,8 @@ def enriched_payments(stage_payments: DataFrame, stage_subscriptions: DataFrame,
     return joined.select(*ENRICHED_PAYMENTS_COLUMNS)
 
 
-def mrr_contributions(enriched: DataFrame) -> DataFrame:
-    """PAID rows with a monthly price, as (mrr_month, user_id, plan_id, amount)
+def mrr_contributions(enriched: DataFrame, keep: tuple[str, ...] = ("plan_id",)) -> DataFrame:
+    """PAID rows with a monthly price, as (mrr_month, user_id, *keep, amount)
     where amount is the monthly price after discount, still unrounded."""
     price = C.monthly_price("billing_period", "list_price_usd")
     return (
@@ -117,7 +117,7 @@ def mrr_contributions(enriched: DataFrame) -> DataFrame:
         .select(
             C.month_start("paid_date").alias("mrr_month"),
             "user_id",
-            "plan_id",
+            *keep,
             C.apply_discount(price, "discount_pct").alias("amount"),
         )
         .where(F.col("amount").isNotNull())

@@ -195,3 +195,42 @@ def mrr_movements(mrr_fact: DataFrame, last_month: dt.date | None) -> DataFrame:
         .groupBy("month", "movement")
         .agg(F.count(F.lit(1)).alias("accounts"), C.sum_money("change").alias("mrr_change"))
     )
+
+
+def net_revenue_retention(mrr_fact: DataFrame) -> DataFrame:
+    """MRR kept by each revenue cohort (accounts by their first MRR month):
+    per cohort and month since start, the cohort's MRR over its starting MRR.
+
+    Expansion counts, so the ratio can exceed 1.  Only per-account first
+    months and per-cohort totals are shuffled.
+    """
+    m = mrr_fact.where(F.col("user_id").isNotNull() & F.col("mrr_month").isNotNull()).select(
+        "user_id", "mrr_month", "mrr_net_usd"
+    )
+    first = m.groupBy("user_id").agg(F.min("mrr_month").alias("cohort_month"))
+    by_age = (
+        m.join(first, "user_id")
+        .groupBy("cohort_month", C.month_diff("cohort_month", "mrr_month").alias("months_since_start"))
+        .agg(C.sum_money("mrr_net_usd").alias("mrr_usd"), F.count_distinct("user_id").alias("active_accounts"))
+    )
+    start = by_age.where(F.col("months_since_start") == 0).select(
+        "cohort_month", F.col("mrr_usd").alias("starting_mrr_usd"), F.col("active_accounts").alias("cohort_accounts")
+    )
+    return by_age.join(start, "cohort_month").select(
+        "cohort_month", "months_since_start", "cohort_accounts", "active_accounts", "mrr_usd", "starting_mrr_usd",
+        F.when(F.col("starting_mrr_usd") != 0, F.col("mrr_usd").cast("double") / F.col("starting_mrr_usd").cast("double"))
+        .alias("net_revenue_retention"),
+    )
+
+
+def plan_mix_by_month(enriched: DataFrame) -> DataFrame:
+    """MRR and paying accounts per month and billing period, with each
+    period's share of the month's MRR."""
+    mix = (
+        enrich.mrr_contributions(enriched, keep=("billing_period",))
+        .groupBy("mrr_month", "billing_period")
+        .agg(C.round_money(F.sum("amount")).alias("mrr_net_usd"), F.count_distinct("user_id").alias("paying_users"))
+    )
+    month_total = F.sum("mrr_net_usd").over(Window.partitionBy("mrr_month"))
+    share = F.col("mrr_net_usd").cast("double") / month_total.cast("double")
+    return mix.select("*", F.when(month_total != 0, share).alias("mrr_share"))

@@ -143,3 +143,12 @@ def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     lifetime = revenue.user_lifetime_revenue(enrich.latest_payments(m.stage_payments))
     feats = models.account_usage_features(m.user_dimension, m.stage_events, m.user_mrr, lifetime)
     return models.account_usage_segments(feats)
+
+
+def net_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, facts = built(spark, source_dir, "net_revenue_retention")
+    return revenue.net_revenue_retention(facts.mrr_fact)
+
+
+def plan_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.plan_mix_by_month(models_of(spark, source_dir).enriched_payments)

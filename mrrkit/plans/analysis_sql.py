@@ -290,3 +290,37 @@ select cast(date_trunc('month', event_ts) as date) as month, page, count(*) as v
 from ev where event_name = 'PAGE_VIEW' group by 1, 2
 """,
 )
+
+NET_REVENUE_RETENTION_SQL = with_ctes(
+    {
+        **STAR_CTES,
+        "m": "select user_id, mrr_month, mrr_net_usd from mrr_fact where user_id is not null and mrr_month is not null",
+        "first": "select user_id, min(mrr_month) as cohort_month from m group by 1",
+        "by_age": """select f.cohort_month,
+                        cast((year(m.mrr_month) - year(f.cohort_month)) * 12 + month(m.mrr_month) - month(f.cohort_month)
+                             as integer) as months_since_start,
+                        cast(sum(m.mrr_net_usd) as decimal(38,2)) as mrr_usd, count(distinct m.user_id) as active_accounts
+                     from m join first f on m.user_id = f.user_id group by 1, 2""",
+    },
+    """
+select a.cohort_month, a.months_since_start, s.active_accounts as cohort_accounts, a.active_accounts, a.mrr_usd,
+       s.mrr_usd as starting_mrr_usd,
+       case when s.mrr_usd <> 0 then cast(a.mrr_usd as double) / cast(s.mrr_usd as double) end as net_revenue_retention
+from by_age a join by_age s on a.cohort_month = s.cohort_month and s.months_since_start = 0
+""",
+)
+
+PLAN_MIX_BY_MONTH_SQL = with_ctes(
+    {**STAR_CTES, "priced": _PRICED},
+    """
+select mrr_month, billing_period, mrr_net_usd, paying_users,
+       case when sum(mrr_net_usd) over (partition by mrr_month) <> 0
+            then cast(mrr_net_usd as double) / cast(sum(mrr_net_usd) over (partition by mrr_month) as double) end
+           as mrr_share
+from (
+    select paid_month as mrr_month, billing_period, cast(round(sum(amount), 2) as decimal(38,2)) as mrr_net_usd,
+           count(distinct user_id) as paying_users
+    from priced where amount is not null group by 1, 2
+)
+""",
+)

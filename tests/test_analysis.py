@@ -33,6 +33,8 @@ CASES = [
     ("daily_active_users", analysis_sql.DAILY_ACTIVE_USERS_SQL),
     ("session_summary", analysis_sql.SESSION_SUMMARY_SQL),
     ("page_views_by_month", analysis_sql.PAGE_VIEWS_BY_MONTH_SQL),
+    ("net_revenue_retention", analysis_sql.NET_REVENUE_RETENTION_SQL),
+    ("plan_mix_by_month", analysis_sql.PLAN_MIX_BY_MONTH_SQL),
 ]
 
 
