@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,18 +213,25 @@ PAYMENT_REASONS = ("paid_date_null", "status_not_accepted", "payment_id_repeated
 
 def flag_payments(stage_payments: DataFrame) -> DataFrame:
     """Staged payments with an array ``reasons`` of the declared payment
-    checks each row fails (empty when it passes)."""
+    checks each row fails (empty when it passes).
+
+    Repeated ids are found with a partially aggregated count joined back, so
+    an id repeated on a large share of rows is never buffered in one window.
+    """
     accepted = ACCEPTED_VALUES_CHECKS[2][2]
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("payment_id"))
+    repeated = (
+        stage_payments.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("payment_id", F.lit(True).alias("_repeated"))
+    )
     reasons = F.array(
         F.when(F.col("paid_date").isNull(), F.lit("paid_date_null")),
         F.when(~F.col("payment_status").isin(accepted), F.lit("status_not_accepted")),
-        F.when(F.col("_repeats") > 1, F.lit("payment_id_repeated")),
+        F.when(F.col("_repeated"), F.lit("payment_id_repeated")),
     )
     return (
-        stage_payments.withColumn("_repeats", repeats)
+        stage_payments.join(repeated, "payment_id", "left")
         .withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
-        .drop("_repeats")
+        .select(*stage_payments.columns, "reasons")
     )
 
 

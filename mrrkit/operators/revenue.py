@@ -71,25 +71,34 @@ def failed_payment_recovery(latest_payments: DataFrame, days: int = 14) -> DataF
     """Share of failed charges followed by a PAID charge on the same
     subscription within ``days`` days (same day included).
 
-    For each failed charge the earliest PAID date on or after it is found by
-    a running minimum over the subscription's charges in descending date
-    order, so no pairs of charges are formed.
+    Charges are first collapsed to one row per subscription and day (failed
+    count, any paid) with a partially aggregated group-by, so a subscription
+    with very many charges costs at most one row per day.  The earliest PAID
+    day on or after each day is then a running minimum over those rows in
+    descending day order; no pairs of charges are formed.
     """
     rows = latest_payments.where(
         F.col("paid_date").isNotNull() & (F.col("subscription_id") != F.lit(C.SIN_SUBSCRIPTION))
         & F.col("payment_status").isin(C.PAID, C.FAILED)
-    ).select("subscription_id", "paid_date", "payment_status")
+    )
+    per_day = rows.groupBy("subscription_id", "paid_date").agg(
+        F.count_if(_status_is(C.FAILED)).alias("failed"),
+        F.max(_status_is(C.PAID)).alias("any_paid"),
+    )
     later = (
         Window.partitionBy("subscription_id")
         .orderBy(F.col("paid_date").desc())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    next_paid = F.min(F.when(_status_is(C.PAID), F.col("paid_date"))).over(later)
-    failed = rows.withColumn("next_paid", next_paid).where(_status_is(C.FAILED))
+    next_paid = F.min(F.when(F.col("any_paid"), F.col("paid_date"))).over(later)
+    failed = per_day.withColumn("next_paid", next_paid).where(F.col("failed") > 0)
     recovered = F.col("next_paid").isNotNull() & (F.col("next_paid") <= F.date_add("paid_date", days))
     return (
         failed.groupBy(C.month_start("paid_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("failed"), F.count_if(recovered).cast("bigint").alias("recovered"))
+        .agg(
+            F.sum("failed").cast("bigint").alias("failed"),
+            F.sum(F.when(recovered, F.col("failed")).otherwise(0)).cast("bigint").alias("recovered"),
+        )
         .withColumn("recovery_rate", (F.col("recovered") / F.col("failed")).cast("double"))
     )
 

@@ -79,6 +79,18 @@ class Models:
     def payments_fact(self, loaded_at: Column | None = None) -> DataFrame:
         return star.payments_fact(self.enriched_payments, self.user_dimension, self.plan_dimension, loaded_at)
 
+    def persist_enriched(self) -> DataFrame:
+        """Keep the enriched payments (read by both facts and several checks)
+        on the executors until ``release_enriched``; models built after this
+        call read the kept copy."""
+        kept = self.enriched_payments.persist(StorageLevel.MEMORY_AND_DISK)
+        self.__dict__["enriched_payments"] = kept
+        self.__dict__.pop("user_mrr", None)
+        return kept
+
+    def release_enriched(self) -> None:
+        self.enriched_payments.unpersist()
+
     def mrr_fact(self, loaded_at: Column | None = None) -> DataFrame:
         return star.mrr_fact(self.user_mrr, self.user_dimension, loaded_at)
 
@@ -128,14 +140,12 @@ def store_facts(spark: SparkSession, models: Models, wh: Warehouse) -> StoredFac
     two writes and released afterwards.
     """
     stamp = load_stamp(spark)
-    enriched = models.enriched_payments.persist(StorageLevel.MEMORY_AND_DISK)
+    models.persist_enriched()
     try:
-        pay = star.payments_fact(enriched, models.user_dimension, models.plan_dimension, stamp)
-        tables.replace_table(spark, pay, wh.payments_fact, month_col="paid_date")
-        mrr = star.mrr_fact(enrich.user_mrr(enriched), models.user_dimension, stamp)
-        tables.replace_table(spark, mrr, wh.mrr_fact, month_col="mrr_month")
+        tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date")
+        tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, month_col="mrr_month")
     finally:
-        enriched.unpersist()
+        models.release_enriched()
     cohorts = rebuild_cohorts(spark, models, wh)
     return StoredFacts(
         payments_fact=tables.read_table(spark, wh.payments_fact),

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,16 +58,16 @@ def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool
     """
     checkpoint_dir(spark)
     stamp = load_stamp(spark)
-    enriched = models.enriched_payments.persist(StorageLevel.MEMORY_AND_DISK)
+    models.persist_enriched()
     try:
-        pay = star.payments_fact(enriched, models.user_dimension, models.plan_dimension, stamp).checkpoint()
-        mrr = star.mrr_fact(enrich.user_mrr(enriched), models.user_dimension, stamp).checkpoint()
+        pay = models.payments_fact(stamp).checkpoint()
+        mrr = models.mrr_fact(stamp).checkpoint()
+        cohorts = star.cohort_activity(models.user_dimension, mrr)
+        draft = StoredFacts(payments_fact=pay, mrr_fact=mrr, cohorts=cohorts)
+        checked = quality.check_tables(models, draft, report_views(models, draft))
+        rows = quality.quality_report(spark, checked).collect()
     finally:
-        enriched.unpersist()
-    cohorts = star.cohort_activity(models.user_dimension, mrr)
-    draft = StoredFacts(payments_fact=pay, mrr_fact=mrr, cohorts=cohorts)
-    checked = quality.check_tables(models, draft, report_views(models, draft))
-    rows = quality.quality_report(spark, checked).collect()
+        models.release_enriched()
     report = spark.createDataFrame(rows, "table_name string, column_name string, check_name string, failures bigint")
     failed = sum(1 for r in rows if r["failures"] > 0)
     if gate and failed:
@@ -80,13 +79,6 @@ def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool
     return report
 
 
-def store_full_facts(spark: SparkSession, models: Models, wh: Warehouse) -> None:
-    """First run: store both facts and the cohort table in full."""
-    from mrrkit.plans.build import store_facts
-
-    store_facts(spark, models, wh)
-
-
 def payments_batch_after(models: Models, mark: dt.date | None, stamp: Column) -> DataFrame:
     """Payments fact rows dated strictly after ``mark``; none when there is no mark."""
     fact = models.payments_fact(stamp)
