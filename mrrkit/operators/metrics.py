@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
 
-def _paid():
+
+def _paid() -> F.Column:
     return F.col("payment_status") == F.lit(C.PAID)
 
 

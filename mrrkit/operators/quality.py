@@ -71,6 +71,30 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where ``col`` is NULL (the check passes when there are none)."""
+    return df.where(F.col(col).isNull())
+
+
+def check_unique(df: DataFrame, col: str) -> DataFrame:
+    """Each non-NULL value of ``col`` seen on more than one row, with its count."""
+    return (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).cast("string").alias("value"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
+
+
+def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Each non-NULL value of ``col`` outside ``values``, with its count; NULL passes."""
+    return (
+        df.where(~F.col(col).isin(values))
+        .groupBy(F.col(col).cast("string").alias("value"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+
+
 def not_null_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared not-null column: rows where it is NULL."""
     frames = []
@@ -92,19 +116,12 @@ def not_null_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _as_text(c: str) -> F.Column:
-    return F.col(c).cast("string")
-
-
 def duplicate_key_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each non-NULL value seen on more than one row of a declared unique column."""
     frames = [
-        tables[t]
-        .where(F.col(c).isNotNull())
-        .groupBy(_as_text(c).alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences")
+        check_unique(tables[t], c).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences"
+        )
         for t, c in UNIQUE_CHECKS
     ]
     return _union(frames)
@@ -113,11 +130,9 @@ def duplicate_key_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
 def unaccepted_value_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each non-NULL value outside a declared accepted list, with its row count."""
     frames = [
-        tables[t]
-        .where(~F.col(c).isin(values))
-        .groupBy(_as_text(c).alias("value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences")
+        check_accepted_values(tables[t], c, values).select(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "occurrences"
+        )
         for t, c, values in ACCEPTED_VALUES_CHECKS
     ]
     return _union(frames)
