@@ -158,14 +158,42 @@ def high_water_mark(spark: SparkSession, path: str, col: str) -> _dt.date | None
 
 # --- merging -------------------------------------------------------------
 
-def _journal(spark: SparkSession, path: str) -> DataFrame | None:
-    return _readable(spark, f"{_meta(path)}/journal")
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
 
 
 def _log(spark: SparkSession, path: str, run: str, state: str, mode: str, staged: str) -> None:
-    row = [(run, state, mode, staged, _dt.datetime.now())]
-    schema = "run string, state string, mode string, staged string, at timestamp"
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(f"{_meta(path)}/journal")
+    """Record that a merge was staged or applied: one small marker file per
+    run and state under ``<table>.meta/journal``."""
+    record = {"run": run, "state": state, "mode": mode, "staged": staged, "at": _dt.datetime.now().isoformat()}
+    _write_text(spark, f"{_meta(path)}/journal/{run}.{state}.json", json.dumps(record))
+
+
+def _pending(spark: SparkSession, path: str) -> list[dict]:
+    """Merges that were staged but not applied, oldest first."""
+    folder = f"{_meta(path)}/journal"
+    if not _exists(spark, folder):
+        return []
+    fs, jpath = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    applied = {n.split(".")[0] for n in names if n.endswith(".applied.json")}
+    staged = [json.loads(_read_text(spark, f"{folder}/{n}")) for n in names if n.endswith(".staged.json")]
+    return sorted((r for r in staged if r["run"] not in applied), key=lambda r: r["at"])
 
 
 def _apply(spark: SparkSession, path: str, mode: str, staged: str, stop_at: str | None = None) -> None:
@@ -175,11 +203,14 @@ def _apply(spark: SparkSession, path: str, mode: str, staged: str, stop_at: str
     data = spark.read.schema(schema).parquet(staged)
     cols = [c for c in data.columns if c != PART_COL]
     if mode == "dynamic":
-        months = [r[0] for r in data.select(PART_COL).distinct().collect()]
-        if stop_at == "apply" and len(months) > 1:
-            half = data.where(F.col(PART_COL).isin(months[: len(months) // 2]))
-            half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path)
-            raise StopRequested("stopped while overwriting months")
+        if stop_at == "apply":
+            months = [r[0] for r in data.select(PART_COL).distinct().collect()]
+            if len(months) > 1:
+                half = data.where(F.col(PART_COL).isin(months[: len(months) // 2]))
+                half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    PART_COL
+                ).parquet(path)
+                raise StopRequested("stopped while overwriting months")
         data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path)
     else:
         data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COL).parquet(path)
@@ -190,15 +221,10 @@ def _apply(spark: SparkSession, path: str, mode: str, staged: str, stop_at: str
 
 def recover(spark: SparkSession, path: str) -> int:
     """Finish merges that were staged but not applied; returns how many."""
-    journal = _journal(spark, path)
-    if journal is None:
-        return 0
-    staged = journal.where(F.col("state") == "staged").select("run", "mode", "staged", "at")
-    applied = journal.where(F.col("state") == "applied").select("run")
-    pending = staged.join(applied, "run", "left_anti").orderBy("at").collect()
-    for row in pending:
-        _apply(spark, path, row["mode"], row["staged"])
-        _log(spark, path, row["run"], "applied", row["mode"], row["staged"])
+    pending = _pending(spark, path)
+    for record in pending:
+        _apply(spark, path, record["mode"], record["staged"])
+        _log(spark, path, record["run"], "applied", record["mode"], record["staged"])
     return len(pending)
 
 
