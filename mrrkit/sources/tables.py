@@ -177,6 +177,13 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _remove_own_staging(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this run created, once its merge is applied."""
+    fs = _fs(spark, folder)
+    if fs is not None and fs[0].exists(fs[1]):
+        fs[0].delete(fs[1], True)
+
+
 def _log(spark: SparkSession, path: str, run: str, state: str, mode: str, staged: str) -> None:
     """Record that a merge was staged or applied: one small marker file per
     run and state under ``<table>.meta/journal``."""
@@ -276,6 +283,7 @@ def merge_into_table(
         (f.name, f.dataType) for f in b.select(*data_cols).schema.fields
     ]
     if not schema_changed and b.isEmpty():
+        _remove_own_staging(spark, staging)
         return read_table(spark, path)
     stored = sync_schema(stored, b.select(*data_cols))
     no_null_part = F.lit(True)
@@ -288,6 +296,7 @@ def merge_into_table(
         .join(stored.select(*keys), keys, "left_semi")
     )
     if repeated.limit(1).count() > 0:
+        _remove_own_staging(spark, staging)
         raise MergeError("the batch holds a stored key more than once; nothing was merged")
 
     key_months = stored.join(batch_keys, keys, "left_semi").select(PART_COL)
@@ -320,6 +329,7 @@ def merge_into_table(
         raise StopRequested("stopped after staging the merge")
     _apply(spark, path, mode, result, stop_at)
     _log(spark, path, run, "applied", mode, result)
+    _remove_own_staging(spark, staging)
     return read_table(spark, path)
 
 

@@ -37,6 +37,7 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, path: str) -> Non
     rows without an id are kept once per distinct row.  Re-deliveries share
     the event time, so only the stored months the batch touches are read.
     """
+    tables.recover(spark, path)
     staged = staging.stage_events(batch)
     digest = events.row_digest(staged)
     keyed = staged.select(
@@ -78,6 +79,8 @@ def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path:
     ``seen`` holds (day, account, row digest) of every distinct event so far;
     only the days in the batch are re-aggregated and replaced in the result.
     """
+    tables.recover(spark, seen_path)
+    tables.recover(spark, result_path)
     staged = staging.stage_events(batch)
     rows = staged.select(
         F.to_date("event_ts").alias("day"), "user_id", events.row_digest(staged).alias("_row")

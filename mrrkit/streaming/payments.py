@@ -80,7 +80,11 @@ def merge_payment_batch(
     revenue_path: str | None = None,
     stop_at: str | None = None,
 ) -> None:
-    """Merge one micro-batch into the payments table (and the revenue table)."""
+    """Merge one micro-batch into the payments table (and the revenue table).
+
+    A merge left staged by a stopped attempt is finished first, so that
+    everything below reads the table as it now is."""
+    tables.recover(spark, path)
     newer = newer_payments(spark, batch, path)
     months = None
     if revenue_path is not None:
