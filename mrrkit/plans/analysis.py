@@ -14,105 +14,127 @@ from mrrkit.plans.reports import built, models_of
 
 
 def user_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime PAID revenue, charge count and first/last paid day per account, over the latest version of each payment."""
     m = models_of(spark, source_dir)
     return revenue.user_lifetime_revenue(enrich.latest_payments(m.stage_payments))
 
 
 def top_accounts_by_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 accounts with the highest lifetime net paid revenue, ranked (ties by account id)."""
     m = models_of(spark, source_dir)
     return revenue.top_accounts_by_net_revenue(revenue.user_lifetime_revenue(enrich.latest_payments(m.stage_payments)))
 
 
 def payment_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges per month by outcome (paid, failed, refunded, other) and the failed share, over latest payment versions."""
     m = models_of(spark, source_dir)
     return revenue.payment_failure_rates(enrich.latest_payments(m.stage_payments))
 
 
 def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, failed charges and how many a PAID charge on the same subscription recovered within 14 days."""
     m = models_of(spark, source_dir)
     return revenue.failed_payment_recovery(enrich.latest_payments(m.stage_payments))
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid revenue by month, country and plan name with month-country, month and overall subtotals (full build first)."""
     models, facts = built(spark, source_dir, "revenue_rollup")
     rows = metrics.revenue_segment_rows(facts.payments_fact, models.user_dimension, models.plan_dimension)
     return revenue.revenue_rollup(rows)
 
 
 def mrr_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR and paying accounts per month and plan, by the account-MRR price rule."""
     return revenue.mrr_by_plan(models_of(spark, source_dir).enriched_payments)
 
 
 def yearly_spread_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account MRR with each yearly charge spread over the twelve months it pays for."""
     return revenue.yearly_spread_mrr(models_of(spark, source_dir).enriched_payments)
 
 
 def arpu_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average MRR per paying account per month and current country (full build first)."""
     models, facts = built(spark, source_dir, "arpu_by_country")
     return revenue.arpu_by_country(metrics.mrr_by_country(facts.mrr_fact, models.user_dimension))
 
 
 def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly MRR bridge from the stored MRR fact: new, expansion, contraction, churn and reactivation."""
     _, facts = built(spark, source_dir, "mrr_movements")
     last = facts.mrr_fact.where(F.col("user_id").isNotNull()).agg(F.max("mrr_month")).first()[0]
     return revenue.mrr_movements(facts.mrr_fact, last)
 
 
 def subscription_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current subscriptions per plan and status, with how many are active."""
     m = models_of(spark, source_dir)
     return accounts.subscription_status_snapshot(enrich.latest_subscriptions(m.stage_subscriptions))
 
 
 def active_subscriptions_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions running, started and canceled in every calendar month of the span."""
     m = models_of(spark, source_dir)
     return accounts.active_subscriptions_by_month(enrich.latest_subscriptions(m.stage_subscriptions))
 
 
 def account_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of accounts: each distinct version with its validity interval and a current flag."""
     return accounts.account_history(models_of(spark, source_dir).stage_users)
 
 
 def signup_to_first_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup cohort: accounts, accounts that ever paid, and the median days to the first paid charge."""
     m = models_of(spark, source_dir)
     return accounts.signup_to_first_payment(m.user_dimension, m.stage_payments)
 
 
 def cohort_retention_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup cohort and age: cohort size, active accounts and their ratio (full build first)."""
     models, facts = built(spark, source_dir, "cohort_retention_rates")
     return accounts.cohort_retention_rates(models.user_dimension, facts.cohorts)
 
 
 def account_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts linked through shared email addresses, grouped into connected clusters."""
     return accounts.account_identity_clusters(spark, models_of(spark, source_dir).stage_users)
 
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct active accounts and distinct events per day of the event time."""
     return events.daily_active_users(models_of(spark, source_dir).stage_events)
 
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product session: accounts, events, first and last time and duration."""
     return events.session_summary(models_of(spark, source_dir).stage_events)
 
 
 def page_views_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views and distinct viewers per month and cleaned page."""
     return events.page_views_by_month(models_of(spark, source_dir).stage_events)
 
 
 def approx_paying_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct paying accounts per month from the stored MRR fact (exact for small months)."""
     _, facts = built(spark, source_dir, "approx_paying_users_by_month")
     return estimates.approx_paying_users_by_month(facts.mrr_fact)
 
 
 def approx_distinct_sessions_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct sessions per day (exact for small days)."""
     return estimates.approx_distinct_sessions_by_day(models_of(spark, source_dir).stage_events)
 
 
 def approx_payment_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of paid charge amounts per month."""
     m = models_of(spark, source_dir)
     return estimates.approx_payment_amount_quantiles(enrich.latest_payments(m.stage_payments))
 
 
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly paid revenue estimated from a fixed 10% hash sample of payments, with its standard error."""
     return estimates.sampled_revenue_estimate(models_of(spark, source_dir).stage_payments)
 
 
@@ -126,11 +148,13 @@ def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next six months of total MRR per country from a linear trend over the last twelve months."""
     m, facts = built(spark, source_dir, "mrr_forecast")
     return models.mrr_forecast(metrics.mrr_by_country(facts.mrr_fact, m.user_dimension))
 
 
 def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of the last three months' charges from a model trained on earlier charges."""
     m = models_of(spark, source_dir)
     latest = enrich.latest_payments(m.stage_payments)
     subs = enrich.latest_subscriptions(m.stage_subscriptions)
@@ -139,6 +163,7 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means usage segments of current accounts from product activity, MRR and lifetime revenue."""
     m = models_of(spark, source_dir)
     lifetime = revenue.user_lifetime_revenue(enrich.latest_payments(m.stage_payments))
     feats = models.account_usage_features(m.user_dimension, m.stage_events, m.user_mrr, lifetime)
@@ -146,9 +171,11 @@ def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def net_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR kept by each revenue cohort relative to its starting MRR, per month since start."""
     _, facts = built(spark, source_dir, "net_revenue_retention")
     return revenue.net_revenue_retention(facts.mrr_fact)
 
 
 def plan_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR, paying accounts and MRR share per month and billing period."""
     return revenue.plan_mix_by_month(models_of(spark, source_dir).enriched_payments)

@@ -61,14 +61,17 @@ def _checked_tables(spark: SparkSession, source_dir: str, name: str) -> dict[str
 
 
 def not_null_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows failing each of the 35 declared not-null checks after a full build."""
     return quality.not_null_failures(_checked_tables(spark, source_dir, "not_null_failures"))
 
 
 def duplicate_key_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values repeated in each of the 12 declared unique columns after a full build."""
     return quality.duplicate_key_failures(_checked_tables(spark, source_dir, "duplicate_key_failures"))
 
 
 def unaccepted_value_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the three declared accepted-value lists, with their counts."""
     m = models_of(spark, source_dir)
     staged = {"stage_plans": m.stage_plans, "stage_subscriptions": m.stage_subscriptions,
               "stage_payments": m.stage_payments}
@@ -76,15 +79,18 @@ def unaccepted_value_failures(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per declared check (50) with its number of failures after a full build."""
     return quality.quality_report(spark, _checked_tables(spark, source_dir, "quality_report"))
 
 
 def orphan_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription rows whose account is NULL or unknown."""
     m = models_of(spark, source_dir)
     return quality.orphan_subscriptions(m.stage_subscriptions, m.stage_users)
 
 
 def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows with NULL or dangling references, per reference between staged tables."""
     m = models_of(spark, source_dir)
     staged = {
         "stage_users": m.stage_users, "stage_plans": m.stage_plans, "stage_subscriptions": m.stage_subscriptions,
@@ -94,6 +100,7 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def payment_user_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments charged to an account other than their subscription's owner."""
     m = models_of(spark, source_dir)
     return quality.payment_user_mismatch(m.stage_payments, m.stage_subscriptions)
 
@@ -109,6 +116,7 @@ def quarantine_invalid_payments(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def raw_schema_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: rows, NULLs and values that would not convert to the staged type."""
     raw = load_raw(spark, source_dir)
     named = {"raw_users": raw.users, "raw_plans": raw.plans, "raw_subscriptions": raw.subscriptions,
              "raw_payments": raw.payments, "raw_events": raw.events}
@@ -132,18 +140,21 @@ def incremental_mrr_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payments_after_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental filter alone: payments fact rows after the stored high-water day."""
     _, b, wh = _first_run(spark, source_dir, "payments_after_mark")
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
     return _drop_stamp(refresh.payments_batch_after(b, mark, F.current_timestamp()))
 
 
 def mrr_after_mark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental filter alone: MRR fact rows for months after the stored latest month."""
     _, b, wh = _first_run(spark, source_dir, "mrr_after_mark")
     mark = tables.high_water_mark(spark, wh.mrr_fact, "mrr_month")
     return _drop_stamp(refresh.mrr_batch_after(b, mark, F.current_timestamp()))
 
 
 def fact_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marks an incremental run starts from: latest paid day and latest MRR month stored."""
     models = models_of(spark, source_dir)
     wh = Warehouse(job_folder(spark, "fact_high_water_marks"))
     store_facts(spark, models, wh)
@@ -155,16 +166,19 @@ def fact_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_payments_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge by payment id, with no date filter, every payment changed since the first load."""
     _, b, wh = _first_run(spark, source_dir, "upsert_payments_by_key")
     return _drop_stamp(refresh.upsert_payments_changed_since(spark, b, wh, REPLAY_CUTOFF))
 
 
 def upsert_mrr_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the MRR fact rows from the first load's month on, by account and month."""
     _, b, wh = _first_run(spark, source_dir, "upsert_mrr_by_user_month")
     return _drop_stamp(refresh.upsert_mrr_from_month(spark, b, wh, REPLAY_FIRST_MONTH))
 
 
 def lookback_reload_late_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental payments load that also reloads the 30 days before the mark."""
     _, b, wh = _first_run(spark, source_dir, "lookback_reload_late_payments")
     return _drop_stamp(refresh.load_payments_lookback(spark, b, wh, days=30))
 
@@ -186,6 +200,7 @@ def sync_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backfill_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the payments fact month by month in calendar order through the incremental path."""
     models = models_of(spark, source_dir)
     wh = Warehouse(job_folder(spark, "backfill_by_month"))
     return _drop_stamp(refresh.backfill_payments_by_month(spark, models, wh))
@@ -206,6 +221,7 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def reconcile_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the incrementally loaded MRR fact drifted from a full rebuild of the same data."""
     _, b, wh = _first_run(spark, source_dir, "reconcile_facts")
     refresh.incremental_refresh(spark, b, wh)
     return refresh.reconcile_mrr(tables.read_table(spark, wh.mrr_fact), b.mrr_fact())

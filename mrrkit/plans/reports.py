@@ -15,6 +15,7 @@ from mrrkit.sources.raw import load_raw
 
 
 def models_of(spark: SparkSession, source_dir: str) -> Models:
+    """The lazy models of one build over the raw tables in ``source_dir``."""
     return Models(load_raw(spark, source_dir))
 
 
@@ -27,50 +28,62 @@ def built(spark: SparkSession, source_dir: str, name: str) -> tuple[Models, Stor
 # --- staging and intermediate models --------------------------------------
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged accounts: typed and cleaned, every row kept."""
     return models_of(spark, source_dir).stage_users
 
 
 def stage_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged plan catalogue: typed and cleaned, every row kept."""
     return models_of(spark, source_dir).stage_plans
 
 
 def stage_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged subscriptions: typed and cleaned, every row kept."""
     return models_of(spark, source_dir).stage_subscriptions
 
 
 def stage_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payments: typed and cleaned, every row kept."""
     return models_of(spark, source_dir).stage_payments
 
 
 def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged product events with metadata parsed, every row kept."""
     return models_of(spark, source_dir).stage_events
 
 
 def current_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recently updated version of each account."""
     return models_of(spark, source_dir).current_users
 
 
 def subscription_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every subscription with plan and account attributes and an active flag."""
     return models_of(spark, source_dir).subscription_base
 
 
 def enriched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment with subscription and plan attributes, success flag, net and total."""
     return models_of(spark, source_dir).enriched_payments
 
 
 def user_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR per account and month from paid payments at the plan's current list price."""
     return models_of(spark, source_dir).user_mrr
 
 
 def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current accounts with a stable hashed surrogate key."""
     return models_of(spark, source_dir).user_dimension
 
 
 def plan_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every plan row with a hashed surrogate key."""
     return models_of(spark, source_dir).plan_dimension
 
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days that carry a payment, with their parts."""
     return models_of(spark, source_dir).date_dimension
 
 
@@ -94,25 +107,30 @@ def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports over the stored facts ----------------------------------------
 
 def mrr_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build; total MRR and paying accounts per month and current country."""
     models, facts = built(spark, source_dir, "mrr_by_country")
     return metrics.mrr_by_country(facts.mrr_fact, models.user_dimension)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build; paid gross and net revenue and paid count per month."""
     _, facts = built(spark, source_dir, "monthly_revenue")
     return metrics.monthly_revenue(facts.payments_fact)
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build; monthly MRR, revenue, net revenue, paying accounts and ARPU."""
     _, facts = built(spark, source_dir, "executive_kpis")
     return metrics.executive_kpis(facts.mrr_fact, facts.payments_fact)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build; paid net and gross revenue per month, country and plan name."""
     models, facts = built(spark, source_dir, "revenue_by_segment")
     return metrics.revenue_by_segment(facts.payments_fact, models.user_dimension, models.plan_dimension)
 
 
 def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build; the published cohort table without its activity month."""
     _, facts = built(spark, source_dir, "cohort_report")
     return metrics.cohort_report(facts.cohorts)
