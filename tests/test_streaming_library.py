@@ -32,3 +32,23 @@ def test_payment_stream_survives_a_stop(spark):
     assert spark_rows(payments.revenue_table(spark, revenue)) == spark_rows(
         payments.monthly_paid_revenue(latest).select(*payments.REVENUE_COLUMNS)
     )
+
+
+def test_event_streams_end_equal_to_batch(spark):
+    from mrrkit.operators import events as batch_events
+    from mrrkit.streaming import events
+
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_events.parquet")
+    out = job_folder(spark, "event-stream-test")
+    landing = f"{out}/landing"
+    raw.repartitionByRange(3, "updated_at").write.parquet(landing)
+    dau = events.daily_active_users_continuously(
+        spark, read_arrivals(spark, landing, 1), f"{out}/seen", f"{out}/dau", f"{out}/_checkpoint_dau"
+    )
+    staged = staging.stage_events(raw)
+    assert spark_rows(dau) == spark_rows(batch_events.daily_active_users(staged))
+    stored = events.stage_events_continuously(
+        spark, read_arrivals(spark, landing, 1), f"{out}/events", f"{out}/_checkpoint_events"
+    )
+    ids = [r.event_id for r in stored.where("event_id <> '_SIN_EVENT'").select("event_id").collect()]
+    assert len(ids) == len(set(ids)) == staged.where("event_id <> '_SIN_EVENT'").select("event_id").distinct().count()
