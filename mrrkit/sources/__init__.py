@@ -1,0 +1 @@
+"""Raw-table reads and the stored-table writer."""

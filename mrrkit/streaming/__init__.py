@@ -1,0 +1 @@
+"""Structured Streaming loads of events and payments into stored tables."""
