@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 24 << 20
+MARKS = ".,;:!?\"'()[]{}<>|*#$%&=~_-"
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -49,3 +50,12 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 
 def record_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def word_forms(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Number of each word's distinct form, the forms (lower case, marks at the ends off), and the n + 1 offsets of the texts in the words."""
+    split = pc.utf8_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    forms = pc.utf8_trim(pc.utf8_lower(coded.dictionary), MARKS).dictionary_encode()
+    word = forms.indices.to_numpy()[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
+    return word, forms.dictionary, np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm import byte_bpe, packing, url_filter
+from mrrkit.llm import byte_bpe, compression_quality, line_quality, packing, personal_data, similarity_join, toxicity, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -39,3 +39,42 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
     return url_filter.judge_urls(read_table(spark, source_dir, "pages"), URL_RULES, model)
+
+
+def documents_with_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and a digest of the confirmed spans, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, source_dir, "documents"))
+    joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("confirmed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("confirmed"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def _judged(scores: DataFrame, held_out, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is toxic; a third of the documents is held out of the fit."""
+    documents, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    return _judged(toxicity.score_toxicity(documents, model), held_out, 0.7)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is of good quality; a fifth of the documents is held out of the fit."""
+    documents, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = compression_quality.fit_quality(documents, labels.where(~held_out))
+    return _judged(compression_quality.score_quality(documents, model), held_out, 0.3)
+
+
+def rule_checked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the quality rules for each document, and whether it stays."""
+    documents, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    return line_quality.judge_texts(documents, line_quality.fit_line_model(documents, labels))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and number of links of each document, by five-word n-grams at a similarity of 0.8 or more."""
+    return similarity_join.similar_texts(read_table(spark, source_dir, "documents"))

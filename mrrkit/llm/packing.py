@@ -73,6 +73,31 @@ class Pool:
         return pieces
 
 
+def form_ids(tokenizer, forms: pa.Array, mark: str = "|", together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words without white space, laid end to end, and their number per word.
+
+    Many words are encoded in one call, with a mark between them; words that
+    hold the mark themselves are encoded alone.
+    """
+    (mark_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
+    alone = pc.match_substring(forms, mark).to_numpy(zero_copy_only=False)
+    count, found = np.zeros(len(forms), np.int64), []
+    plain = forms.filter(pa.array(~alone)).to_pylist()
+    joined = [f" {mark} ".join([*plain[i : i + together], ""]) for i in range(0, len(plain), together)]
+    for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        found.append(np.array(e.ids, np.int64))
+    ids = np.concatenate([*found, np.zeros(0, np.int64)])
+    marks = np.flatnonzero(ids == mark_id)
+    count[~alone] = np.diff(marks, prepend=-1) - 1
+    others = [e.ids for e in tokenizer.encode_batch_fast(forms.filter(pa.array(alone)).to_pylist(), add_special_tokens=False)]
+    count[alone] = [len(x) for x in others]
+    out, begin = np.zeros(int(count.sum()), np.int64), np.cumsum(count) - count
+    every = np.arange(len(out))
+    out[ragged_take(every, begin[~alone], count[~alone])] = np.delete(ids, marks)
+    out[ragged_take(every, begin[alone], count[alone])] = [i for x in others for i in x]
+    return out, count
+
+
 def word_ids(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts, laid end to end, and their number per text.
 
@@ -80,11 +105,9 @@ def word_ids(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    count = np.fromiter(map(len, found), np.int64, len(found))
-    pool = np.fromiter((i for ids in found for i in ids), np.int64, int(count.sum()))
+    pool, count = form_ids(tokenizer, words.dictionary)
     word = words.indices.to_numpy()
-    ids = ragged_take(pool, (np.cumsum(count) - count)[word], count[word]) if len(word) else pool
+    ids = ragged_take(pool, (np.cumsum(count) - count)[word], count[word])
     before = np.append(0, np.cumsum(count[word]))
     ends = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
     return ids, np.diff(before[ends])
