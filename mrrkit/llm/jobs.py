@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm import byte_bpe, compression_quality, line_quality, packing, personal_data, similarity_join, toxicity, url_filter
+from mrrkit.llm import byte_bpe, compression_quality, line_quality, neighbours, packing, personal_data, repeated_text, similarity_join, toxicity, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -78,3 +78,15 @@ def rule_checked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of links of each document, by five-word n-grams at a similarity of 0.8 or more."""
     return similarity_join.similar_texts(read_table(spark, source_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that occur elsewhere too."""
+    cut = repeated_text.remove_repeats(read_table(spark, source_dir, "documents"))
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    table = read_table(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"))

@@ -56,3 +56,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
         chosen = F.broadcast(chosen.where(within))
     texts = documents.select(F.col(key).alias("text_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return texts.join(chosen, F.col("text_key") == F.col("label_key")).select("text", "label")
+
+
+def only_listed(rows: DataFrame, listing: DataFrame, key: str, listed: bool = True, bits: int = 1 << 23) -> DataFrame:
+    """The rows whose long ``key`` may be in the listing, or those whose key is surely not.
+
+    A bitmap of fixed size stands for the listing, so it can be sent to every
+    executor; a few keys that are not listed pass as well.
+    """
+    bit = lambda: F.pmod(F.xxhash64(key), F.lit(bits))
+    words = listing.select((bit() / 64).cast("int").alias("bitmap_word"), F.pmod(bit(), F.lit(64)).cast("int").alias("place"))
+    words = words.groupBy("bitmap_word").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bitmap"))
+    joined = rows.withColumn("bitmap_word", (bit() / 64).cast("int")).join(F.broadcast(words), "bitmap_word", "left")
+    hit = F.coalesce(F.getbit("bitmap", F.pmod(bit(), F.lit(64)).cast("int")), F.lit(0)) == 1
+    return joined.where(hit if listed else ~hit).drop("bitmap_word", "bitmap")
