@@ -28,14 +28,15 @@ NEAR = "array<struct<d: double, id: long>>"
 class Search:
     """Size of the graph and effort of a query."""
 
-    degree: int = 20
+    degree: int = 32
     trees: int = 8
-    block: int = 256
-    reverse: int = 12
+    block: int = 768
+    reverse: int = 16
+    told: int = 5
     refinements: int = 2
     starts: int = 1024
-    beam: int = 60
-    expand: int = 12
+    beam: int = 160
+    expand: int = 32
     most_rounds: int = 12
 
 
@@ -130,7 +131,7 @@ def refine(graph: DataFrame, vectors: DataFrame, s: Search) -> DataFrame:
             some = np.flatnonzero(np.isfinite(d).any(axis=1))
             if len(some):
                 held_nodes.append(nodes[some])
-                held_near += near_lists(nodes, d[some], s.degree)
+                held_near += near_lists(nodes, d[some], s.told)
             if len(held_near) > 5000:
                 yield _emit(np.concatenate(held_nodes), held_near)
                 held_nodes, held_near = [], []

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mrrkit.llm.arrow_text import text_slices
 from mrrkit.llm.boosted_trees import BoostedTrees
@@ -191,6 +192,13 @@ def find_personal_data(documents: DataFrame, model: tuple[BoostedTrees, float] |
             clean = pa.array(clean, pa.string(), mask=batch.column(1).is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(confirmed, span), pa.array(every, span), clean], names=["key", "confirmed", "spans", "redacted"])
 
-    kind = rows.schema[0].dataType.simpleString()
-    spans = "array<struct<kind: string, start: long, end: long>>"
-    return rows.mapInArrow(find, f"key {kind}, confirmed {spans}, spans {spans}, redacted string").withColumnRenamed("key", key)
+    spans = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    schema = T.StructType([rows.schema["key"], T.StructField("confirmed", spans), T.StructField("spans", spans), T.StructField("redacted", T.StringType())])
+    return rows.mapInArrow(find, schema).withColumnRenamed("key", key)
+
+
+def redact_documents(documents: DataFrame, model: tuple[BoostedTrees, float] | None = None, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, and personal data in the text replaced by its kind."""
+    model = model or fit_span_model(documents, text)
+    found = find_personal_data(documents.select(F.struct("*").alias("row"), text), model, "row", text)
+    return found.select(*(F.col("redacted").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))

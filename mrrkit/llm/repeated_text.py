@@ -229,3 +229,10 @@ def remove_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id",
 
     schema = T.StructType([rows.schema["row"], T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
     return changed.select("row", "text", "blocks").unionByName(same.select("row", "text", "blocks")).mapInArrow(cut, schema)
+
+
+def documents_cut(documents: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents, with all their columns, and repeated strings cut from the text; characters that a cut splits go too."""
+    cut = remove_repeats(documents, length, key, text)
+    left = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("kept").cast("string"))
+    return cut.select(*(left.alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.llm.arrow_text import text_slices, word_forms
-from mrrkit.llm.tables import Workspace
+from mrrkit.llm.tables import Workspace, only_listed
 from mrrkit.operators.components import connected_components
 
 
@@ -190,7 +190,8 @@ def similar_texts(documents: DataFrame, s: Similarity = Similarity(), key: str =
     cells = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     members = groups.join(blocks, "component").join(classes, "copy_of").select("copy_of", "component", "copies", "signature", block.alias("block"), cells.alias("other"))
     members = members.select("copy_of", "component", "copies", "signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
-    texts = rows.join(groups.select(F.col("copy_of").alias("key")), "key").dropDuplicates(["key"]).withColumnRenamed("key", "copy_of")
+    grouped = groups.select(F.col("copy_of").alias("key"))
+    texts = only_listed(rows, grouped, "key").join(grouped, "key").dropDuplicates(["key"]).withColumnRenamed("key", "copy_of")
     dealt = members.join(texts, "copy_of").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "side", "copy_of")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,4 +243,4 @@ def without_near_copies(documents: DataFrame, s: Similarity = Similarity(), key:
     """The documents without all but the first of each class of similar ones; rows with a null key stay."""
     similar = similar_texts(documents, s, key, text)
     later = similar.where(F.col("class_id") != F.col(key)).select(key)
-    return documents.join(later, key, "left_anti")
+    return only_listed(documents, later, key).join(later, key, "left_anti").unionByName(only_listed(documents, later, key, listed=False))
