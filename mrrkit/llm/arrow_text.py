@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 MARKS = ".,;:!?\"'()[]{}<>|*#$%&=~_-"
 
 

@@ -47,6 +47,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
     a hash of their keys, so the labels can be sent to every executor.
     """
     chosen = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("label_key"), F.col(label).cast("int").alias("label"))
+    texts = documents.select(F.col(key).alias("text_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     if most:
         total = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
         draw = F.pmod(F.xxhash64("label_key"), F.lit(1_000_000))
@@ -54,7 +55,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
         for value, n in total.items():
             within |= (F.col("label") == value) & (draw < int(1_000_000 * min(1.0, most / n)))
         chosen = F.broadcast(chosen.where(within))
-    texts = documents.select(F.col(key).alias("text_key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    else:
+        texts = only_listed(texts, chosen.withColumnRenamed("label_key", "text_key"), "text_key")
+        chosen = chosen.hint("merge")
     return texts.join(chosen, F.col("text_key") == F.col("label_key")).select("text", "label")
 
 
