@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
-from mrrkit.session import checkpoint_dir
+from mrrkit.operators.components import connected_components
 
 
 def subscription_status_snapshot(latest_subscriptions: DataFrame) -> DataFrame:
@@ -34,9 +34,10 @@ def active_subscriptions_by_month(latest_subscriptions: DataFrame) -> DataFrame:
     )
     span = s.agg(F.min("start_m").alias("lo"), F.max("start_m").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    ends = F.col("cancel_m").isNotNull() & (F.col("cancel_m") >= F.col("start_m"))
-    deltas = s.select(F.col("start_m").alias("month"), F.lit(1).alias("d")).unionByName(
-        s.where(ends).select(F.add_months("cancel_m", 1).alias("month"), F.lit(-1).alias("d"))
+    # One canceled in a month before its start never runs: it is neither added nor taken off.
+    runs = s.where(F.col("cancel_m").isNull() | (F.col("cancel_m") >= F.col("start_m")))
+    deltas = runs.select(F.col("start_m").alias("month"), F.lit(1).alias("d")).unionByName(
+        runs.where(F.col("cancel_m").isNotNull()).select(F.add_months("cancel_m", 1).alias("month"), F.lit(-1).alias("d"))
     ).groupBy("month").agg(F.sum("d").alias("delta"))
     started = s.groupBy(F.col("start_m").alias("month")).agg(F.count(F.lit(1)).alias("started"))
     canceled = (
@@ -138,31 +139,15 @@ def cohort_retention_rates(users: DataFrame, cohorts: DataFrame) -> DataFrame:
 def account_identity_clusters(spark: SparkSession, stage_users: DataFrame) -> DataFrame:
     """Connected components of accounts linked by a shared cleaned email.
 
-    Labels start as each account's own id and repeatedly take the smallest
-    label reachable through one email, until no label changes.  Each round
-    is two grouped minimums (partially aggregated, so a very common email is
-    no hot spot) and is checkpointed to the shared folder to keep the plan
-    short.  The number of rounds grows with the longest chain of shared
-    emails, not with the data.
+    Each account links to the smallest one with its email (a grouped minimum,
+    so a very common email is no hot spot); the number of rounds grows with the
+    logarithm of the longest chain of shared emails.
     """
-    checkpoint_dir(spark)
-    links = (
-        stage_users.where(F.col("email") != F.lit(C.SIN_EMAIL)).select("user_id", "email").distinct().checkpoint()
-    )
-    labels = stage_users.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    while True:
-        by_email = links.join(labels, "user_id").groupBy("email").agg(F.min("label").alias("email_label"))
-        reach = links.join(by_email, "email").groupBy("user_id").agg(F.min("email_label").alias("via"))
-        nxt = (
-            labels.join(reach, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("via", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "user_id").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = nxt
-        if done:
-            break
+    links = stage_users.where(F.col("email") != F.lit(C.SIN_EMAIL)).select("user_id", "email").distinct()
+    first = links.groupBy("email").agg(F.min("user_id").alias("first"))
+    found = connected_components(links.join(first, "email"), "user_id", "first")
+    labels = stage_users.select("user_id").distinct().join(found.withColumnRenamed("node", "user_id"), "user_id", "left")
+    labels = labels.select("user_id", F.coalesce("component", "user_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

@@ -17,12 +17,17 @@ from mrrkit.functions import columns as C
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of every column of a row (variants as JSON text); equal rows,
-    and only equal rows in practice, share a digest."""
-    parts = [
-        F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.VariantType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
+    """SHA-256 of every column of a row (variants as JSON text, times to the
+    microsecond); equal rows, and only equal rows in practice, share a digest."""
+
+    def part(f: T.StructField) -> F.Column:
+        if isinstance(f.dataType, T.VariantType):
+            return F.to_json(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.TimestampType | T.TimestampNTZType):
+            return F.col(f.name).cast("string").alias(f.name)
+        return F.col(f.name)
+
+    parts = [part(f) for f in df.schema.fields]
     return F.sha2(F.to_json(F.struct(*parts)), 256)
 
 

@@ -126,10 +126,10 @@ def churn_risk_scores(
 
 # --- MRR forecast ------------------------------------------------------------
 
-def mrr_forecast(mrr_by_country: DataFrame, horizon: int = 6, history_months: int = 12) -> DataFrame:
+def mrr_forecast(mrr_by_country: DataFrame, horizon: int = 6) -> DataFrame:
     """Total MRR per country for the ``horizon`` months after the last month,
-    from a least-squares trend over each country's last ``history_months``
-    months (a flat forecast where there are too few points for a trend)."""
+    from a least-squares trend over each country's whole history (a flat
+    forecast where there are too few points for a trend)."""
     series = mrr_by_country.where(F.col("mrr_month").isNotNull()).select(
         "country", "mrr_month", F.col("total_mrr_usd").cast("double").alias("y")
     )
@@ -137,8 +137,7 @@ def mrr_forecast(mrr_by_country: DataFrame, horizon: int = 6, history_months: in
     if last is None:
         last = dt.date(1970, 1, 1)
     t = (F.year("mrr_month") * 12 + F.month("mrr_month")).cast("double")
-    recent = series.where(F.col("mrr_month") > F.add_months(F.lit(last), -history_months))
-    fit = recent.groupBy("country").agg(
+    fit = series.groupBy("country").agg(
         F.regr_slope("y", t).alias("slope"),
         F.regr_intercept("y", t).alias("intercept"),
         F.avg("y").alias("mean"),

@@ -354,7 +354,7 @@ class ConformanceError(RuntimeError):
 
 def assert_conforms(report: DataFrame) -> None:
     """Fail a strict load when any raw value cannot convert."""
-    bad = report.where(F.col("unconvertible_count") > 0).limit(20).collect()
+    bad = report.where(F.col("unconvertible_count") > 0).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name}={r.unconvertible_count}" for r in bad)
         raise ConformanceError(f"values that cannot convert: {detail}")

@@ -57,7 +57,8 @@ def assert_same(df: DataFrame, con, sql: str, drop: tuple[str, ...] = ()) -> int
     assert scols == dcols, (scols, dcols)
     assert len(srows) == len(drows), (len(srows), len(drows))
     if srows != drows:
-        only_s = [r for r in srows if r not in set(drows)][:5]
-        only_d = [r for r in drows if r not in set(srows)][:5]
+        in_s, in_d = set(srows), set(drows)
+        only_s = [r for r in srows if r not in in_d][:5]
+        only_d = [r for r in drows if r not in in_s][:5]
         raise AssertionError(f"rows differ; spark only {only_s}; duckdb only {only_d}")
     return len(srows)
