@@ -29,6 +29,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + max_bytes, side="right")) - 1)
             yield batch.slice(at, to - at), texts.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,31 +84,61 @@ def form_ids(tokenizer, forms: pa.Array, mark: str = "|", together: int = 2000)
     alone = pc.match_substring(forms, mark).to_numpy(zero_copy_only=False)
     count, found = np.zeros(len(forms), np.int64), []
     plain = forms.filter(pa.array(~alone)).to_pylist()
-    joined = [f" {mark} ".join([*plain[i : i + together], ""]) for i in range(0, len(plain), together)]
-    for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-        found.append(np.array(e.ids, np.int64))
-    ids = np.concatenate([*found, np.zeros(0, np.int64)])
+    for i in range(0, len(plain), together):  # one at a time: an encoding takes far more memory than its ids
+        (e,) = tokenizer.encode_batch_fast([f" {mark} ".join([*plain[i : i + together], ""])], add_special_tokens=False)
+        found.append(np.array(e.ids, np.int32))
+    ids = np.concatenate([*found, np.zeros(0, np.int32)])
     marks = np.flatnonzero(ids == mark_id)
     count[~alone] = np.diff(marks, prepend=-1) - 1
     others = [e.ids for e in tokenizer.encode_batch_fast(forms.filter(pa.array(alone)).to_pylist(), add_special_tokens=False)]
     count[alone] = [len(x) for x in others]
-    out, begin = np.zeros(int(count.sum()), np.int64), np.cumsum(count) - count
+    out, begin = np.zeros(int(count.sum()), np.int32), np.cumsum(count) - count
     every = np.arange(len(out))
     out[ragged_take(every, begin[~alone], count[~alone])] = np.delete(ids, marks)
     out[ragged_take(every, begin[alone], count[alone])] = [i for x in others for i in x]
     return out, count
 
 
-def word_ids(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the texts, laid end to end, and their number per text.
+class WordEncoder:
+    """Encodes texts word by word, for tokenizers that drop white space; the common words of the first texts are kept."""
 
-    For tokenizers that drop white space: each distinct word is encoded once.
-    """
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known, self.pool, self.count = None, np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def forms(self, forms: pa.Array, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words: a pool, and where each word begins in it and how many ids it has."""
+        if self.known is None:
+            pool, count = form_ids(self.tokenizer, forms)
+            begin, common = np.cumsum(count) - count, np.flatnonzero(uses > 1)
+            self.known, self.pool, self.count = forms.take(pa.array(common)), ragged_take(pool, begin[common], count[common]), count[common]
+            return pool, begin, count
+        place = pc.fill_null(pc.index_in(forms, value_set=self.known), -1).to_numpy()
+        new = place < 0
+        pool, fresh = form_ids(self.tokenizer, forms.filter(pa.array(new)))
+        begin, count = np.zeros(len(forms), np.int64), np.zeros(len(forms), np.int64)
+        begin[new], count[new] = len(self.pool) + np.cumsum(fresh) - fresh, fresh
+        begin[~new], count[~new] = (np.cumsum(self.count) - self.count)[place[~new]], self.count[place[~new]]
+        return np.concatenate([self.pool, pool]), begin, count
+
+
+@lru_cache(1)
+def word_encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(spec)
+
+
+def word_ids(encoder: WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the texts, laid end to end, and their number per text; each distinct word is encoded once."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    pool, count = form_ids(tokenizer, words.dictionary)
     word = words.indices.to_numpy()
-    ids = ragged_take(pool, (np.cumsum(count) - count)[word], count[word])
+    pool, begin, count = encoder.forms(words.dictionary, np.bincount(word, minlength=len(words.dictionary)))
+    ids = ragged_take(pool, begin[word], count[word])
     before = np.append(0, np.cumsum(count[word]))
     ends = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
     return ids, np.diff(before[ends])
@@ -141,11 +172,7 @@ def pack_texts(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = word_encoder(shared.value)
         pool, waiting, made = Pool(limits), {}, [0, 0]  # waiting: ids, key and uses left of each example; made: examples, sequences
         first_sequence = TaskContext.get().partitionId() << 40
 
@@ -167,7 +194,7 @@ def pack_texts(
                     out = []
 
         names, types = ["key", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"], None
-        for batch, texts in text_slices(batches, max_bytes=20 << 20):  # more texts share more words
+        for batch, texts in text_slices(batches, max_bytes=16 << 20):  # more texts share more words
             types = types or [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             keys = batch.column(0).to_pylist()
             ids, count = word_ids(tokenizer, texts)
