@@ -116,9 +116,11 @@ class Warehouse:
 
 @dataclass
 class StoredFacts:
-    payments_fact: DataFrame
-    mrr_fact: DataFrame
-    cohorts: DataFrame
+    """The stored tables of a build; None for those that were not asked for."""
+
+    payments_fact: DataFrame | None = None
+    mrr_fact: DataFrame | None = None
+    cohorts: DataFrame | None = None
 
 
 def load_stamp(spark: SparkSession) -> Column:
@@ -126,32 +128,46 @@ def load_stamp(spark: SparkSession) -> Column:
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
-def rebuild_cohorts(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
+def rebuild_cohorts(spark: SparkSession, models: Models, wh: Warehouse, stop_at: str | None = None) -> DataFrame:
     """Replace the stored cohort table from the stored MRR fact."""
     mrr = tables.read_table(spark, wh.mrr_fact)
     cohorts = star.cohort_activity(models.user_dimension, mrr)
-    return tables.replace_table(spark, cohorts, wh.cohorts)
-
-
-def store_facts(spark: SparkSession, models: Models, wh: Warehouse) -> StoredFacts:
-    """Full build of both facts and the cohort table; existing tables are replaced.
-
-    The enriched payments feed both facts, so they are persisted for the
-    two writes and released afterwards.
+    return tables.replace_table(spark, cohorts, wh.cohorts, stop_at=stop_at)
+
+
+def store_facts(
+    spark: SparkSession,
+    models: Models,
+    wh: Warehouse,
+    only: tuple[str, ...] = ("payments", "mrr", "cohorts"),
+    stop_at: str | None = None,
+) -> StoredFacts:
+    """Full build of the facts in ``only``; existing tables are replaced.
+
+    The cohort table is made from the stored MRR fact.  Where both facts are
+    built, the enriched payments that feed them are kept for the two writes
+    and released afterwards.  ``stop_at`` names a table at whose replacement a
+    killed run is emulated.
     """
     stamp = load_stamp(spark)
-    models.persist_enriched()
+    stop = lambda name: name if stop_at == name else None
+    facts = StoredFacts()
+    shared = {"payments", "mrr"} <= set(only)
+    if shared:
+        models.persist_enriched()
     try:
-        tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date")
-        tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, month_col="mrr_month")
+        if "payments" in only:
+            facts.payments_fact = tables.replace_table(
+                spark, models.payments_fact(stamp), wh.payments_fact, "paid_date", stop("payments")
+            )
+        if "mrr" in only:
+            facts.mrr_fact = tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, "mrr_month", stop("mrr"))
     finally:
-        models.release_enriched()
-    cohorts = rebuild_cohorts(spark, models, wh)
-    return StoredFacts(
-        payments_fact=tables.read_table(spark, wh.payments_fact),
-        mrr_fact=tables.read_table(spark, wh.mrr_fact),
-        cohorts=cohorts,
-    )
+        if shared:
+            models.release_enriched()
+    if "cohorts" in only:
+        facts.cohorts = rebuild_cohorts(spark, models, wh, stop("cohorts"))
+    return facts
 
 
 def report_views(models: Models, facts: StoredFacts) -> dict[str, DataFrame]:

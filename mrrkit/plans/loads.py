@@ -117,10 +117,24 @@ def quarantine_invalid_payments(spark: SparkSession, source_dir: str) -> DataFra
 
 def raw_schema_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw column: rows, NULLs and values that would not convert to the staged type."""
-    raw = load_raw(spark, source_dir)
-    named = {"raw_users": raw.users, "raw_plans": raw.plans, "raw_subscriptions": raw.subscriptions,
-             "raw_payments": raw.payments, "raw_events": raw.events}
-    return quality.raw_schema_conformance(named)
+    return quality.raw_schema_conformance(load_raw(spark, source_dir).named())
+
+
+def strict_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the five staged tables, or none if a raw value cannot convert;
+    per raw table its rows, unconvertible values and the rows stored."""
+    models = models_of(spark, source_dir)
+    report = quality.raw_schema_conformance(models.raw.named())
+    try:
+        stored = refresh.load_staged_tables(spark, models, job_folder(spark, "strict_staging_load"))
+    except quality.ConformanceError:
+        stored = {}
+    bad = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.sum("unconvertible_count")).collect()}
+    rows = [
+        (name, raw.count(), bad[name], stored[staged].count() if (staged := name.replace("raw_", "stage_")) in stored else 0)
+        for name, raw in models.raw.named().items()
+    ]
+    return spark.createDataFrame(rows, "table_name string, raw_rows bigint, unconvertible_values bigint, stored_rows bigint")
 
 
 # --- incremental loads -------------------------------------------------------
@@ -220,6 +234,25 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return _drop_stamp(tables.read_table(spark, wh.payments_fact))
 
 
+def resume_interrupted_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full rebuild on B is stopped while it replaces each stored table in
+    turn, then completes; each stop leaves every table wholly old or new."""
+    _, b, wh = _first_run(spark, source_dir, "resume_interrupted_full_refresh")
+    for stop in ("payments", "mrr", "cohorts", None):
+        try:
+            store_facts(spark, b, wh, stop_at=stop)
+        except tables.StopRequested:
+            continue
+    return _drop_stamp(tables.read_table(spark, wh.payments_fact))
+
+
+def read_reports_without_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts stored from A are read by the five reports with the accounts and
+    plans of B; nothing is rebuilt.  Returns the revenue by segment."""
+    _, b, wh = _first_run(spark, source_dir, "read_reports_without_rebuild")
+    return refresh.publish_reports(spark, b, wh)["revenue_by_segment"]
+
+
 def reconcile_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the incrementally loaded MRR fact drifted from a full rebuild of the same data."""
     _, b, wh = _first_run(spark, source_dir, "reconcile_facts")

@@ -1,7 +1,8 @@
 """Production loads: the checked full refresh and the incremental loads of
 both facts.
 
-A full refresh stages everything, builds both facts once (cut from their
+A full refresh first makes sure that every raw value converts to its staged
+type, then stages everything, builds both facts once (cut from their
 lineage by a checkpoint in the session's shared folder), runs the 50
 declared checks on them and only then, unless the quality gate stops it,
 replaces the stored facts, rebuilds the cohort table and publishes the
@@ -52,11 +53,15 @@ def publish_reports(spark: SparkSession, models: Models, wh: Warehouse) -> dict[
 def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool = True) -> DataFrame:
     """The production build; returns the quality report.
 
+    Raises ``ConformanceError``, with all columns concerned, if any raw value
+    cannot convert to its staged type; nothing is stored then.
+
     With ``gate`` on and any check failing, raises ``QualityGateError``
     (carrying the report) before anything is stored.  Otherwise replaces
     both facts, rebuilds the cohort table and publishes the report views.
     """
     checkpoint_dir(spark)
+    quality.assert_conforms(quality.raw_schema_conformance(models.raw.named()))
     stamp = load_stamp(spark)
     models.persist_enriched()
     try:
@@ -79,6 +84,14 @@ def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool
     return report
 
 
+def load_staged_tables(spark: SparkSession, models: Models, folder: str) -> dict[str, DataFrame]:
+    """Store the five staged tables, all or none: raises ``ConformanceError``
+    before anything is stored if any raw value cannot convert."""
+    quality.assert_conforms(quality.raw_schema_conformance(models.raw.named()))
+    names = [name.replace("raw_", "stage_") for name in models.raw.named()]
+    return {name: tables.replace_table(spark, getattr(models, name), f"{folder}/{name}") for name in names}
+
+
 def payments_batch_after(models: Models, mark: dt.date | None, stamp: Column) -> DataFrame:
     """Payments fact rows dated strictly after ``mark``; none when there is no mark."""
     fact = models.payments_fact(stamp)

@@ -1,6 +1,6 @@
 """Jobs that read the raw tables of a source folder and return one model or
 report.  Each takes ``(spark, source_dir)``; the ones whose input is a stored
-fact first run a full build into a new folder under the session's shared
+fact first build that fact into a new folder under the session's shared
 checkpoint folder, then read the stored tables back.
 """
 
@@ -19,10 +19,11 @@ def models_of(spark: SparkSession, source_dir: str) -> Models:
     return Models(load_raw(spark, source_dir))
 
 
-def built(spark: SparkSession, source_dir: str, name: str) -> tuple[Models, StoredFacts]:
-    """Run a full build of the source folder into a new warehouse folder."""
+def built(spark: SparkSession, source_dir: str, name: str, *only: str) -> tuple[Models, StoredFacts]:
+    """Build the source folder's facts (all, or those named) into a new warehouse folder."""
     models = models_of(spark, source_dir)
-    return models, store_facts(spark, models, Warehouse(job_folder(spark, name)))
+    only = only or ("payments", "mrr", "cohorts")
+    return models, store_facts(spark, models, Warehouse(job_folder(spark, name)), only)
 
 
 # --- staging and intermediate models --------------------------------------
@@ -90,47 +91,47 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored facts -----------------------------------------------------------
 
 def payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; the payments fact as stored."""
-    return built(spark, source_dir, "payments_fact")[1].payments_fact
+    """Builds what it reads; the payments fact as stored."""
+    return built(spark, source_dir, "payments_fact", "payments")[1].payments_fact
 
 
 def mrr_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; the MRR fact as stored."""
-    return built(spark, source_dir, "mrr_fact")[1].mrr_fact
+    """Builds what it reads; the MRR fact as stored."""
+    return built(spark, source_dir, "mrr_fact", "mrr")[1].mrr_fact
 
 
 def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; the cohort table as stored, sorted."""
-    return star.sort_cohorts(built(spark, source_dir, "cohort_activity")[1].cohorts)
+    """Builds what it reads; the cohort table as stored, sorted."""
+    return star.sort_cohorts(built(spark, source_dir, "cohort_activity", "mrr", "cohorts")[1].cohorts)
 
 
 # --- reports over the stored facts ----------------------------------------
 
 def mrr_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; total MRR and paying accounts per month and current country."""
-    models, facts = built(spark, source_dir, "mrr_by_country")
+    """Builds what it reads; total MRR and paying accounts per month and current country."""
+    models, facts = built(spark, source_dir, "mrr_by_country", "mrr")
     return metrics.mrr_by_country(facts.mrr_fact, models.user_dimension)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; paid gross and net revenue and paid count per month."""
-    _, facts = built(spark, source_dir, "monthly_revenue")
+    """Builds what it reads; paid gross and net revenue and paid count per month."""
+    _, facts = built(spark, source_dir, "monthly_revenue", "payments")
     return metrics.monthly_revenue(facts.payments_fact)
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; monthly MRR, revenue, net revenue, paying accounts and ARPU."""
-    _, facts = built(spark, source_dir, "executive_kpis")
+    """Builds what it reads; monthly MRR, revenue, net revenue, paying accounts and ARPU."""
+    _, facts = built(spark, source_dir, "executive_kpis", "payments", "mrr")
     return metrics.executive_kpis(facts.mrr_fact, facts.payments_fact)
 
 
 def revenue_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; paid net and gross revenue per month, country and plan name."""
-    models, facts = built(spark, source_dir, "revenue_by_segment")
+    """Builds what it reads; paid net and gross revenue per month, country and plan name."""
+    models, facts = built(spark, source_dir, "revenue_by_segment", "payments")
     return metrics.revenue_by_segment(facts.payments_fact, models.user_dimension, models.plan_dimension)
 
 
 def cohort_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build; the published cohort table without its activity month."""
-    _, facts = built(spark, source_dir, "cohort_report")
+    """Builds what it reads; the published cohort table without its activity month."""
+    _, facts = built(spark, source_dir, "cohort_report", "mrr", "cohorts")
     return metrics.cohort_report(facts.cohorts)

@@ -34,6 +34,9 @@ class RawTables:
     payments: DataFrame
     events: DataFrame
 
+    def named(self) -> dict[str, DataFrame]:
+        return {f"raw_{f.name}": getattr(self, f.name) for f in fields(self)}
+
     def map(self, fn) -> "RawTables":
         return replace(self, **{f.name: fn(getattr(self, f.name)) for f in fields(self)})
 

@@ -1,16 +1,18 @@
 """Stored tables on plain Parquet: full replace, create-or-merge by key,
 schema following, high-water marks and published views.
 
-A stored table lives in one folder, partitioned by a month column
-(``_month``) so that an incremental load rewrites only the months it touches
-and a high-water-mark lookup reads only the newest month.  Beside the folder,
-``<table>.meta`` keeps the table's schema (so an empty table stays readable),
-the staged inputs of merges and a small record of which staged merges have
-been applied.  A merge that stops part-way leaves its staged result behind,
-and the next write to the table finishes it first.
-
-There is one writer per table.  Partition overwrites are not atomic across
-months; the staged result is what makes a stopped merge safe to redo.
+A stored table lives in one folder that holds one sub-folder per version,
+partitioned by a month column (``_month``) so that an incremental load rewrites
+only the months it touches and a high-water-mark lookup reads only the newest
+month.  ``<table>.meta/table.json`` names the current version and its schema.
+A full replace writes a new version and then renames that small file into
+place, so readers see all old rows or all new ones, also after a stopped run.
+
+A merge stages its result below ``<table>.meta`` before it overwrites months of
+the current version; if it stops part-way, the next write finishes it first.
+There is one writer per table.  Versions and staging folders are removed by the
+process that made them; those of a killed process stay until its operator
+removes them.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from mrrkit.functions import columns as C
 
 PART_COL = "_month"
 
+# Files and folders made by this process, the only ones that it may remove.
+_MADE: set[str] = set()
+
 
 class MergeError(RuntimeError):
     """A merge was refused; the stored table is unchanged."""
@@ -43,61 +48,73 @@ def _meta(path: str) -> str:
 
 
 def _fs(spark: SparkSession, path: str):
-    """The cluster file system of ``path`` and the path as it sees it, or
-    None where the session has no JVM gateway."""
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is None:
-        return None
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    """The cluster file system of ``path``, and the path as it sees it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the cluster's file system."""
-    fs = _fs(spark, path)
-    return True if fs is None else bool(fs[0].exists(fs[1]))
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
 
 
-def _readable(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def _remove_own(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder if this process made it; tells whether it did."""
+    if path not in _MADE:
+        return False
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+    _MADE.discard(path)
+    return True
+
+
+def _table(spark: SparkSession, path: str) -> dict | None:
+    """``data`` (folder of the current version) and ``schema`` of a table, or
+    None when it does not exist."""
+    pointer = f"{_meta(path)}/table.json"
+    return json.loads(_read_text(spark, pointer)) if _exists(spark, pointer) else None
 
 
 def table_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """The stored schema of a table (without the partition column), or None
     when the table does not exist."""
-    fs = _fs(spark, f"{_meta(path)}/schema.json")
-    if fs is not None:
-        if not fs[0].exists(fs[1]):
-            return None
-        stream = fs[0].open(fs[1])
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return T.StructType.fromJson(json.loads(text))
-    df = _readable(spark, f"{_meta(path)}/schema")
-    return None if df is None else df.schema
+    table = _table(spark, path)
+    return None if table is None else T.StructType.fromJson(table["schema"])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return table_schema(spark, path) is not None
+    return _exists(spark, f"{_meta(path)}/table.json")
+
+
+def _read_months(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(PART_COL, T.DateType())])).parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str, keep_partition: bool = False) -> DataFrame:
     """Read a stored table with its stored schema; works when it is empty."""
-    schema = table_schema(spark, path)
-    if schema is None:
+    table = _table(spark, path)
+    if table is None:
         raise AnalysisException(f"no stored table at {path}")
-    full = T.StructType(list(schema.fields) + [T.StructField(PART_COL, T.DateType(), True)])
-    df = spark.read.schema(full).parquet(path)
+    df = _read_months(spark, f"{path}/{table['data']}", T.StructType.fromJson(table["schema"]))
     return df if keep_partition else df.drop(PART_COL)
 
 
@@ -114,34 +131,46 @@ def _balanced(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PART_COL)
 
 
-def _write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Keep the table's schema beside it, so an empty table stays readable."""
-    fs = _fs(spark, f"{_meta(path)}/schema.json")
-    if fs is None:
-        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{_meta(path)}/schema")
-        return
-    out = fs[0].create(fs[1], True)
-    try:
-        out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
-    finally:
-        out.close()
+def _switch_version(spark: SparkSession, path: str, version: str, schema: T.StructType) -> None:
+    """Make ``version`` the current one by a single rename, then drop the one
+    before if this process made it."""
+    before = _table(spark, path)
+    draft = f"{_meta(path)}/{version}.json"
+    _write_text(spark, draft, json.dumps({"data": version, "schema": schema.jsonValue()}))
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    fs, source = _fs(spark, draft)
+    how = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(f"{_meta(path)}/table.json")), how)
+    if before is not None:
+        _remove_own(spark, f"{path}/{before['data']}")
+
+
+def _write_version(spark: SparkSession, rows: DataFrame, path: str, stop_at: str | None) -> DataFrame:
+    version = f"v-{uuid.uuid4().hex}"
+    _MADE.add(f"{path}/{version}")
+    _balanced(rows).write.partitionBy(PART_COL).parquet(f"{path}/{version}")
+    if stop_at:
+        raise StopRequested("stopped before the new version became current")
+    _switch_version(spark, path, version, rows.drop(PART_COL).schema)
+    return read_table(spark, path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, month_col: str | None = None) -> DataFrame:
+def replace_table(
+    spark: SparkSession, df: DataFrame, path: str, month_col: str | None = None, stop_at: str | None = None
+) -> DataFrame:
     """Rebuild a stored table in full from ``df`` and return it as read back.
 
-    ``df`` must not read the table itself (stage it first if it does).  With
-    ``month_col`` the table is partitioned by that column's month.
+    ``df`` may read the table itself.  With ``month_col`` the table is
+    partitioned by that column's month.  Until all rows are written the old
+    table stays as it is.  ``stop_at`` emulates a run killed at that moment.
     """
     recover(spark, path)
-    data_cols = [c for c in df.columns if c != PART_COL]
-    body = df.select(*data_cols)
-    out = _with_partition(body, month_col) if month_col else body.withColumn(PART_COL, F.lit(None).cast("date"))
-    _balanced(out).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COL).parquet(
-        path
-    )
-    _write_schema(spark, path, df.select(*data_cols).schema)
-    return read_table(spark, path)
+    body = df.drop(PART_COL)
+    rows = _with_partition(body, month_col) if month_col else body.withColumn(PART_COL, F.lit(None).cast("date"))
+    return _write_version(spark, rows, path, stop_at)
 
 
 def high_water_mark(spark: SparkSession, path: str, col: str) -> _dt.date | None:
@@ -158,80 +187,47 @@ def high_water_mark(spark: SparkSession, path: str, col: str) -> _dt.date | None
 
 # --- merging -------------------------------------------------------------
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-
-
-def _remove_own_staging(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this run created, once its merge is applied."""
-    fs = _fs(spark, folder)
-    if fs is not None and fs[0].exists(fs[1]):
-        fs[0].delete(fs[1], True)
-
-
-def _log(spark: SparkSession, path: str, run: str, state: str, mode: str, staged: str) -> None:
-    """Record that a merge was staged or applied: one small marker file per
-    run and state under ``<table>.meta/journal``."""
-    record = {"run": run, "state": state, "mode": mode, "staged": staged, "at": _dt.datetime.now().isoformat()}
-    _write_text(spark, f"{_meta(path)}/journal/{run}.{state}.json", json.dumps(record))
-
-
 def _pending(spark: SparkSession, path: str) -> list[dict]:
     """Merges that were staged but not applied, oldest first."""
     folder = f"{_meta(path)}/journal"
     if not _exists(spark, folder):
         return []
     fs, jpath = _fs(spark, folder)
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-    applied = {n.split(".")[0] for n in names if n.endswith(".applied.json")}
-    staged = [json.loads(_read_text(spark, f"{folder}/{n}")) for n in names if n.endswith(".staged.json")]
-    return sorted((r for r in staged if r["run"] not in applied), key=lambda r: r["at"])
-
-
-def _apply(spark: SparkSession, path: str, mode: str, staged: str, stop_at: str | None = None) -> None:
-    """Copy a staged merge result into the table: its months only
-    (``dynamic``) or the whole table (``full``)."""
-    schema = spark.read.parquet(f"{staged.rsplit('/', 1)[0]}/batch").schema
-    data = spark.read.schema(schema).parquet(staged)
-    cols = [c for c in data.columns if c != PART_COL]
-    if mode == "dynamic":
-        if stop_at == "apply":
-            months = [r[0] for r in data.select(PART_COL).distinct().collect()]
-            if len(months) > 1:
-                half = data.where(F.col(PART_COL).isin(months[: len(months) // 2]))
-                half.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    PART_COL
-                ).parquet(path)
-                raise StopRequested("stopped while overwriting months")
-        data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(path)
-    else:
-        data.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COL).parquet(path)
-        if stop_at == "apply":
-            raise StopRequested("stopped after overwriting the table")
-    _write_schema(spark, path, data.select(*cols).schema)
+    names = {st.getPath().getName() for st in fs.listStatus(jpath)}
+    open_runs = [n for n in names if n.endswith(".staged.json") and n.replace(".staged.", ".applied.") not in names]
+    return sorted((json.loads(_read_text(spark, f"{folder}/{n}")) for n in open_runs), key=lambda r: r["at"])
+
+
+def _apply(spark: SparkSession, path: str, record: dict, stop_at: str | None = None) -> None:
+    """Copy the months of a staged merge into the table's current version."""
+    schema = T.StructType.fromJson(record["schema"])
+    data = _read_months(spark, f"{record['staging']}/merged", schema)
+    target = f"{path}/{_table(spark, path)['data']}"
+
+    def overwrite(rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(target)
+
+    if stop_at == "apply":
+        months = [r[0] for r in data.select(PART_COL).distinct().collect()]
+        if len(months) > 1:
+            overwrite(data.where(F.col(PART_COL).isin(months[: len(months) // 2])))
+            raise StopRequested("stopped while overwriting months")
+    overwrite(data)
+    for month in record["emptied"]:
+        nothing = spark.createDataFrame([], schema).coalesce(1)
+        nothing.write.mode("overwrite").parquet(f"{target}/{PART_COL}={month or '__HIVE_DEFAULT_PARTITION__'}")
+    # The marker goes first: without it nothing looks for the staged rows.
+    marker = f"{_meta(path)}/journal/{record['run']}"
+    if not _remove_own(spark, f"{marker}.staged.json"):
+        _write_text(spark, f"{marker}.applied.json", "{}")
+    _remove_own(spark, record["staging"])
 
 
 def recover(spark: SparkSession, path: str) -> int:
     """Finish merges that were staged but not applied; returns how many."""
     pending = _pending(spark, path)
     for record in pending:
-        _apply(spark, path, record["mode"], record["staged"])
-        _log(spark, path, record["run"], "applied", record["mode"], record["staged"])
+        _apply(spark, path, record)
     return len(pending)
 
 
@@ -263,9 +259,10 @@ def merge_into_table(
     and leaves the table unchanged.  Returns the table as read back.
 
     Only the months the batch touches are rewritten: the batch's months plus
-    those where a batch key is stored now (a payment's date may move).  A
-    month left empty, or a change of columns, rewrites the whole table.
-    ``stop_at`` ('staged' or 'apply') emulates a run killed at that step.
+    those where a batch key is stored now (a payment's date may move).  One
+    look at the stored keys finds these and the refused ones.  A change of
+    columns rewrites the whole table.  ``stop_at`` ('staged' or 'apply')
+    emulates a run killed at that step.
     """
     keys = list(keys)
     recover(spark, path)
@@ -274,62 +271,48 @@ def merge_into_table(
 
     run = uuid.uuid4().hex
     staging = f"{_meta(path)}/staging/{run}"
-    data_cols = [c for c in batch.columns if c != PART_COL]
-    _with_partition(batch.select(*data_cols), month_col).write.parquet(f"{staging}/batch")
+    _MADE.add(staging)
+    _with_partition(batch.drop(PART_COL), month_col).write.parquet(f"{staging}/batch")
     b = spark.read.parquet(f"{staging}/batch")
-
-    stored = read_table(spark, path, keep_partition=True)
-    schema_changed = [(f.name, f.dataType) for f in table_schema(spark, path).fields] != [
-        (f.name, f.dataType) for f in b.select(*data_cols).schema.fields
-    ]
-    if not schema_changed and b.isEmpty():
-        _remove_own_staging(spark, staging)
+    schema = b.drop(PART_COL).schema
+    columns = lambda s: [(f.name, f.dataType) for f in s.fields]
+    schema_changed = columns(table_schema(spark, path)) != columns(schema)
+    in_batch = {r[0] for r in b.select(PART_COL).distinct().collect()}
+    if not schema_changed and not in_batch:
+        _remove_own(spark, staging)
         return read_table(spark, path)
-    stored = sync_schema(stored, b.select(*data_cols))
-    no_null_part = F.lit(True)
-    for k in keys:
-        no_null_part = no_null_part & F.col(k).isNotNull()
-    batch_keys = b.select(*keys).where(no_null_part).distinct()
-
-    repeated = (
-        b.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-        .join(stored.select(*keys), keys, "left_semi")
-    )
-    if repeated.limit(1).count() > 0:
-        _remove_own_staging(spark, staging)
-        raise MergeError("the batch holds a stored key more than once; nothing was merged")
 
-    key_months = stored.join(batch_keys, keys, "left_semi").select(PART_COL)
-    touched = {r[0] for r in b.select(PART_COL).union(key_months).distinct().collect()}
-    kept = stored.join(batch_keys, keys, "left_anti")
-
-    mode = "full" if schema_changed else "dynamic"
-    if mode == "dynamic":
-        # NULL months are compared with a null-safe test.
-        in_touched = F.lit(False)
-        for m in touched:
-            in_touched = in_touched | F.col(PART_COL).eqNullSafe(F.lit(m).cast("date"))
-        merged = kept.where(in_touched).unionByName(b)
-    else:
-        merged = kept.unionByName(b)
+    stored = sync_schema(read_table(spark, path, keep_partition=True), b.drop(PART_COL))
+    batch_keys = b.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_times"))
+    hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
+    if any(times > 1 for _, times in hits):
+        _remove_own(spark, staging)
+        raise MergeError("the batch holds a stored key more than once; nothing was merged")
+    if schema_changed:
+        merged = stored.join(batch_keys, keys, "left_anti").unionByName(b)
+        result = _write_version(spark, merged, path, stop_at)
+        _remove_own(spark, staging)
+        return result
+
+    touched = in_batch | {month for month, _ in hits}
+    in_touched = F.lit(False)
+    for m in touched:  # a NULL month counts as one
+        in_touched = in_touched | F.col(PART_COL).eqNullSafe(F.lit(m).cast("date"))
+    merged = stored.where(in_touched).join(batch_keys, keys, "left_anti").unionByName(b)
     _balanced(merged).write.partitionBy(PART_COL).parquet(f"{staging}/merged")
-    if mode == "dynamic":
-        merged_back = spark.read.schema(b.schema).parquet(f"{staging}/merged")
-        present = {r[0] for r in merged_back.select(PART_COL).distinct().collect()}
-        if touched - present:
-            # A month would be left empty; dynamic overwrite cannot remove it.
-            _balanced(kept.unionByName(b)).write.partitionBy(PART_COL).parquet(f"{staging}/full")
-            mode, result = "full", f"{staging}/full"
-        else:
-            result = f"{staging}/merged"
-    else:
-        result = f"{staging}/merged"
-    _log(spark, path, run, "staged", mode, result)
+    left = touched - in_batch
+    if left:
+        left -= {r[0] for r in _read_months(spark, f"{staging}/merged", schema).select(PART_COL).distinct().collect()}
+    record = {
+        "run": run, "staging": staging, "schema": schema.jsonValue(), "at": _dt.datetime.now().isoformat(),
+        "emptied": [m and m.isoformat() for m in left],
+    }
+    marker = f"{_meta(path)}/journal/{run}.staged.json"
+    _MADE.add(marker)
+    _write_text(spark, marker, json.dumps(record))
     if stop_at == "staged":
         raise StopRequested("stopped after staging the merge")
-    _apply(spark, path, mode, result, stop_at)
-    _log(spark, path, run, "applied", mode, result)
-    _remove_own_staging(spark, staging)
+    _apply(spark, path, record, stop_at)
     return read_table(spark, path)
 
 

@@ -19,10 +19,6 @@ from mrrkit.streaming.arrivals import run_until_caught_up
 STAGED_EVENT_COLUMNS = staging.STAGED_EVENTS_COLUMNS
 
 
-def _months_of(df: DataFrame, col: str) -> list:
-    return [r[0] for r in df.select(C.month_start(col)).distinct().collect()]
-
-
 def _stored_in_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
     if not tables.table_exists(spark, path):
         return None
@@ -34,8 +30,8 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, path: str) -> Non
     """Merge one micro-batch of raw events into the staged events table.
 
     An event id keeps its earliest-arrived row (smallest ``updated_at``);
-    rows without an id are kept once per distinct row.  Re-deliveries share
-    the event time, so only the stored months the batch touches are read.
+    rows without an id are kept once per distinct row.  An id may return with
+    another event time, so its key is looked for in all stored months.
     """
     tables.recover(spark, path)
     staged = staging.stage_events(batch)
@@ -49,9 +45,8 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, path: str) -> Non
     first = keyed.withColumn("_rank", F.row_number().over(earliest)).where(F.col("_rank") == 1).drop("_rank")
     if first.isEmpty():
         return
-    stored = _stored_in_months(spark, path, _months_of(first, "event_ts"))
-    if stored is not None:
-        old = stored.select("_key", F.col("updated_at").alias("_old"))
+    if tables.table_exists(spark, path):
+        old = tables.read_table(spark, path).select("_key", F.col("updated_at").alias("_old"))
         first = (
             first.join(old, "_key", "left")
             .where(F.col("_old").isNull() | (F.col("updated_at") < F.col("_old")))
@@ -78,6 +73,8 @@ def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path:
 
     ``seen`` holds (day, account, row digest) of every distinct event so far;
     only the days in the batch are re-aggregated and replaced in the result.
+    A batch that is replayed after a stop brings no new events, but its days
+    are aggregated all the same, as the stop may have come before that.
     """
     tables.recover(spark, seen_path)
     tables.recover(spark, result_path)
@@ -85,14 +82,12 @@ def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path:
     rows = staged.select(
         F.to_date("event_ts").alias("day"), "user_id", events.row_digest(staged).alias("_row")
     ).distinct()
-    if rows.isEmpty():
-        return
-    stored = _stored_in_months(spark, seen_path, _months_of(rows, "day"))
-    if stored is not None:
-        rows = rows.join(stored.select("_row"), "_row", "left_anti")
     days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return
+    stored = _stored_in_months(spark, seen_path, sorted({d.replace(day=1) for d in days}))
+    if stored is not None:
+        rows = rows.join(stored.select("_row"), "_row", "left_anti")
     tables.merge_into_table(spark, rows, seen_path, ["_row"], "day")
     seen = tables.read_table(spark, seen_path, keep_partition=True).where(
         F.col(tables.PART_COL).isin(sorted({d.replace(day=1) for d in days})) & F.col("day").isin(days)

@@ -112,9 +112,7 @@ def refresh_revenue(spark: SparkSession, path: str, revenue_path: str, months: s
         for m in months:
             in_touched = in_touched | F.col("month").eqNullSafe(F.lit(m).cast("date"))
         fresh = old.where(~in_touched).unionByName(fresh)
-    # The revenue table is read here, so stage it before replacing it.
-    staged = fresh.checkpoint(eager=True)
-    tables.replace_table(spark, staged, revenue_path)
+    tables.replace_table(spark, fresh, revenue_path)
 
 
 def payments_continuously(
