@@ -6,7 +6,6 @@ their rows (``loaded_at`` plays no part in any check).
 
 from __future__ import annotations
 
-from mrrkit.operators.enrich_sql import SUBSCRIPTION_BASE_BODY
 from mrrkit.operators.metrics_sql import REPORT_CTES
 from mrrkit.operators.quality import (
     ACCEPTED_VALUES_CHECKS,
@@ -21,7 +20,6 @@ from mrrkit.operators.star_sql import DATE_DIMENSION_BODY
 CHECKED_CTES = {
     **REPORT_CTES,
     "stage_events": STAGE_EVENTS_SQL,
-    "subscription_base": SUBSCRIPTION_BASE_BODY,
     "date_dimension": DATE_DIMENSION_BODY,
 }
 

@@ -5,7 +5,7 @@ Facts are given without ``loaded_at``, which is the load's own time.
 
 from __future__ import annotations
 
-from mrrkit.operators.enrich_sql import INTERMEDIATE_CTES
+from mrrkit.operators.enrich_sql import CURRENT_USERS_BODY, INTERMEDIATE_CTES
 from mrrkit.operators.staging_sql import STAGED_CTES, with_ctes
 
 USER_DIMENSION_BODY = """
@@ -64,7 +64,7 @@ STAR_CTES = {
     "cohort_activity": COHORT_ACTIVITY_BODY,
 }
 
-USER_DIMENSION_SQL = with_ctes(INTERMEDIATE_CTES, USER_DIMENSION_BODY)
+USER_DIMENSION_SQL = with_ctes({**STAGED_CTES, "current_users": CURRENT_USERS_BODY}, USER_DIMENSION_BODY)
 PLAN_DIMENSION_SQL = with_ctes(STAGED_CTES, PLAN_DIMENSION_BODY)
 DATE_DIMENSION_SQL = with_ctes(STAGED_CTES, DATE_DIMENSION_BODY)
 PAYMENTS_FACT_ROWS_SQL = with_ctes(STAR_CTES, "select * from payments_fact")

@@ -39,7 +39,7 @@ def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid revenue by month, country and plan name with month-country, month and overall subtotals (full build first)."""
-    models, facts = built(spark, source_dir, "revenue_rollup")
+    models, facts = built(spark, source_dir, "revenue_rollup", "payments")
     rows = metrics.revenue_segment_rows(facts.payments_fact, models.user_dimension, models.plan_dimension)
     return revenue.revenue_rollup(rows)
 
@@ -56,13 +56,13 @@ def yearly_spread_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arpu_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average MRR per paying account per month and current country (full build first)."""
-    models, facts = built(spark, source_dir, "arpu_by_country")
+    models, facts = built(spark, source_dir, "arpu_by_country", "mrr")
     return revenue.arpu_by_country(metrics.mrr_by_country(facts.mrr_fact, models.user_dimension))
 
 
 def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly MRR bridge from the stored MRR fact: new, expansion, contraction, churn and reactivation."""
-    _, facts = built(spark, source_dir, "mrr_movements")
+    _, facts = built(spark, source_dir, "mrr_movements", "mrr")
     last = facts.mrr_fact.where(F.col("user_id").isNotNull()).agg(F.max("mrr_month")).first()[0]
     return revenue.mrr_movements(facts.mrr_fact, last)
 
@@ -92,7 +92,7 @@ def signup_to_first_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_retention_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per signup cohort and age: cohort size, active accounts and their ratio (full build first)."""
-    models, facts = built(spark, source_dir, "cohort_retention_rates")
+    models, facts = built(spark, source_dir, "cohort_retention_rates", "mrr", "cohorts")
     return accounts.cohort_retention_rates(models.user_dimension, facts.cohorts)
 
 
@@ -118,7 +118,7 @@ def page_views_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_paying_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct paying accounts per month from the stored MRR fact (exact for small months)."""
-    _, facts = built(spark, source_dir, "approx_paying_users_by_month")
+    _, facts = built(spark, source_dir, "approx_paying_users_by_month", "mrr")
     return estimates.approx_paying_users_by_month(facts.mrr_fact)
 
 
@@ -149,7 +149,7 @@ def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next six months of total MRR per country from a linear trend over the last twelve months."""
-    m, facts = built(spark, source_dir, "mrr_forecast")
+    m, facts = built(spark, source_dir, "mrr_forecast", "mrr")
     return models.mrr_forecast(metrics.mrr_by_country(facts.mrr_fact, m.user_dimension))
 
 
@@ -172,7 +172,7 @@ def account_usage_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def net_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """MRR kept by each revenue cohort relative to its starting MRR, per month since start."""
-    _, facts = built(spark, source_dir, "net_revenue_retention")
+    _, facts = built(spark, source_dir, "net_revenue_retention", "mrr")
     return revenue.net_revenue_retention(facts.mrr_fact)
 
 

@@ -2,17 +2,16 @@
 
 Each job replays a first load on snapshot A (raw rows updated before the
 replay cut-off, or with no update time) and a second one on all rows (B).
-The snapshot-A models are the same CTEs renamed with an ``_a`` suffix.
+The snapshot-A models are the same CTEs renamed with an ``_a`` suffix;
+``enriched_payments_a`` is a view of that model's rows on snapshot A.
 """
 
 from __future__ import annotations
 
 import re
 
-from mrrkit.operators.enrich_sql import ENRICHED_PAYMENTS_BODY
 from mrrkit.operators.metrics_sql import (
     COHORT_REPORT_BODY,
-    EXECUTIVE_KPIS_BODY,
     MONTHLY_REVENUE_BODY,
     MRR_BY_COUNTRY_BODY,
     REPORT_CTES,
@@ -27,7 +26,7 @@ RAW_NAMES = ("raw_users", "raw_plans", "raw_subscriptions", "raw_payments", "raw
 def snapshot_ctes(ctes: dict[str, str], suffix: str, cutoff: str) -> dict[str, str]:
     """The CTEs over the raw rows updated before ``cutoff`` (or never), each
     renamed with ``suffix``."""
-    names = list(ctes) + list(RAW_NAMES)
+    names = [*ctes, *RAW_NAMES, "enriched_payments"]
     pattern = re.compile(r"\b(" + "|".join(map(re.escape, names)) + r")\b")
     out = {
         f"{raw}{suffix}": f"select * from {raw} where updated_at is null or updated_at < timestamp '{cutoff}'"
@@ -63,17 +62,14 @@ select * from {batch}
 """
 
 
-_LATEST_PAYMENTS = """
-select * exclude (rn) from (
-    select *, row_number() over (partition by payment_id order by updated_at desc nulls last) as rn
-    from stage_payments
-) where rn = 1
+_LATEST_ENRICHED = """
+select * exclude (newest) from (
+    select *, rank() over (partition by payment_id order by payment_updated_at desc nulls last) as newest
+    from enriched_payments
+) where newest = 1
 """
 
-_CHANGED_CTES = {
-    "changed_enriched": ENRICHED_PAYMENTS_BODY.replace("from stage_payments p", "from changed_payments p"),
-    "changed_fact": PAYMENTS_FACT_BODY.replace("from enriched_payments e", "from changed_enriched e"),
-}
+_CHANGED_FACT = PAYMENTS_FACT_BODY.replace("from enriched_payments e", "from changed_payments e")
 
 PAYMENTS_AFTER_MARK_SQL = with_ctes(A_AND_B, PAYMENTS_AFTER_MARK_BODY)
 MRR_AFTER_MARK_SQL = with_ctes(A_AND_B, MRR_AFTER_MARK_BODY)
@@ -98,8 +94,8 @@ select 'mrr', (select max(mrr_month) from mrr_fact)
 UPSERT_PAYMENTS_BY_KEY_SQL = with_ctes(
     {
         **A_AND_B,
-        "changed_payments": f"select * from ({_LATEST_PAYMENTS}) where updated_at >= timestamp '{REPLAY_CUTOFF}'",
-        **_CHANGED_CTES,
+        "changed_payments": f"select * from ({_LATEST_ENRICHED}) where payment_updated_at >= timestamp '{REPLAY_CUTOFF}'",
+        "changed_fact": _CHANGED_FACT,
         "batch": "select distinct * from changed_fact",
     },
     _merged("payments_fact_a", "batch", ["payment_id"]),
@@ -113,9 +109,9 @@ UPSERT_MRR_BY_USER_MONTH_SQL = with_ctes(
 LOOKBACK_RELOAD_LATE_PAYMENTS_SQL = with_ctes(
     {
         **A_AND_B,
-        "changed_payments": f"""select * from ({_LATEST_PAYMENTS})
+        "changed_payments": f"""select * from ({_LATEST_ENRICHED})
             where paid_date > (select max(paid_date) from payments_fact_a) - interval 30 day""",
-        **_CHANGED_CTES,
+        "changed_fact": _CHANGED_FACT,
         "batch": "select distinct * from changed_fact",
     },
     _merged("payments_fact_a", "batch", ["payment_id"]),
@@ -159,12 +155,19 @@ where s.user_id is null and s.mrr_month is null and s.mrr_net_usd is null
 """,
 )
 
+# A month without a date on the MRR side and one on the revenue side stay apart.
+_KPI_MONTHS = """
+select mrr_month as month, mrr_month is null as no_mrr_month, false as no_revenue_month from mrr_fact
+union
+select cast(date_trunc('month', paid_date) as date), false, paid_date is null from payments_fact
+"""
+
 PUBLISH_REPORT_VIEWS_SQL = with_ctes(
     REPORT_CTES,
     f"""
 select 'mrr_by_country' as view_name, cast(count(*) as bigint) as row_count from ({MRR_BY_COUNTRY_BODY})
 union all select 'monthly_revenue', count(*) from ({MONTHLY_REVENUE_BODY})
-union all select 'executive_kpis', count(*) from ({EXECUTIVE_KPIS_BODY})
+union all select 'executive_kpis', count(*) from ({_KPI_MONTHS})
 union all select 'revenue_by_segment', count(*) from revenue_by_segment
 union all select 'cohort_report', count(*) from ({COHORT_REPORT_BODY})
 """,

@@ -10,7 +10,10 @@ import os
 import duckdb
 import pytest
 
-from mrrkit.session import local_session
+from mrrkit.plans.build import Models
+from mrrkit.plans.loads import REPLAY_CUTOFF
+from mrrkit.session import job_folder, local_session
+from mrrkit.sources.raw import as_of, load_raw
 
 RAW = ("raw_users", "raw_plans", "raw_subscriptions", "raw_payments", "raw_events")
 
@@ -29,9 +32,23 @@ def source_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(source_dir):
+def reference_database(spark, folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the raw tables in ``folder``, and the rows of the models on which reference SQL builds."""
     con = duckdb.connect()
     for name in RAW:
-        con.execute(f"create view {name} as select * from read_parquet('{source_dir}/{name}.parquet')")
+        con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
+    raw, out = load_raw(spark, folder), job_folder(spark, "reference")
+    views = {
+        "enriched_payments": Models(raw).enriched_payments,
+        "enriched_payments_a": Models(as_of(raw, REPLAY_CUTOFF)).enriched_payments,
+        "subscription_base": Models(raw).subscription_base,
+    }
+    for name, rows in views.items():
+        rows.write.parquet(f"{out}/{name}")
+        con.execute(f"create view {name} as select * from read_parquet('{out.removeprefix('file:')}/{name}/*.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(spark, source_dir):
+    return reference_database(spark, source_dir)

@@ -24,8 +24,6 @@ MODEL_CASES = [
     ("stage_subscriptions", staging_sql.STAGE_SUBSCRIPTIONS_SQL),
     ("stage_payments", staging_sql.STAGE_PAYMENTS_SQL),
     ("current_users", enrich_sql.CURRENT_USERS_SQL),
-    ("subscription_base", enrich_sql.SUBSCRIPTION_BASE_SQL),
-    ("enriched_payments", enrich_sql.ENRICHED_PAYMENTS_SQL),
     ("user_mrr", enrich_sql.USER_MRR_SQL),
     ("user_dimension", star_sql.USER_DIMENSION_SQL),
     ("plan_dimension", star_sql.PLAN_DIMENSION_SQL),
@@ -58,7 +56,6 @@ def test_reports_match_reference_sql(build, duck):
     cases = [
         (metrics.mrr_by_country(facts.mrr_fact, models.user_dimension), metrics_sql.MRR_BY_COUNTRY_SQL),
         (metrics.monthly_revenue(facts.payments_fact), metrics_sql.MONTHLY_REVENUE_SQL),
-        (metrics.executive_kpis(facts.mrr_fact, facts.payments_fact), metrics_sql.EXECUTIVE_KPIS_SQL),
         (
             metrics.revenue_by_segment(facts.payments_fact, models.user_dimension, models.plan_dimension),
             metrics_sql.REVENUE_BY_SEGMENT_SQL,

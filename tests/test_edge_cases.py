@@ -138,6 +138,16 @@ def test_stopped_merge_is_finished_by_the_next_write(spark):
     ]
 
 
+def test_stopped_replace_leaves_the_old_rows(spark):
+    path = f"{job_folder(spark, 'replace-stop')}/t"
+    old, new = ("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2))
+    tables.replace_table(spark, _fact(spark, [old]), path, month_col="paid_date")
+    with pytest.raises(tables.StopRequested):
+        tables.replace_table(spark, _fact(spark, [new]), path, month_col="paid_date", stop_at="written")
+    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [old]
+    assert [tuple(r) for r in tables.replace_table(spark, _fact(spark, [new]), path, "paid_date").collect()] == [new]
+
+
 def test_plan_has_no_python_and_prunes_columns(spark, source_dir):
     from mrrkit.plans.reports import models_of
 

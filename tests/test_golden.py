@@ -104,6 +104,31 @@ def test_subscription_base_multiplies_by_account_versions(golden):
     assert got == [("S1", True), ("S1", True), ("S2", False), ("S3", False), ("S4", False), ("S5", False)]
 
 
+def test_subscription_base_carries_plan_and_account(golden):
+    models, _, _ = golden
+    got = rows(models.subscription_base.where("subscription_id in ('S1', 'S4')"),
+               "subscription_id", "plan_name", "list_price_usd", "country", "acquisition_source")
+    assert got == [("S1", "BASIC", D("10.00"), "ES", "ADS"), ("S1", "BASIC", D("10.00"), "MX", "ADS"),
+                   ("S4", "BASIC", D("10.00"), None, None)]
+
+
+def test_enriched_payments(golden):
+    models, _, _ = golden
+    got = rows(models.enriched_payments, "payment_id", "is_successful_payment", "net_amount_usd", "total_amount_usd",
+               "plan_id", "discount_pct", "subscription_status", "plan_name", "billing_period", "list_price_usd")
+    monthly, yearly = ("BASIC", "MONTHLY", D("10.00")), ("PRO", "YEARLY", D("100.00"))
+    assert got == [
+        ("P1", True, D("100.00"), D("121.00"), "Y", None, "ACTIVE", *yearly),
+        ("P2", True, D("9.00"), D("10.89"), "M", D("0.10"), "ACTIVE", *monthly),
+        ("P3", True, D("9.00"), D("10.89"), "M", D("0.10"), "ACTIVE", *monthly),
+        ("P4", True, D("12.00"), None, "M", D("0.00"), "CANCELED", *monthly),
+        ("P5", True, D("6.00"), D("6.00"), "M", D("0.40"), "PAST_DUE", *monthly),
+        ("P6", True, None, None, "X", None, "TRIAL", "LEGACY", "_SIN_PERIOD", D("50.00")),
+        ("P7", False, D("9.00"), D("10.89"), "M", D("0.10"), "ACTIVE", *monthly),
+        ("P8", False, D("10.00"), D("10.00"), "M", D("0.00"), "CANCELED", *monthly),
+    ]
+
+
 MRR = [(M(2024, 1, 1), D(2), D("8.33")), (M(2024, 2, 1), D(1), D("18.00")),
        (M(2024, 2, 1), D(3), D("10.00")), (M(2024, 2, 1), D(9), D("6.00"))]
 
@@ -188,6 +213,18 @@ def test_gate_stops_before_loading(spark):
     assert report.count() == 50 and tables.table_exists(spark, wh.payments_fact)
 
 
+def test_a_value_that_cannot_convert_stops_the_load(spark):
+    # A made-up amount that is no number.
+    payments = [*PAYMENTS, ("p12", "s1", "1", "2024-05-01", "ten", "1.89", "1.00", "paid", T0)]
+    models = Models(raw_tables(spark, payments))
+    wh = Warehouse(job_folder(spark, "golden-conformance"))
+    with pytest.raises(quality.ConformanceError, match="raw_payments.amount_usd=1"):
+        refresh.full_refresh(spark, models, wh, gate=False)
+    with pytest.raises(quality.ConformanceError):
+        refresh.load_staged_tables(spark, models, wh.root)
+    assert not any(tables.table_exists(spark, p) for p in (wh.payments_fact, wh.mrr_fact, f"{wh.root}/stage_users"))
+
+
 def second_run_payments():
     changed = {
         "p7": ("p7", "s1", "1", "2024-04-01", "10.00", "1.89", "1.00", "paid", T0),

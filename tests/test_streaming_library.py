@@ -3,6 +3,8 @@ ends equal to the batch latest-version table and its monthly revenue."""
 
 from __future__ import annotations
 
+import pytest
+
 from mrrkit.operators import enrich, staging
 from mrrkit.session import job_folder
 from mrrkit.streaming import payments
@@ -52,3 +54,43 @@ def test_event_streams_end_equal_to_batch(spark):
     )
     ids = [r.event_id for r in stored.where("event_id <> '_SIN_EVENT'").select("event_id").collect()]
     assert len(ids) == len(set(ids)) == staged.where("event_id <> '_SIN_EVENT'").select("event_id").distinct().count()
+
+
+EVENT_COLUMNS = "event_id user_id event_ts event_name session_id device_type page metadata updated_at".split()
+
+
+def _events(spark, *rows):
+    """Made-up deliveries: event id, account, event time and arrival time."""
+    full = [(e, u, ts, "login", "s", "web", "/", None, at) for e, u, ts, at in rows]
+    return spark.createDataFrame(full, ", ".join(f"{c} string" for c in EVENT_COLUMNS))
+
+
+def test_daily_users_are_complete_after_a_stop_between_the_two_tables(spark, monkeypatch):
+    from mrrkit.sources import tables
+    from mrrkit.streaming import events
+
+    out = job_folder(spark, "daily-replay")
+    batch = _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01"), ("e2", "2", "2024-02-01 10:00:00", "2024-02-01"))
+    merge = tables.merge_into_table
+
+    def stop_before_result(spark, rows, path, *more):
+        if path.endswith("/days"):
+            raise tables.StopRequested("stopped between the tables")
+        return merge(spark, rows, path, *more)
+
+    monkeypatch.setattr(tables, "merge_into_table", stop_before_result)
+    with pytest.raises(tables.StopRequested):
+        events.update_daily_active_users(spark, batch, f"{out}/seen", f"{out}/days")
+    monkeypatch.undo()
+    events.update_daily_active_users(spark, batch, f"{out}/seen", f"{out}/days")
+    assert [(r.active_users, r.events) for r in tables.read_table(spark, f"{out}/days").collect()] == [(2, 2)]
+
+
+def test_an_event_id_that_returns_in_another_month_keeps_its_first_row(spark):
+    from mrrkit.sources import tables
+    from mrrkit.streaming import events
+
+    path = f"{job_folder(spark, 'returned-event')}/events"
+    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), path)
+    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-03-01 09:00:00", "2024-03-01")), path)
+    assert [r.event_ts.month for r in tables.read_table(spark, path).collect()] == [2]
