@@ -15,6 +15,8 @@ from mrrkit.operators.metrics_sql import (
     MONTHLY_REVENUE_BODY,
     MRR_BY_COUNTRY_BODY,
     REPORT_CTES,
+    REVENUE_BY_SEGMENT_BODY,
+    REVENUE_SEGMENT_ROWS_BODY,
 )
 from mrrkit.operators.staging_sql import with_ctes
 from mrrkit.operators.star_sql import PAYMENTS_FACT_BODY, STAR_CTES
@@ -172,3 +174,9 @@ union all select 'revenue_by_segment', count(*) from revenue_by_segment
 union all select 'cohort_report', count(*) from ({COHORT_REPORT_BODY})
 """,
 )
+
+# Facts stored from A, accounts and plans of B.
+READ_REPORTS_WITHOUT_REBUILD_SQL = with_ctes(
+    {**A_AND_B, "revenue_segment_rows": REVENUE_SEGMENT_ROWS_BODY.replace("from payments_fact f", "from payments_fact_a f")},
+    REVENUE_BY_SEGMENT_BODY,
+)

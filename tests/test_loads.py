@@ -23,6 +23,8 @@ CASES = [
     ("reconcile_facts", loads_sql.RECONCILE_FACTS_SQL),
     ("rebuild_cohort_table", star_sql.COHORT_ACTIVITY_SQL),
     ("publish_report_views", loads_sql.PUBLISH_REPORT_VIEWS_SQL),
+    ("read_reports_without_rebuild", loads_sql.READ_REPORTS_WITHOUT_REBUILD_SQL),
+    ("resume_interrupted_full_refresh", star_sql.PAYMENTS_FACT_ROWS_SQL),
 ]
 
 
@@ -30,3 +32,8 @@ CASES = [
 def test_matches_reference_sql(spark, duck, source_dir, name, sql):
     df = getattr(loads, name)(spark, source_dir)
     assert assert_same(df, duck, sql) >= 0
+
+
+def test_strict_load_stores_every_row_of_sound_tables(spark, source_dir):
+    rows = loads.strict_staging_load(spark, source_dir).collect()
+    assert len(rows) == 5 and all(r.raw_rows == r.stored_rows > 0 and r.unconvertible_values == 0 for r in rows)
