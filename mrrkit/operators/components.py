@@ -10,7 +10,7 @@ from mrrkit.session import checkpoint_dir
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every larger end ``u`` has one link, to a node that is no larger end itself."""
-    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    ends = links.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))))
     roles = ends.groupBy("node").agg(F.sum("up").alias("links"), F.min("up").alias("only_up"))
     return roles.agg(F.count_if(F.expr("links > 1 or links = 1 and only_up = 0"))).first()[0] == 0
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", most_roun
     for _ in range(most_rounds):
         if _are_stars(links):
             break
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = links.groupBy("u").agg(F.min("v").alias("m"))
