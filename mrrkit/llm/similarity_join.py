@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -188,8 +189,8 @@ def similar_texts(documents: DataFrame, s: Similarity = Similarity(), key: str =
     # A text of block b goes to the cells (i, j), i <= j, that have b in them.
     block = F.pmod(F.xxhash64("copy_of"), F.col("n_blocks")).cast("int")
     cells = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    members = groups.join(blocks, "component").join(classes, "copy_of").select("copy_of", "component", "copies", "signature", block.alias("block"), cells.alias("other"))
-    members = members.select("copy_of", "component", "copies", "signature", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
+    members = groups.join(blocks, "component").join(classes, "copy_of").select("copy_of", "component", "copies", "signature", "n_blocks", block.alias("block"), cells.alias("other"))
+    members = members.select("copy_of", "component", "copies", "signature", "n_blocks", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).cast("int").alias("side"))
     grouped = groups.select(F.col("copy_of").alias("key"))
     texts = only_listed(rows, grouped, "key").join(grouped, "key").dropDuplicates(["key"]).withColumnRenamed("key", "copy_of")
     dealt = members.join(texts, "copy_of").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "side", "copy_of")
@@ -203,11 +204,14 @@ def similar_texts(documents: DataFrame, s: Similarity = Similarity(), key: str =
                 continue
             count, root = Cell(s, cell.column("text").cast(pa.large_string()), signatures, cell.column("copies").to_numpy(), side).links(fewest)
             keys = cell.column("copy_of")
-            yield pa.RecordBatch.from_arrays([keys, pa.array(count), keys.take(pa.array(root))], names=["copy_of", "links", "linked_to"])
+            whole = pc.equal(cell.column("n_blocks"), 1)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(count), keys.take(pa.array(root)), whole], names=["copy_of", "links", "linked_to", "whole"])
 
-    found = work.save(dealt.mapInArrow(compare, f"copy_of {kind}, links long, linked_to {kind}").where("links > 0"))
+    found = work.save(dealt.mapInArrow(compare, f"copy_of {kind}, links long, linked_to {kind}, whole boolean").where("links > 0"))
     links = found.groupBy("copy_of").agg(F.sum("links").alias("links"))
-    joined = connected_components(found, "copy_of", "linked_to").withColumnRenamed("node", "copy_of")
+    # Rows of a group in one block, in the order of their keys, are linked to the smallest already; the others' links meet across blocks.
+    joined = connected_components(found.where("not whole"), "copy_of", "linked_to").withColumnRenamed("node", "copy_of")
+    joined = joined.unionByName(found.where("whole").select("copy_of", F.col("linked_to").alias("component")))
     per_class = classes.select("words", "copy_of", "copies").join(links, "copy_of", "left").join(joined, "copy_of", "left")
     result = sketches.select("key", "words").join(per_class, "words", "left")
     return result.select(
