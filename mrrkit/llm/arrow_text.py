@@ -7,13 +7,14 @@ texts are, and turn ragged lists of tokens into flat arrays.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 MARKS = ".,;:!?\"'()[]{}<>|*#$%&=~_-"
 
 
@@ -29,7 +30,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + max_bytes, side="right")) - 1)
             yield batch.slice(at, to - at), texts.slice(at, to - at)
             at = to
-    pa.default_memory_pool().release_unused()  # the worker stays for other tasks
+    release_memory()  # the worker stays for other tasks
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which Arrow and the C library would keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of glibc only
+    if trim:
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

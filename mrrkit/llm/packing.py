@@ -194,7 +194,7 @@ def pack_texts(
                     out = []
 
         names, types = ["key", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"], None
-        for batch, texts in text_slices(batches, max_bytes=16 << 20):  # more texts share more words
+        for batch, texts in text_slices(batches, max_bytes=6 << 20):  # more texts share more words
             types = types or [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             keys = batch.column(0).to_pylist()
             ids, count = word_ids(tokenizer, texts)

@@ -200,5 +200,6 @@ def find_personal_data(documents: DataFrame, model: tuple[BoostedTrees, float] |
 def redact_documents(documents: DataFrame, model: tuple[BoostedTrees, float] | None = None, text: str = "text") -> DataFrame:
     """The documents, with all their columns, and personal data in the text replaced by its kind."""
     model = model or fit_span_model(documents, text)
-    found = find_personal_data(documents.select(F.struct("*").alias("row"), text), model, "row", text)
+    others = [F.col(f"`{c}`") for c in documents.columns if c != text] or [F.lit(0).alias("none")]
+    found = find_personal_data(documents.select(F.struct(*others).alias("row"), text), model, "row", text)
     return found.select(*(F.col("redacted").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))

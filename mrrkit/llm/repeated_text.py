@@ -30,7 +30,7 @@ from mrrkit.llm.tables import Workspace, only_listed
 
 ANCHOR = 32  # bytes
 STEPS = (100, 10, 1)  # starts in a block, for each round of sorting
-SLICE = 4 << 20
+SLICE = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -45,7 +45,7 @@ class Fingerprints:
     """Fingerprints of any part of some bytes, from prefix sums of a polynomial."""
 
     def __init__(self, raw: np.ndarray):
-        size = 1 << max(22, len(raw).bit_length())
+        size = 1 << max(20, len(raw).bit_length())
         self.up = _powers(BASE, size)
         letters = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
         self.sums = np.zeros(len(raw) + 1, np.uint64)
@@ -167,6 +167,7 @@ def repeated_blocks(documents: DataFrame, work: Workspace, text: str = "text", t
                 shared, covered = tokens(prints, last, ends[row], ends[row + 1], length, step)
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("check").take(rows), pa.array((last - ends[row]).astype(np.int32)), batch.column("tie").take(rows), pa.array(shared), pa.array(covered)], names=["id", "check", "last", "tie", "shared", "covered"])
+            _powers.cache_clear()
 
         return place
 
