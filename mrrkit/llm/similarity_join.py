@@ -244,7 +244,18 @@ def runs(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.R
 
 
 def without_near_copies(documents: DataFrame, s: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without all but the first of each class of similar ones; rows with a null key stay."""
-    similar = similar_texts(documents, s, key, text)
-    later = similar.where(F.col("class_id") != F.col(key)).select(key)
-    return only_listed(documents, later, key).join(later, key, "left_anti").unionByName(only_listed(documents, later, key, listed=False))
+    """Exactly one row of each class of similar texts: the one with the smallest key, null keys last.
+
+    Rows are told apart by a number of their own, written out before the join,
+    so keys may repeat or be null.  Texts without words all stay.
+    """
+    work = Workspace(documents.sparkSession, "near-copies")
+    rows = work.save(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")))
+    similar = similar_texts(rows.select("number", F.col(f"document.`{text}`").alias("text")), s, "number")
+    classes = work.save(similar.where("n_links > 0").select("number", "class_id"))
+    keys = only_listed(rows.select("number", F.col(f"document.`{key}`").alias("key")), classes, "number")
+    order = F.struct(F.col("key").isNull(), "key", "number")
+    first = classes.join(keys, "number").groupBy("class_id").agg(F.min(order)["number"].alias("number"))
+    later = work.save(classes.join(first, "number", "left_anti").select("number"))
+    kept = only_listed(rows, later, "number").join(later, "number", "left_anti").unionByName(only_listed(rows, later, "number", listed=False))
+    return kept.select("document.*")
