@@ -26,14 +26,17 @@ NEAR = "array<struct<d: double, id: long>>"
 
 @dataclass(frozen=True)
 class Search:
-    """Size of the graph and effort of a query."""
+    """Size of the graph and effort of a query.
+
+    The graph is refined until at most the share ``unsettled`` of its lists changes in a round.
+    """
 
     degree: int = 32
     trees: int = 8
     block: int = 768
     reverse: int = 16
     told: int = 5
-    refinements: int = 2
+    unsettled: float = 0.05
     starts: int = 1024
     beam: int = 160
     expand: int = 32
@@ -111,7 +114,7 @@ def first_graph(vectors: DataFrame, s: Search) -> DataFrame:
 
 
 def refine(graph: DataFrame, vectors: DataFrame, s: Search) -> DataFrame:
-    """One round of NN-descent: compare the neighbours of each node, in either direction, with each other."""
+    """One round of NN-descent: compare the neighbours of each node, in either direction, with each other; ``changed`` tells whether its list has new ones."""
     links = graph.select("node", F.posexplode("near").alias("place", "to"))
     forward = links.select(F.col("node").alias("centre"), F.col("to.id").alias("node"))
     # Of those that name a node as neighbour, the ones that rank it highest; popular nodes keep a bounded number.
@@ -147,7 +150,18 @@ def refine(graph: DataFrame, vectors: DataFrame, s: Search) -> DataFrame:
     # The same pair may differ in the last digits between rounds: one entry for each id.
     every = F.array_sort(F.concat("near", F.coalesce("fresh", F.array().cast(NEAR))))
     once = F.filter(every, lambda x, i: (i == 0) | ~F.exists(F.slice(every, 1, i), lambda y: y["id"] == x["id"]))
-    return joined.select("node", F.slice(once, 1, s.degree).alias("near"))
+    refined = joined.select("node", F.slice(once, 1, s.degree).alias("near"), F.col("near.id").alias("before"))
+    return refined.select("node", "near", (F.size(F.array_except("near.id", "before")) > 0).alias("changed"))
+
+
+def settled_graph(vectors: DataFrame, s: Search, work: Workspace) -> DataFrame:
+    """The first graph, refined for as long as more than a small share of its lists still changes."""
+    graph, share = work.save(first_graph(vectors, s)), 1.0
+    while share > s.unsettled:
+        refined = work.save(refine(graph, vectors, s))
+        share = refined.agg(F.avg(F.col("changed").cast("int"))).first()[0] or 0.0
+        graph = refined.drop("changed")
+    return graph
 
 
 def measured(pairs: DataFrame) -> DataFrame:
@@ -212,9 +226,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, most: int = 10, s:
     members = rows.distinct().withColumn("place", place).where(F.col("place") <= most + 1)
     nodes = work.save(members.groupBy("vector").agg(F.min("id").alias("node"), F.collect_list("id").alias("members")))
     vectors = nodes.select("node", "vector")
-    graph = work.save(first_graph(vectors, s))
-    for _ in range(s.refinements):
-        graph = work.save(refine(graph, vectors, s))
+    graph = settled_graph(vectors, s, work)
     asked = work.save(usable_vectors(queries, key, vector).select(F.col("id").alias("query"), F.col("vector").alias("asked")).dropDuplicates(["query"]))
     found = search(asked, graph, vectors, s, work).join(nodes.select(F.col("node").alias("id"), "members"), "id")
     found = found.select("query", "d", F.explode("members").alias("id")).where("id <> query")

@@ -26,6 +26,15 @@ def test_neighbours_are_found_with_ties_copies_and_odd_vectors(spark):
     assert [i for i, _ in got[0]] == list(range(100, 110)) and hits >= 57
 
 
+def test_the_graph_is_refined_until_it_settles(spark):
+    x = np.random.default_rng(5).standard_normal((4000, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    s = neighbours.Search(degree=12, trees=2, block=16, reverse=6, told=2, starts=8, beam=24, expand=8)  # a poor first graph, as in a large table
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 40 = 0"), s=s).collect()
+    best = {q: set(np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11].tolist()) for q in range(0, 4000, 40)}
+    assert sum(r.vec_id in best[r.query_id] for r in found) >= 900
+
+
 def test_urls_follow_the_longest_rule_else_the_model(spark):
     urls = ["http://WWW.a.org/x", "http://example.org/es/1", "http://m.example.org/en/12?q", "http://b.com/de/1", "http://org", "no url", None, "https://casino-online.example.net/a", "https://museum.example.net/a"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
