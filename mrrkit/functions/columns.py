@@ -26,12 +26,14 @@ SIN_EVENT_NAME = "_SIN_EVENT_NAME"
 SIN_SESSION = "_SIN_SESSION"
 SIN_DEVICE = "_SIN_DEVICE"
 SIN_PAGE = "_SIN_PAGE"
+SIN_METHOD = "_SIN_METHOD"
 
 # Cleaned status and period codes the reports test for.
 PAID = "PAID"
 FAILED = "FAILED"
 REFUNDED = "REFUNDED"
 ACTIVE = "ACTIVE"
+CANCELED = "CANCELED"
 MONTHLY = "MONTHLY"
 YEARLY = "YEARLY"
 

@@ -9,7 +9,7 @@ report needs are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,3 +75,54 @@ def page_views_by_month(stage_events: DataFrame) -> DataFrame:
     return rows.groupBy(C.month_start("event_ts").alias("month"), "page").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("viewers")
     )
+
+
+def pricing_funnel(stage_events: DataFrame) -> DataFrame:
+    """Per month, accounts that saw the pricing page, those that then reached
+    the checkout and those that after it changed their plan, all within 30 days.
+
+    For each look at the pricing page the next checkout after it and the next
+    plan change after that are enough; both are carried backwards in time by
+    one sorted window.  Windows span an account and 31 days plus the 31 that
+    follow, so an account with very many events is spread over many tasks.
+    """
+    page = F.substring_index("page", "?", 1)
+    steps = (
+        stage_events.where(F.col("user_id").isNotNull())
+        .select(
+            "user_id", "event_ts",
+            (page == F.lit("/PRICING")).alias("pricing"),
+            (page == F.lit("/CHECKOUT")).alias("checkout"),
+            (F.col("event_name") == F.lit("PLAN_CHANGED")).alias("changed"),
+        )
+        .where("pricing or checkout or changed")
+        .groupBy("user_id", "event_ts")
+        .agg(*[F.max(step).alias(step) for step in ("pricing", "checkout", "changed")])
+    )
+    span = F.floor(F.datediff(F.to_date("event_ts"), F.lit("1970-01-01").cast("date")) / 31)
+    # A later step also serves the span before its own, where it is no look at the pricing page.
+    spans = steps.withColumn("span", span).select(
+        "*", F.explode(F.expr("if(checkout or changed, array(0, 1), array(0))")).alias("back")
+    ).select("user_id", "event_ts", (F.col("span") - F.col("back")).alias("span"),
+             (F.col("pricing") & (F.col("back") == 0)).alias("pricing"), "checkout", "changed")
+    later = (
+        Window.partitionBy("user_id", "span").orderBy(F.col("event_ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    next_change = F.last(F.when(F.col("changed"), F.col("event_ts")), ignorenulls=True).over(later)
+    next_checkout = F.last(F.when(F.col("checkout"), F.struct("event_ts", "next_change")), ignorenulls=True).over(later)
+    in_time = lambda ts: F.coalesce(ts - F.col("event_ts") <= F.expr("interval 30 days"), F.lit(False))
+    looks = spans.withColumn("next_change", next_change).withColumn("next_checkout", next_checkout).where("pricing")
+    return (
+        looks.groupBy(C.month_start("event_ts").alias("month"), "user_id")
+        .agg(
+            F.max(in_time(F.col("next_checkout.event_ts"))).alias("reached"),
+            F.max(in_time(F.col("next_checkout.next_change"))).alias("changed"),
+        )
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("viewers"),
+            F.count_if("reached").cast("bigint").alias("reached_checkout"),
+            F.count_if("changed").cast("bigint").alias("changed_plan"),
+        )
+        .withColumn("conversion_rate", F.col("changed_plan") / F.col("viewers"))
+    )

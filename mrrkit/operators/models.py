@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
+from mrrkit.operators.events import distinct_events
 from mrrkit.operators import enrich
 
 
@@ -233,7 +234,10 @@ def account_usage_features(
 ) -> DataFrame:
     """Per current account: events, sessions, active days, share of API calls,
     average monthly MRR and lifetime net revenue (zeros where absent)."""
-    ev = stage_events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    used = distinct_events(
+        stage_events.where(F.col("user_id").isNotNull()), "user_id", "session_id", "event_ts", "event_name"
+    )
+    ev = used.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct(F.to_date("event_ts")).alias("active_days"),

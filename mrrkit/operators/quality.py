@@ -213,13 +213,12 @@ def referential_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def payment_user_mismatch(stage_payments: DataFrame, stage_subscriptions: DataFrame) -> DataFrame:
     """Payments charged to an account other than their subscription's owner."""
-    p = stage_payments.select("payment_id", "subscription_id", F.col("user_id").alias("payment_user_id"))
-    s = stage_subscriptions.select("subscription_id", F.col("user_id").alias("subscription_user_id"))
+    p = stage_payments.select("payment_id", "subscription_id", F.col("user_id").alias("payment_user_id")).distinct()
+    s = stage_subscriptions.select("subscription_id", F.col("user_id").alias("subscription_user_id")).distinct()
     return (
         p.join(s, "subscription_id", "inner")
         .where(F.col("payment_user_id") != F.col("subscription_user_id"))
         .select("payment_id", "subscription_id", "payment_user_id", "subscription_user_id")
-        .distinct()
     )
 
 

@@ -6,7 +6,6 @@ their rows (``loaded_at`` plays no part in any check).
 
 from __future__ import annotations
 
-from mrrkit.operators.metrics_sql import REPORT_CTES
 from mrrkit.operators.quality import (
     ACCEPTED_VALUES_CHECKS,
     NOT_NULL_CHECKS,
@@ -15,10 +14,10 @@ from mrrkit.operators.quality import (
     UNIQUE_CHECKS,
 )
 from mrrkit.operators.staging_sql import STAGE_EVENTS_SQL, STAGED_CTES, with_ctes
-from mrrkit.operators.star_sql import DATE_DIMENSION_BODY
+from mrrkit.operators.star_sql import DATE_DIMENSION_BODY, STAR_CTES
 
 CHECKED_CTES = {
-    **REPORT_CTES,
+    **STAR_CTES,
     "stage_events": STAGE_EVENTS_SQL,
     "date_dimension": DATE_DIMENSION_BODY,
 }

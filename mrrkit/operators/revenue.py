@@ -243,3 +243,48 @@ def plan_mix_by_month(enriched: DataFrame) -> DataFrame:
     month_total = F.sum("mrr_net_usd").over(Window.partitionBy("mrr_month"))
     share = F.col("mrr_net_usd").cast("double") / month_total.cast("double")
     return mix.select("*", F.when(month_total != 0, share).alias("mrr_share"))
+
+
+def channel_lifetime_value(users: DataFrame, latest_payments: DataFrame, last_month: dt.date) -> DataFrame:
+    """Net paid revenue per account of each acquisition channel by whole months
+    since signup, over the accounts that are that old by ``last_month``.
+
+    Accounts and their revenue enter the running sums of their channel when
+    they sign up and pay, and leave them after their age, so no account is
+    repeated for each month.
+    """
+    last = F.lit(last_month)
+    aged = users.where(F.col("signup_ts").isNotNull() & (C.month_start("signup_ts") <= last)).select(
+        "user_id", "source", C.month_start("signup_ts").alias("signup"), C.month_diff("signup_ts", last).alias("age")
+    )
+    paid = (
+        latest_payments.where(_status_is(C.PAID) & F.col("paid_date").isNotNull())
+        .groupBy("user_id", C.month_start("paid_date").alias("paid"))
+        .agg(C.sum_money(C.net_amount("amount_usd", "discount_usd")).alias("net"))
+        .where(F.col("net").isNotNull() & (F.col("paid") <= last))
+    )
+    enters = lambda at, accounts, net: F.struct(at.alias("k"), accounts.alias("accounts"), net.alias("net"))
+    leaves_at, none = F.col("age") + 1, F.lit(0).cast(C.REPORT_MONEY_TYPE)
+    entries = aged.select("source", F.inline(F.array(
+        enters(F.lit(0), F.lit(1), none), enters(leaves_at, F.lit(-1), none)
+    )))
+    revenue = aged.join(paid, "user_id").select("source", F.inline(F.array(
+        enters(F.greatest(F.lit(0), C.month_diff("signup", "paid")), F.lit(0), F.col("net")),
+        enters(leaves_at, F.lit(0), (-F.col("net")).cast(C.REPORT_MONEY_TYPE)),
+    )))
+    changes = entries.unionByName(revenue).groupBy("source", "k").agg(
+        F.sum("accounts").alias("accounts"), C.sum_money("net").alias("net")
+    )
+    ages = aged.groupBy("source").agg(F.max("age").alias("oldest")).select(
+        "source", F.explode(F.expr("sequence(0, oldest)")).alias("k")
+    )
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ages.join(changes, ["source", "k"], "left")
+        .select(
+            "source", F.col("k").alias("months_since_signup"),
+            F.sum("accounts").over(so_far).alias("accounts"),
+            F.sum("net").over(so_far).cast(C.REPORT_MONEY_TYPE).alias("net_revenue_usd"),
+        )
+        .withColumn("value_per_account", F.col("net_revenue_usd").cast("double") / F.col("accounts"))
+    )

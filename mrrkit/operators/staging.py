@@ -11,6 +11,7 @@ reports such values before a load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
 
@@ -91,3 +92,14 @@ def stage_events(raw_events: DataFrame) -> DataFrame:
         C.to_variant("metadata").alias("metadata"),
         C.to_local_time("updated_at").alias("updated_at"),
     )
+
+
+def stage_payment_methods(raw_payment_methods: DataFrame) -> DataFrame:
+    return raw_payment_methods.select(
+        F.col("payment_method_id").cast("bigint").alias("payment_method_id"),
+        C.clean_text("subscription_id", C.SIN_SUBSCRIPTION).alias("subscription_id"),
+        C.clean_text("method_type", C.SIN_METHOD).alias("method_type"),
+        C.to_day("expires_on").alias("expires_on"),
+        C.to_local_time("added_at").alias("added_at"),
+        C.to_local_time("updated_at").alias("updated_at"),
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimensions, facts and cohorts.
+"""Reference SQL (DuckDB dialect) for the dimensions and facts.
 
 Facts are given without ``loaded_at``, which is the load's own time.
 """
@@ -41,27 +41,12 @@ from user_mrr m
 left join user_dimension u on m.user_id = u.user_id
 """
 
-COHORT_ACTIVITY_BODY = """
-select cohort_month, activity_month,
-       cast((year(activity_month) - year(cohort_month)) * 12 + month(activity_month) - month(cohort_month) as integer)
-           as months_since_signup,
-       count(distinct user_id) as active_users
-from (
-    select u.user_id, cast(date_trunc('month', u.signup_ts) as date) as cohort_month, m.mrr_month as activity_month
-    from user_dimension u
-    join mrr_fact m on u.user_id = m.user_id
-)
-group by 1, 2, 3
-order by cohort_month nulls last, activity_month nulls last
-"""
-
 STAR_CTES = {
     **INTERMEDIATE_CTES,
     "user_dimension": USER_DIMENSION_BODY,
     "plan_dimension": PLAN_DIMENSION_BODY,
     "payments_fact": PAYMENTS_FACT_BODY,
     "mrr_fact": MRR_FACT_BODY,
-    "cohort_activity": COHORT_ACTIVITY_BODY,
 }
 
 USER_DIMENSION_SQL = with_ctes({**STAGED_CTES, "current_users": CURRENT_USERS_BODY}, USER_DIMENSION_BODY)
@@ -69,4 +54,3 @@ PLAN_DIMENSION_SQL = with_ctes(STAGED_CTES, PLAN_DIMENSION_BODY)
 DATE_DIMENSION_SQL = with_ctes(STAGED_CTES, DATE_DIMENSION_BODY)
 PAYMENTS_FACT_ROWS_SQL = with_ctes(STAR_CTES, "select * from payments_fact")
 MRR_FACT_ROWS_SQL = with_ctes(STAR_CTES, "select * from mrr_fact")
-COHORT_ACTIVITY_SQL = with_ctes(STAR_CTES, "select * from cohort_activity")

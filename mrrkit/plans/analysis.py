@@ -9,8 +9,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import accounts, enrich, estimates, events, metrics, models, revenue
+from mrrkit.operators import accounts, billing, enrich, estimates, events, metrics, models, revenue, staging
 from mrrkit.plans.reports import built, models_of
+from mrrkit.sources.raw import read_source
+
+LAST_DAY = dt.date(2025, 12, 31)  # end of the data; reports "as of now" stand on this day
+LAST_MONTH = LAST_DAY.replace(day=1)
 
 
 def user_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def churn_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next six months of total MRR per country from a linear trend over the last twelve months."""
+    """Next six months of total MRR per country from a linear trend over its whole history."""
     m, facts = built(spark, source_dir, "mrr_forecast", "mrr")
     return models.mrr_forecast(metrics.mrr_by_country(facts.mrr_fact, m.user_dimension))
 
@@ -179,3 +183,45 @@ def net_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """MRR, paying accounts and MRR share per month and billing period."""
     return revenue.plan_mix_by_month(models_of(spark, source_dir).enriched_payments)
+
+
+def tax_report_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax collected per month and country, by each account's country on the day it was charged."""
+    m = models_of(spark, source_dir)
+    return billing.tax_report_by_country(enrich.latest_payments(m.stage_payments), m.stage_users)
+
+
+def pricing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly conversion of accounts from the pricing page to the checkout to a changed plan."""
+    return events.pricing_funnel(models_of(spark, source_dir).stage_events)
+
+
+def revenue_recognition_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, recognized and deferred revenue per month, yearly charges earned over twelve months."""
+    m = models_of(spark, source_dir)
+    return billing.revenue_recognition_schedule(
+        enrich.latest_payments(m.stage_payments), enrich.latest_subscriptions(m.stage_subscriptions), m.stage_plans
+    )
+
+
+def missing_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing periods of subscriptions for which no charge was ever attempted."""
+    m = models_of(spark, source_dir)
+    return billing.missing_charges(
+        enrich.latest_subscriptions(m.stage_subscriptions), m.stage_plans, m.stage_payments, LAST_MONTH
+    )
+
+
+def channel_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per account by acquisition channel and months since signup."""
+    m = models_of(spark, source_dir)
+    return revenue.channel_lifetime_value(m.user_dimension, enrich.latest_payments(m.stage_payments), LAST_MONTH)
+
+
+def expiring_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscriptions whose payment method has expired or will within 30 days."""
+    m = models_of(spark, source_dir)
+    methods = staging.stage_payment_methods(read_source(spark, source_dir, "raw_payment_methods"))
+    return billing.expiring_payment_methods(
+        enrich.latest_subscriptions(m.stage_subscriptions), methods, enrich.latest_payments(m.stage_payments), LAST_DAY
+    )

@@ -7,7 +7,6 @@ check the Spark code rather than restate it.
 
 from __future__ import annotations
 
-from mrrkit.operators.metrics_sql import MRR_BY_COUNTRY_BODY, REPORT_CTES, exact_ratio
 from mrrkit.operators.staging_sql import STAGE_EVENTS_SQL, STAGED_CTES, with_ctes
 from mrrkit.operators.star_sql import STAR_CTES
 
@@ -84,7 +83,7 @@ group by 1
 )
 
 REVENUE_ROLLUP_SQL = with_ctes(
-    REPORT_CTES,
+    STAR_CTES,
     """
 select 0 as level, month, country, plan_name,
        cast(sum(net_amount_usd) as decimal(38,2)) as net_revenue, cast(sum(total_amount_usd) as decimal(38,2)) as gross_revenue
@@ -132,14 +131,16 @@ select mrr_month, user_id, cast(round(sum(amount), 2) as decimal(38,2)) as mrr_n
 """,
 )
 
-ARPU_BY_COUNTRY_SQL = with_ctes(
-    {**STAR_CTES, "mbc": MRR_BY_COUNTRY_BODY},
-    f"""
+# DuckDB divides decimals as doubles, so the ratio is taken in whole millionths,
+# rounded half away from zero.
+ARPU_BY_COUNTRY_SQL = """
 select mrr_month, country, total_mrr_usd, active_paying_users,
-       {exact_ratio('total_mrr_usd', 'active_paying_users')} as arpu
-from mbc
-""",
-)
+       case when active_paying_users > 0
+            then cast(sign(total_mrr_usd) * ((2 * abs(cast(total_mrr_usd * 100 as hugeint)) * 10000 + active_paying_users)
+                      // (2 * active_paying_users)) as decimal(38,0)) * cast(0.000001 as decimal(7,6))
+            else cast(0 as decimal(38,6)) end as arpu
+from mrr_by_country
+"""
 
 MRR_MOVEMENTS_SQL = with_ctes(
     {

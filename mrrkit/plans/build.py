@@ -2,8 +2,8 @@
 
 ``Models`` holds the lazy DataFrames of every staged, intermediate and
 dimension model for one set of raw tables; nothing runs until a fact is
-stored or a report is read.  ``Warehouse`` names where the stored tables of
-one deployment live, and ``store_facts`` performs the storing part of a full
+stored or a report is read.  ``Warehouse`` names the stored tables of
+one deployment, and ``store_facts`` performs the storing part of a full
 build: payments fact, MRR fact, then the cohort table from the stored MRR fact.
 """
 
@@ -97,21 +97,21 @@ class Models:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the stored tables of one deployment."""
+    """The stored tables of one deployment, in one database of the catalog."""
 
-    root: str
+    database: str
 
     @property
     def payments_fact(self) -> str:
-        return f"{self.root}/fct_payments"
+        return f"{self.database}.payments_fact"
 
     @property
     def mrr_fact(self) -> str:
-        return f"{self.root}/fct_mrr"
+        return f"{self.database}.mrr_fact"
 
     @property
     def cohorts(self) -> str:
-        return f"{self.root}/fct_cohorts"
+        return f"{self.database}.cohort_activity"
 
 
 @dataclass
@@ -128,11 +128,11 @@ def load_stamp(spark: SparkSession) -> Column:
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
-def rebuild_cohorts(spark: SparkSession, models: Models, wh: Warehouse, stop_at: str | None = None) -> DataFrame:
+def rebuild_cohorts(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
     """Replace the stored cohort table from the stored MRR fact."""
     mrr = tables.read_table(spark, wh.mrr_fact)
     cohorts = star.cohort_activity(models.user_dimension, mrr)
-    return tables.replace_table(spark, cohorts, wh.cohorts, stop_at=stop_at)
+    return tables.replace_table(spark, cohorts, wh.cohorts)
 
 
 def store_facts(
@@ -140,33 +140,28 @@ def store_facts(
     models: Models,
     wh: Warehouse,
     only: tuple[str, ...] = ("payments", "mrr", "cohorts"),
-    stop_at: str | None = None,
 ) -> StoredFacts:
     """Full build of the facts in ``only``; existing tables are replaced.
 
     The cohort table is made from the stored MRR fact.  Where both facts are
     built, the enriched payments that feed them are kept for the two writes
-    and released afterwards.  ``stop_at`` names a table at whose replacement a
-    killed run is emulated.
+    and released afterwards.
     """
     stamp = load_stamp(spark)
-    stop = lambda name: name if stop_at == name else None
     facts = StoredFacts()
     shared = {"payments", "mrr"} <= set(only)
     if shared:
         models.persist_enriched()
     try:
         if "payments" in only:
-            facts.payments_fact = tables.replace_table(
-                spark, models.payments_fact(stamp), wh.payments_fact, "paid_date", stop("payments")
-            )
+            facts.payments_fact = tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, "paid_date")
         if "mrr" in only:
-            facts.mrr_fact = tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, "mrr_month", stop("mrr"))
+            facts.mrr_fact = tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, "mrr_month")
     finally:
         if shared:
             models.release_enriched()
     if "cohorts" in only:
-        facts.cohorts = rebuild_cohorts(spark, models, wh, stop("cohorts"))
+        facts.cohorts = rebuild_cohorts(spark, models, wh)
     return facts
 
 

@@ -1,7 +1,7 @@
 """Jobs around stored tables: checked full refresh, incremental loads, merges,
 back-fills, restarts and the data-quality reports.  Each takes
-``(spark, source_dir)`` and works in a new folder under the session's shared
-checkpoint folder.
+``(spark, source_dir)`` and stores its tables in a new database in the
+session's shared checkpoint folder.
 
 Incremental jobs replay two loads: a first one that ran at ``REPLAY_CUTOFF``
 and saw only the raw rows updated before it (snapshot A), and a second one
@@ -10,34 +10,37 @@ over all rows (snapshot B).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import quality, star
+from mrrkit.operators import privacy, quality, star
 from mrrkit.plans import refresh
 from mrrkit.plans.build import Models, Warehouse, rebuild_cohorts, report_views, store_facts
 from mrrkit.plans.reports import built, models_of
-from mrrkit.session import job_folder
+from mrrkit.session import job_database
 from mrrkit.sources import tables
 from mrrkit.sources.raw import as_of, load_raw
 
 REPLAY_CUTOFF = "2025-06-15 00:00:00"
 REPLAY_FIRST_MONTH = "2025-06-01"
+RETENTION_START = dt.date(2024, 1, 1)  # accounts without activity since then are anonymized
 
 
 def _drop_stamp(df: DataFrame) -> DataFrame:
     return df.drop("loaded_at")
 
 
-def _snapshots(spark: SparkSession, source_dir: str) -> tuple[Models, Models]:
+def snapshots(spark: SparkSession, source_dir: str) -> tuple[Models, Models]:
     raw = load_raw(spark, source_dir)
     return Models(as_of(raw, REPLAY_CUTOFF)), Models(raw)
 
 
-def _first_run(spark: SparkSession, source_dir: str, name: str) -> tuple[Models, Models, Warehouse]:
+def first_run(spark: SparkSession, source_dir: str, name: str) -> tuple[Models, Models, Warehouse]:
     """Store the full facts of snapshot A; return both snapshots' models."""
-    a, b = _snapshots(spark, source_dir)
-    wh = Warehouse(job_folder(spark, name))
+    a, b = snapshots(spark, source_dir)
+    wh = Warehouse(job_database(spark, name))
     store_facts(spark, a, wh)
     return a, b, wh
 
@@ -48,7 +51,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The production build with the quality gate on; returns the check
     report whether or not the gate stopped the load."""
     models = models_of(spark, source_dir)
-    wh = Warehouse(job_folder(spark, "full_refresh"))
+    wh = Warehouse(job_database(spark, "full_refresh"))
     try:
         return refresh.full_refresh(spark, models, wh, gate=True)
     except refresh.QualityGateError as stopped:
@@ -109,10 +112,10 @@ def quarantine_invalid_payments(spark: SparkSession, source_dir: str) -> DataFra
     """Write clean staged payments and quarantined rows with reasons to two
     tables; return the quarantine as stored."""
     m = models_of(spark, source_dir)
-    folder = job_folder(spark, "quarantine_invalid_payments")
+    database = job_database(spark, "quarantine_invalid_payments")
     clean, quarantine = quality.split_payments(m.stage_payments)
-    tables.replace_table(spark, clean, f"{folder}/payments_clean", month_col="paid_date")
-    return tables.replace_table(spark, quarantine, f"{folder}/payments_quarantine", month_col="paid_date")
+    tables.replace_table(spark, clean, f"{database}.payments_clean", month_col="paid_date")
+    return tables.replace_table(spark, quarantine, f"{database}.payments_quarantine", month_col="paid_date")
 
 
 def raw_schema_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +129,7 @@ def strict_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     models = models_of(spark, source_dir)
     report = quality.raw_schema_conformance(models.raw.named())
     try:
-        stored = refresh.load_staged_tables(spark, models, job_folder(spark, "strict_staging_load"))
+        stored = refresh.load_staged_tables(spark, models, job_database(spark, "strict_staging_load"))
     except quality.ConformanceError:
         stored = {}
     bad = {r[0]: r[1] for r in report.groupBy("table_name").agg(F.sum("unconvertible_count")).collect()}
@@ -141,28 +144,28 @@ def strict_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run 1 on snapshot A, run 2 incrementally on B; the payments fact after run 2."""
-    _, b, wh = _first_run(spark, source_dir, "incremental_refresh")
+    _, b, wh = first_run(spark, source_dir, "incremental_refresh")
     refresh.incremental_refresh(spark, b, wh)
     return _drop_stamp(tables.read_table(spark, wh.payments_fact))
 
 
 def incremental_mrr_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run 1 on snapshot A, run 2 incrementally on B; the MRR fact after run 2."""
-    _, b, wh = _first_run(spark, source_dir, "incremental_mrr_refresh")
+    _, b, wh = first_run(spark, source_dir, "incremental_mrr_refresh")
     refresh.incremental_refresh(spark, b, wh)
     return _drop_stamp(tables.read_table(spark, wh.mrr_fact))
 
 
 def payments_after_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incremental filter alone: payments fact rows after the stored high-water day."""
-    _, b, wh = _first_run(spark, source_dir, "payments_after_mark")
+    _, b, wh = first_run(spark, source_dir, "payments_after_mark")
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
     return _drop_stamp(refresh.payments_batch_after(b, mark, F.current_timestamp()))
 
 
 def mrr_after_mark(spark: SparkSession, source_dir: str) -> DataFrame:
     """The incremental filter alone: MRR fact rows for months after the stored latest month."""
-    _, b, wh = _first_run(spark, source_dir, "mrr_after_mark")
+    _, b, wh = first_run(spark, source_dir, "mrr_after_mark")
     mark = tables.high_water_mark(spark, wh.mrr_fact, "mrr_month")
     return _drop_stamp(refresh.mrr_batch_after(b, mark, F.current_timestamp()))
 
@@ -170,7 +173,7 @@ def mrr_after_mark(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The marks an incremental run starts from: latest paid day and latest MRR month stored."""
     models = models_of(spark, source_dir)
-    wh = Warehouse(job_folder(spark, "fact_high_water_marks"))
+    wh = Warehouse(job_database(spark, "fact_high_water_marks"))
     store_facts(spark, models, wh)
     rows = [
         ("payments", tables.high_water_mark(spark, wh.payments_fact, "paid_date")),
@@ -181,26 +184,26 @@ def fact_high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_payments_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge by payment id, with no date filter, every payment changed since the first load."""
-    _, b, wh = _first_run(spark, source_dir, "upsert_payments_by_key")
+    _, b, wh = first_run(spark, source_dir, "upsert_payments_by_key")
     return _drop_stamp(refresh.upsert_payments_changed_since(spark, b, wh, REPLAY_CUTOFF))
 
 
 def upsert_mrr_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the MRR fact rows from the first load's month on, by account and month."""
-    _, b, wh = _first_run(spark, source_dir, "upsert_mrr_by_user_month")
+    _, b, wh = first_run(spark, source_dir, "upsert_mrr_by_user_month")
     return _drop_stamp(refresh.upsert_mrr_from_month(spark, b, wh, REPLAY_FIRST_MONTH))
 
 
 def lookback_reload_late_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incremental payments load that also reloads the 30 days before the mark."""
-    _, b, wh = _first_run(spark, source_dir, "lookback_reload_late_payments")
+    _, b, wh = first_run(spark, source_dir, "lookback_reload_late_payments")
     return _drop_stamp(refresh.load_payments_lookback(spark, b, wh, days=30))
 
 
 def sync_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge a batch that drops ``tax_usd`` and adds ``refund_flag``; the
     stored table follows the batch's columns."""
-    _, b, wh = _first_run(spark, source_dir, "sync_fact_schema")
+    _, b, wh = first_run(spark, source_dir, "sync_fact_schema")
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
     stamp = F.current_timestamp()
     batch = (
@@ -216,46 +219,20 @@ def sync_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def backfill_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the payments fact month by month in calendar order through the incremental path."""
     models = models_of(spark, source_dir)
-    wh = Warehouse(job_folder(spark, "backfill_by_month"))
+    wh = Warehouse(job_database(spark, "backfill_by_month"))
     return _drop_stamp(refresh.backfill_payments_by_month(spark, models, wh))
 
 
-def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run 2 is stopped after staging its payments merge, then stopped again
-    half-way through overwriting the MRR months, then run to completion; the
-    stored payments fact must equal an uninterrupted run's."""
-    _, b, wh = _first_run(spark, source_dir, "resume_interrupted_refresh")
-    for stops in (("staged", None), (None, "apply"), (None, None)):
-        try:
-            refresh.incremental_refresh(spark, b, wh, stop_payments=stops[0], stop_mrr=stops[1])
-            break
-        except tables.StopRequested:
-            continue
-    return _drop_stamp(tables.read_table(spark, wh.payments_fact))
-
-
-def resume_interrupted_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A full rebuild on B is stopped while it replaces each stored table in
-    turn, then completes; each stop leaves every table wholly old or new."""
-    _, b, wh = _first_run(spark, source_dir, "resume_interrupted_full_refresh")
-    for stop in ("payments", "mrr", "cohorts", None):
-        try:
-            store_facts(spark, b, wh, stop_at=stop)
-        except tables.StopRequested:
-            continue
-    return _drop_stamp(tables.read_table(spark, wh.payments_fact))
-
-
 def read_reports_without_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts stored from A are read by the five reports with the accounts and
     plans of B; nothing is rebuilt.  Returns the revenue by segment."""
-    _, b, wh = _first_run(spark, source_dir, "read_reports_without_rebuild")
+    _, b, wh = first_run(spark, source_dir, "read_reports_without_rebuild")
     return refresh.publish_reports(spark, b, wh)["revenue_by_segment"]
 
 
 def reconcile_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the incrementally loaded MRR fact drifted from a full rebuild of the same data."""
-    _, b, wh = _first_run(spark, source_dir, "reconcile_facts")
+    _, b, wh = first_run(spark, source_dir, "reconcile_facts")
     refresh.incremental_refresh(spark, b, wh)
     return refresh.reconcile_mrr(tables.read_table(spark, wh.mrr_fact), b.mrr_fact())
 
@@ -264,7 +241,7 @@ def rebuild_cohort_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build (which writes the cohort table), then the cohort table is
     replaced once more from the stored MRR fact; read back."""
     models = models_of(spark, source_dir)
-    wh = Warehouse(job_folder(spark, "rebuild_cohort_table"))
+    wh = Warehouse(job_database(spark, "rebuild_cohort_table"))
     store_facts(spark, models, wh)
     rebuild_cohorts(spark, models, wh)
     return star.sort_cohorts(tables.read_table(spark, wh.cohorts))
@@ -274,7 +251,7 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build, then the five report views published by name; returns the
     number of rows each name returns."""
     models = models_of(spark, source_dir)
-    wh = Warehouse(job_folder(spark, "publish_report_views"))
+    wh = Warehouse(job_database(spark, "publish_report_views"))
     store_facts(spark, models, wh)
     refresh.publish_reports(spark, models, wh)
     counts = [
@@ -286,3 +263,12 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+def anonymize_inactive_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the staged accounts, then take names and email addresses of those
+    inactive since the start of 2024 out of the table and its former versions."""
+    m = models_of(spark, source_dir)
+    accounts = f"{job_database(spark, 'anonymize_inactive_accounts')}.accounts"
+    tables.replace_table(spark, m.stage_users, accounts)
+    active = privacy.active_accounts(m.stage_users, m.stage_subscriptions, m.stage_payments, m.stage_events, RETENTION_START)
+    return refresh.purge_inactive_accounts(spark, accounts, active)

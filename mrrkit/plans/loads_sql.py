@@ -3,21 +3,14 @@
 Each job replays a first load on snapshot A (raw rows updated before the
 replay cut-off, or with no update time) and a second one on all rows (B).
 The snapshot-A models are the same CTEs renamed with an ``_a`` suffix;
-``enriched_payments_a`` is a view of that model's rows on snapshot A.
+``enriched_payments_a`` and ``user_mrr_a`` are views of those models' rows on
+snapshot A.
 """
 
 from __future__ import annotations
 
 import re
 
-from mrrkit.operators.metrics_sql import (
-    COHORT_REPORT_BODY,
-    MONTHLY_REVENUE_BODY,
-    MRR_BY_COUNTRY_BODY,
-    REPORT_CTES,
-    REVENUE_BY_SEGMENT_BODY,
-    REVENUE_SEGMENT_ROWS_BODY,
-)
 from mrrkit.operators.staging_sql import with_ctes
 from mrrkit.operators.star_sql import PAYMENTS_FACT_BODY, STAR_CTES
 from mrrkit.plans.loads import REPLAY_CUTOFF, REPLAY_FIRST_MONTH
@@ -28,7 +21,7 @@ RAW_NAMES = ("raw_users", "raw_plans", "raw_subscriptions", "raw_payments", "raw
 def snapshot_ctes(ctes: dict[str, str], suffix: str, cutoff: str) -> dict[str, str]:
     """The CTEs over the raw rows updated before ``cutoff`` (or never), each
     renamed with ``suffix``."""
-    names = [*ctes, *RAW_NAMES, "enriched_payments"]
+    names = [*ctes, *RAW_NAMES, "enriched_payments", "user_mrr"]
     pattern = re.compile(r"\b(" + "|".join(map(re.escape, names)) + r")\b")
     out = {
         f"{raw}{suffix}": f"select * from {raw} where updated_at is null or updated_at < timestamp '{cutoff}'"
@@ -82,7 +75,6 @@ INCREMENTAL_REFRESH_SQL = with_ctes(
 INCREMENTAL_MRR_REFRESH_SQL = with_ctes(
     {**A_AND_B, "batch": MRR_AFTER_MARK_BODY}, _merged("mrr_fact_a", "batch", ["user_id", "mrr_month"])
 )
-RESUME_INTERRUPTED_REFRESH_SQL = INCREMENTAL_REFRESH_SQL
 
 FACT_HIGH_WATER_MARKS_SQL = with_ctes(
     STAR_CTES,
@@ -165,18 +157,12 @@ select cast(date_trunc('month', paid_date) as date), false, paid_date is null fr
 """
 
 PUBLISH_REPORT_VIEWS_SQL = with_ctes(
-    REPORT_CTES,
+    STAR_CTES,
     f"""
-select 'mrr_by_country' as view_name, cast(count(*) as bigint) as row_count from ({MRR_BY_COUNTRY_BODY})
-union all select 'monthly_revenue', count(*) from ({MONTHLY_REVENUE_BODY})
+select 'mrr_by_country' as view_name, cast(count(*) as bigint) as row_count from mrr_by_country
+union all select 'monthly_revenue', count(*) from monthly_revenue
 union all select 'executive_kpis', count(*) from ({_KPI_MONTHS})
 union all select 'revenue_by_segment', count(*) from revenue_by_segment
-union all select 'cohort_report', count(*) from ({COHORT_REPORT_BODY})
+union all select 'cohort_report', count(*) from cohort_activity
 """,
 )
-
-# Facts stored from A, accounts and plans of B.
-READ_REPORTS_WITHOUT_REBUILD_SQL = with_ctes(
-    {**A_AND_B, "revenue_segment_rows": REVENUE_SEGMENT_ROWS_BODY.replace("from payments_fact f", "from payments_fact_a f")},
-    REVENUE_BY_SEGMENT_BODY,
-)

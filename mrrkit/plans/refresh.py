@@ -2,11 +2,9 @@
 both facts.
 
 A full refresh first makes sure that every raw value converts to its staged
-type, then stages everything, builds both facts once (cut from their
-lineage by a checkpoint in the session's shared folder), runs the 50
-declared checks on them and only then, unless the quality gate stops it,
-replaces the stored facts, rebuilds the cohort table and publishes the
-report views.  An incremental load reads the stored high-water mark, builds
+type, then stages everything, writes new versions of both facts and the cohort
+table, runs the 50 declared checks on them and only then, unless the quality
+gate stops it, makes them current and publishes the report views.  An incremental load reads the stored high-water mark, builds
 only the rows after it and merges them by key.
 """
 
@@ -17,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import enrich, quality, star
+from mrrkit.operators import enrich, privacy, quality, star
 from mrrkit.plans.build import Models, StoredFacts, Warehouse, load_stamp, rebuild_cohorts, report_views
 from mrrkit.session import checkpoint_dir
 from mrrkit.sources import tables
@@ -60,15 +58,17 @@ def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool
     (carrying the report) before anything is stored.  Otherwise replaces
     both facts, rebuilds the cohort table and publishes the report views.
     """
-    checkpoint_dir(spark)
     quality.assert_conforms(quality.raw_schema_conformance(models.raw.named()))
     stamp = load_stamp(spark)
+    drafts: dict[str, str] = {}
+    read = lambda name: spark.table(drafts[name]).drop(tables.PART_COL)
     models.persist_enriched()
     try:
-        pay = models.payments_fact(stamp).checkpoint()
-        mrr = models.mrr_fact(stamp).checkpoint()
-        cohorts = star.cohort_activity(models.user_dimension, mrr)
-        draft = StoredFacts(payments_fact=pay, mrr_fact=mrr, cohorts=cohorts)
+        drafts[wh.payments_fact] = tables.write_version(spark, models.payments_fact(stamp), wh.payments_fact, "paid_date")
+        drafts[wh.mrr_fact] = tables.write_version(spark, models.mrr_fact(stamp), wh.mrr_fact, "mrr_month")
+        cohorts = star.cohort_activity(models.user_dimension, read(wh.mrr_fact))
+        drafts[wh.cohorts] = tables.write_version(spark, cohorts, wh.cohorts)
+        draft = StoredFacts(read(wh.payments_fact), read(wh.mrr_fact), read(wh.cohorts))
         checked = quality.check_tables(models, draft, report_views(models, draft))
         rows = quality.quality_report(spark, checked).collect()
     finally:
@@ -76,20 +76,21 @@ def full_refresh(spark: SparkSession, models: Models, wh: Warehouse, gate: bool
     report = spark.createDataFrame(rows, "table_name string, column_name string, check_name string, failures bigint")
     failed = sum(1 for r in rows if r["failures"] > 0)
     if gate and failed:
+        for version in drafts.values():
+            tables.discard_version(spark, version)
         raise QualityGateError(report, failed)
-    tables.replace_table(spark, pay, wh.payments_fact, month_col="paid_date")
-    tables.replace_table(spark, mrr, wh.mrr_fact, month_col="mrr_month")
-    rebuild_cohorts(spark, models, wh)
+    for name, version in drafts.items():
+        tables.switch_version(spark, name, version)
     publish_reports(spark, models, wh)
     return report
 
 
-def load_staged_tables(spark: SparkSession, models: Models, folder: str) -> dict[str, DataFrame]:
+def load_staged_tables(spark: SparkSession, models: Models, database: str) -> dict[str, DataFrame]:
     """Store the five staged tables, all or none: raises ``ConformanceError``
     before anything is stored if any raw value cannot convert."""
     quality.assert_conforms(quality.raw_schema_conformance(models.raw.named()))
     names = [name.replace("raw_", "stage_") for name in models.raw.named()]
-    return {name: tables.replace_table(spark, getattr(models, name), f"{folder}/{name}") for name in names}
+    return {name: tables.replace_table(spark, getattr(models, name), f"{database}.{name}") for name in names}
 
 
 def payments_batch_after(models: Models, mark: dt.date | None, stamp: Column) -> DataFrame:
@@ -113,9 +114,7 @@ def mrr_batch_after(models: Models, mark: dt.date | None, stamp: Column) -> Data
     return star.mrr_fact(enrich.user_mrr(after), models.user_dimension, stamp)
 
 
-def load_payments_incremental(
-    spark: SparkSession, models: Models, wh: Warehouse, stop_at: str | None = None
-) -> DataFrame:
+def load_payments_incremental(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
     """Merge the payments fact rows after the stored high-water day.
 
     Without a stored table this is the first load and stores everything.
@@ -123,33 +122,28 @@ def load_payments_incremental(
     stored payments are not loaded (see ``load_payments_lookback``).
     """
     stamp = load_stamp(spark)
-    tables.recover(spark, wh.payments_fact)
     if not tables.table_exists(spark, wh.payments_fact):
         return tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date")
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
     batch = payments_batch_after(models, mark, stamp)
-    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date", stop_at=stop_at)
+    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
 
 
-def load_mrr_incremental(spark: SparkSession, models: Models, wh: Warehouse, stop_at: str | None = None) -> DataFrame:
+def load_mrr_incremental(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
     """Merge the MRR fact rows for months after the stored latest month.
     A month already stored keeps its first, possibly partial, value."""
     stamp = load_stamp(spark)
-    tables.recover(spark, wh.mrr_fact)
     if not tables.table_exists(spark, wh.mrr_fact):
         return tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, month_col="mrr_month")
     mark = tables.high_water_mark(spark, wh.mrr_fact, "mrr_month")
     batch = mrr_batch_after(models, mark, stamp)
-    return tables.merge_into_table(spark, batch, wh.mrr_fact, MRR_KEYS, "mrr_month", stop_at=stop_at)
+    return tables.merge_into_table(spark, batch, wh.mrr_fact, MRR_KEYS, "mrr_month")
 
 
-def incremental_refresh(
-    spark: SparkSession, models: Models, wh: Warehouse, stop_payments: str | None = None,
-    stop_mrr: str | None = None,
-) -> None:
+def incremental_refresh(spark: SparkSession, models: Models, wh: Warehouse) -> None:
     """The incremental run: both facts, then the cohort table from the stored MRR fact."""
-    load_payments_incremental(spark, models, wh, stop_at=stop_payments)
-    load_mrr_incremental(spark, models, wh, stop_at=stop_mrr)
+    load_payments_incremental(spark, models, wh)
+    load_mrr_incremental(spark, models, wh)
     rebuild_cohorts(spark, models, wh)
 
 
@@ -165,13 +159,12 @@ def payments_fact_from(models: Models, staged_payments: DataFrame, stamp: Column
 
 
 def load_payments_lookback(
-    spark: SparkSession, models: Models, wh: Warehouse, days: int = 30, stop_at: str | None = None
+    spark: SparkSession, models: Models, wh: Warehouse, days: int = 30
 ) -> DataFrame:
     """Incremental payments load that also reloads the last ``days`` days
     before the mark, built from the latest version of each payment, so late
     rows and status changes inside the window are caught."""
     stamp = load_stamp(spark)
-    tables.recover(spark, wh.payments_fact)
     if not tables.table_exists(spark, wh.payments_fact):
         return tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date")
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
@@ -181,7 +174,7 @@ def load_payments_lookback(
         since = mark - dt.timedelta(days=days)
         latest = latest_payment_versions(models).where(F.col("paid_date") > F.lit(since))
         batch = payments_fact_from(models, latest, stamp).distinct()
-    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date", stop_at=stop_at)
+    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
 
 
 def upsert_payments_changed_since(
@@ -252,3 +245,13 @@ def reconcile_mrr(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         F.col("fresh_mrr_usd").cast(money).alias("fresh_mrr_usd"),
         (F.coalesce("fresh_mrr_usd", F.lit(0)) - F.coalesce("stored_mrr_usd", F.lit(0))).cast(money).alias("difference"),
     )
+
+
+def purge_inactive_accounts(spark: SparkSession, accounts: str, active: DataFrame) -> DataFrame:
+    """Anonymize the accounts that are not in ``active`` in a stored table and
+    empty its former versions, so no stored copy keeps what was removed.  A run
+    that was stopped can simply run again."""
+    cleaned = privacy.anonymize_inactive(tables.read_table(spark, accounts), active)
+    stored = tables.replace_table(spark, cleaned, accounts)
+    tables.empty_former_versions(spark, accounts)
+    return stored

@@ -1,6 +1,6 @@
 """Jobs that read the raw tables of a source folder and return one model or
 report.  Each takes ``(spark, source_dir)``; the ones whose input is a stored
-fact first build that fact into a new folder under the session's shared
+fact first build that fact into a new database in the session's shared
 checkpoint folder, then read the stored tables back.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import metrics, star
 from mrrkit.plans.build import Models, StoredFacts, Warehouse, store_facts
-from mrrkit.session import job_folder
+from mrrkit.session import job_database
 from mrrkit.sources.raw import load_raw
 
 
@@ -20,10 +20,10 @@ def models_of(spark: SparkSession, source_dir: str) -> Models:
 
 
 def built(spark: SparkSession, source_dir: str, name: str, *only: str) -> tuple[Models, StoredFacts]:
-    """Build the source folder's facts (all, or those named) into a new warehouse folder."""
+    """Build the source folder's facts (all, or those named) into a new database."""
     models = models_of(spark, source_dir)
     only = only or ("payments", "mrr", "cohorts")
-    return models, store_facts(spark, models, Warehouse(job_folder(spark, name)), only)
+    return models, store_facts(spark, models, Warehouse(job_database(spark, name)), only)
 
 
 # --- staging and intermediate models --------------------------------------

@@ -68,3 +68,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/mrrkit-jobs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_database(spark: SparkSession, name: str) -> str:
+    """A new catalog database for the stored tables of one run of a job, in a
+    folder of its own under the shared checkpoint folder."""
+    folder = job_folder(spark, name)
+    database = folder.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"create database {database} location '{folder}'")
+    return database

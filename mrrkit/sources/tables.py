@@ -1,234 +1,122 @@
-"""Stored tables on plain Parquet: full replace, create-or-merge by key,
-schema following, high-water marks and published views.
-
-A stored table lives in one folder that holds one sub-folder per version,
-partitioned by a month column (``_month``) so that an incremental load rewrites
-only the months it touches and a high-water-mark lookup reads only the newest
-month.  ``<table>.meta/table.json`` names the current version and its schema.
-A full replace writes a new version and then renames that small file into
-place, so readers see all old rows or all new ones, also after a stopped run.
-
-A merge stages its result below ``<table>.meta`` before it overwrites months of
-the current version; if it stops part-way, the next write finishes it first.
-There is one writer per table.  Versions and staging folders are removed by the
-process that made them; those of a killed process stay until its operator
-removes them.
+"""Stored tables that the session's catalog knows: full replace,
+create-or-merge by key, schema following, high-water marks and views.
+
+A stored table is a catalog view over one Parquet table, its current version,
+partitioned by a month column (``_month``).  Every load writes a new version
+and then points the view to it, which is a single change in the catalog:
+readers see all old rows or all new ones, queries already running finish on
+the old files, and a load that was stopped left the table as it was and can
+simply run again.  A merge writes only the months it touches; for the others
+the new version names the folders in which they lie already.
+
+There is one writer per table.  Former versions stay until someone drops them.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
+import datetime as dt
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mrrkit.functions import columns as C
+from mrrkit.session import checkpoint_dir
 
 PART_COL = "_month"
-
-# Files and folders made by this process, the only ones that it may remove.
-_MADE: set[str] = set()
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"  # folder of rows without a month
 
 
 class MergeError(RuntimeError):
     """A merge was refused; the stored table is unchanged."""
 
 
-class StopRequested(RuntimeError):
-    """Raised by the ``stop_at`` hook to emulate a run killed at a given step."""
-
-
-def _meta(path: str) -> str:
-    return f"{path.rstrip('/')}.meta"
-
-
-def _fs(spark: SparkSession, path: str):
-    """The cluster file system of ``path``, and the path as it sees it."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-
-
-def _remove_own(spark: SparkSession, path: str) -> bool:
-    """Delete a file or folder if this process made it; tells whether it did."""
-    if path not in _MADE:
-        return False
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-    _MADE.discard(path)
-    return True
-
-
-def _table(spark: SparkSession, path: str) -> dict | None:
-    """``data`` (folder of the current version) and ``schema`` of a table, or
-    None when it does not exist."""
-    pointer = f"{_meta(path)}/table.json"
-    return json.loads(_read_text(spark, pointer)) if _exists(spark, pointer) else None
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
 
 
-def table_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The stored schema of a table (without the partition column), or None
-    when the table does not exist."""
-    table = _table(spark, path)
-    return None if table is None else T.StructType.fromJson(table["schema"])
+def _version(spark: SparkSession, name: str) -> str:
+    """The table that the view ``name`` reads now."""
+    text = spark.sql(f"describe extended {name}").where("col_name = 'View Text'").first()[1]
+    return text.split()[-1]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, f"{_meta(path)}/table.json")
+def read_table(spark: SparkSession, name: str, keep_partition: bool = False) -> DataFrame:
+    """The rows of a stored table, with their month column if asked for."""
+    return spark.table(_version(spark, name) if keep_partition else name)
 
 
-def _read_months(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(PART_COL, T.DateType())])).parquet(folder)
+def _month_folders(spark: SparkSession, name: str) -> dict[dt.date | None, str]:
+    """The months of a stored table and the folders that hold their rows."""
+    folders = {file.rsplit("/", 1)[0] for file in spark.table(_version(spark, name)).inputFiles()}
+    months = ((unquote(folder).rsplit("=", 1)[-1], unquote(folder)) for folder in folders)
+    return {None if month == NULL_MONTH else dt.date.fromisoformat(month): folder for month, folder in months}
 
 
-def read_table(spark: SparkSession, path: str, keep_partition: bool = False) -> DataFrame:
-    """Read a stored table with its stored schema; works when it is empty."""
-    table = _table(spark, path)
-    if table is None:
-        raise AnalysisException(f"no stored table at {path}")
-    df = _read_months(spark, f"{path}/{table['data']}", T.StructType.fromJson(table["schema"]))
-    return df if keep_partition else df.drop(PART_COL)
+def in_months(months: set, col: str = PART_COL) -> F.Column:
+    """Whether ``col`` is one of ``months``; a NULL month counts as one."""
+    found = F.lit(False)
+    for month in months:
+        found = found | F.col(col).eqNullSafe(F.lit(month).cast("date"))
+    return found
 
 
-def _with_partition(df: DataFrame, month_col: str | None) -> DataFrame:
-    if month_col is None:
-        return df
-    return df.withColumn(PART_COL, C.month_start(month_col))
+def write_version(
+    spark: SparkSession, df: DataFrame, name: str, month_col: str | None = None,
+    kept: dict[dt.date | None, str] | None = None,
+) -> str:
+    """Write rows to a new version of a table, partitioned by the month of
+    ``month_col`` if given; it also takes over the folders of the months in
+    ``kept``.  It is in the catalog before its first row is written, so that
+    what a stopped load left behind can be found."""
+    rows = df.withColumn(PART_COL, C.month_start(month_col)) if month_col else df
+    version = f"{name}__{uuid.uuid4().hex[:12]}"
+    database, table = version.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+    by_month = PART_COL in rows.columns
+    empty = spark.createDataFrame([], rows.schema).write.format("parquet").option("path", folder)
+    (empty.partitionBy(PART_COL) if by_month else empty).saveAsTable(version)
+    # Adaptive execution splits a large month over several tasks and packs small ones together.
+    balanced = rows.hint("rebalance", PART_COL) if by_month else rows.hint("rebalance")
+    balanced.write.insertInto(version)
+    spark.catalog.refreshTable(version)  # the rows may come from another session, as in streams
+    if kept:
+        literal = lambda month: f"date'{month}'" if month else "null"
+        quoted = lambda folder: folder.replace("\\", "\\\\").replace("'", "\\'")
+        parts = [f"partition ({PART_COL} = {literal(month)}) location '{quoted(folder)}'" for month, folder in kept.items()]
+        spark.sql(f"alter table {version} add {' '.join(parts)}")
+    return version
 
 
-def _balanced(df: DataFrame) -> DataFrame:
-    """Spread rows by month so that each output file has a sensible size:
-    adaptive execution splits a large month over several tasks and packs
-    small months together, instead of every task writing every month."""
-    return df.hint("rebalance", PART_COL)
+def switch_version(spark: SparkSession, name: str, version: str) -> DataFrame:
+    """Make ``version`` the rows of the table ``name``, in one change of the catalog."""
+    columns = ", ".join(f"`{c}`" for c in spark.table(version).columns if c != PART_COL)
+    spark.sql(f"{'alter' if table_exists(spark, name) else 'create'} view {name} as select {columns} from {version}")
+    return spark.table(name)
 
 
-def _switch_version(spark: SparkSession, path: str, version: str, schema: T.StructType) -> None:
-    """Make ``version`` the current one by a single rename, then drop the one
-    before if this process made it."""
-    before = _table(spark, path)
-    draft = f"{_meta(path)}/{version}.json"
-    _write_text(spark, draft, json.dumps({"data": version, "schema": schema.jsonValue()}))
-    sc = spark.sparkContext
-    hadoop = sc._jvm.org.apache.hadoop.fs
-    fs, source = _fs(spark, draft)
-    how = sc._gateway.new_array(hadoop.Options.Rename, 1)
-    how[0] = hadoop.Options.Rename.OVERWRITE
-    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
-    files.rename(fs.makeQualified(source), fs.makeQualified(hadoop.Path(f"{_meta(path)}/table.json")), how)
-    if before is not None:
-        _remove_own(spark, f"{path}/{before['data']}")
-
-
-def _write_version(spark: SparkSession, rows: DataFrame, path: str, stop_at: str | None) -> DataFrame:
-    version = f"v-{uuid.uuid4().hex}"
-    _MADE.add(f"{path}/{version}")
-    _balanced(rows).write.partitionBy(PART_COL).parquet(f"{path}/{version}")
-    if stop_at:
-        raise StopRequested("stopped before the new version became current")
-    _switch_version(spark, path, version, rows.drop(PART_COL).schema)
-    return read_table(spark, path)
-
-
-def replace_table(
-    spark: SparkSession, df: DataFrame, path: str, month_col: str | None = None, stop_at: str | None = None
-) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, name: str, month_col: str | None = None) -> DataFrame:
     """Rebuild a stored table in full from ``df`` and return it as read back.
 
     ``df`` may read the table itself.  With ``month_col`` the table is
-    partitioned by that column's month.  Until all rows are written the old
-    table stays as it is.  ``stop_at`` emulates a run killed at that moment.
+    partitioned by that column's month, which merges need.
     """
-    recover(spark, path)
-    body = df.drop(PART_COL)
-    rows = _with_partition(body, month_col) if month_col else body.withColumn(PART_COL, F.lit(None).cast("date"))
-    return _write_version(spark, rows, path, stop_at)
+    return switch_version(spark, name, write_version(spark, df, name, month_col))
 
 
-def high_water_mark(spark: SparkSession, path: str, col: str) -> _dt.date | None:
-    """Largest non-NULL value of a date column in a stored table; None when the
-    table is missing, empty or holds only NULLs.  Reads the newest month only."""
-    if not table_exists(spark, path):
+def high_water_mark(spark: SparkSession, name: str, col: str) -> dt.date | None:
+    """Largest non-NULL value of a month-partitioned table's date column; None
+    when the table is missing, empty or holds only NULLs.  Reads the newest
+    month only."""
+    if not table_exists(spark, name):
+        return None
+    months = [month for month in _month_folders(spark, name) if month is not None]
+    if not months:
         return None
-    t = read_table(spark, path, keep_partition=True)
-    newest = t.agg(F.max(PART_COL)).first()[0]
-    if newest is None:
-        return t.agg(F.max(col)).first()[0]
-    return t.where(F.col(PART_COL) == F.lit(newest)).agg(F.max(col)).first()[0]
-
-
-# --- merging -------------------------------------------------------------
-
-def _pending(spark: SparkSession, path: str) -> list[dict]:
-    """Merges that were staged but not applied, oldest first."""
-    folder = f"{_meta(path)}/journal"
-    if not _exists(spark, folder):
-        return []
-    fs, jpath = _fs(spark, folder)
-    names = {st.getPath().getName() for st in fs.listStatus(jpath)}
-    open_runs = [n for n in names if n.endswith(".staged.json") and n.replace(".staged.", ".applied.") not in names]
-    return sorted((json.loads(_read_text(spark, f"{folder}/{n}")) for n in open_runs), key=lambda r: r["at"])
-
-
-def _apply(spark: SparkSession, path: str, record: dict, stop_at: str | None = None) -> None:
-    """Copy the months of a staged merge into the table's current version."""
-    schema = T.StructType.fromJson(record["schema"])
-    data = _read_months(spark, f"{record['staging']}/merged", schema)
-    target = f"{path}/{_table(spark, path)['data']}"
-
-    def overwrite(rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL).parquet(target)
-
-    if stop_at == "apply":
-        months = [r[0] for r in data.select(PART_COL).distinct().collect()]
-        if len(months) > 1:
-            overwrite(data.where(F.col(PART_COL).isin(months[: len(months) // 2])))
-            raise StopRequested("stopped while overwriting months")
-    overwrite(data)
-    for month in record["emptied"]:
-        nothing = spark.createDataFrame([], schema).coalesce(1)
-        nothing.write.mode("overwrite").parquet(f"{target}/{PART_COL}={month or '__HIVE_DEFAULT_PARTITION__'}")
-    # The marker goes first: without it nothing looks for the staged rows.
-    marker = f"{_meta(path)}/journal/{record['run']}"
-    if not _remove_own(spark, f"{marker}.staged.json"):
-        _write_text(spark, f"{marker}.applied.json", "{}")
-    _remove_own(spark, record["staging"])
-
-
-def recover(spark: SparkSession, path: str) -> int:
-    """Finish merges that were staged but not applied; returns how many."""
-    pending = _pending(spark, path)
-    for record in pending:
-        _apply(spark, path, record)
-    return len(pending)
+    newest = read_table(spark, name, keep_partition=True).where(F.col(PART_COL) == F.lit(max(months)))
+    return newest.agg(F.max(col)).first()[0]
 
 
 def sync_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -236,21 +124,12 @@ def sync_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
     rows, removed columns are dropped, changed types follow the batch."""
     have = set(stored.columns)
     return stored.select(
-        *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in batch.schema.fields
-        ],
-        *([F.col(PART_COL)] if PART_COL in have else []),
+        *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in batch.schema.fields]
     )
 
 
 def merge_into_table(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    month_col: str,
-    stop_at: str | None = None,
+    spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str
 ) -> DataFrame:
     """Create-or-merge: create the table from ``batch`` if it does not exist;
     otherwise replace stored rows whose key is in the batch by that key's
@@ -260,60 +139,58 @@ def merge_into_table(
 
     Only the months the batch touches are rewritten: the batch's months plus
     those where a batch key is stored now (a payment's date may move).  One
-    look at the stored keys finds these and the refused ones.  A change of
-    columns rewrites the whole table.  ``stop_at`` ('staged' or 'apply')
-    emulates a run killed at that step.
+    look at the stored keys, which reads no other column, finds these and the
+    refused ones.  A change of columns rewrites the whole table.
     """
+    if not table_exists(spark, name):
+        return replace_table(spark, batch, name, month_col)
     keys = list(keys)
-    recover(spark, path)
-    if not table_exists(spark, path):
-        return replace_table(spark, batch, path, month_col)
-
-    run = uuid.uuid4().hex
-    staging = f"{_meta(path)}/staging/{run}"
-    _MADE.add(staging)
-    _with_partition(batch.drop(PART_COL), month_col).write.parquet(f"{staging}/batch")
-    b = spark.read.parquet(f"{staging}/batch")
-    schema = b.drop(PART_COL).schema
-    columns = lambda s: [(f.name, f.dataType) for f in s.fields]
-    schema_changed = columns(table_schema(spark, path)) != columns(schema)
-    in_batch = {r[0] for r in b.select(PART_COL).distinct().collect()}
-    if not schema_changed and not in_batch:
-        _remove_own(spark, staging)
-        return read_table(spark, path)
-
-    stored = sync_schema(read_table(spark, path, keep_partition=True), b.drop(PART_COL))
+    checkpoint_dir(spark)
+    b = batch.withColumn(PART_COL, C.month_start(month_col)).checkpoint()
+    stored = read_table(spark, name, keep_partition=True)
+    columns = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+    same_columns = columns(stored) == columns(b)
+    touched = {r[0] for r in b.select(PART_COL).distinct().collect()}
+    if same_columns and not touched:
+        return read_table(spark, name)
+
     batch_keys = b.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_times"))
     hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
     if any(times > 1 for _, times in hits):
-        _remove_own(spark, staging)
         raise MergeError("the batch holds a stored key more than once; nothing was merged")
-    if schema_changed:
-        merged = stored.join(batch_keys, keys, "left_anti").unionByName(b)
-        result = _write_version(spark, merged, path, stop_at)
-        _remove_own(spark, staging)
-        return result
-
-    touched = in_batch | {month for month, _ in hits}
-    in_touched = F.lit(False)
-    for m in touched:  # a NULL month counts as one
-        in_touched = in_touched | F.col(PART_COL).eqNullSafe(F.lit(m).cast("date"))
-    merged = stored.where(in_touched).join(batch_keys, keys, "left_anti").unionByName(b)
-    _balanced(merged).write.partitionBy(PART_COL).parquet(f"{staging}/merged")
-    left = touched - in_batch
-    if left:
-        left -= {r[0] for r in _read_months(spark, f"{staging}/merged", schema).select(PART_COL).distinct().collect()}
-    record = {
-        "run": run, "staging": staging, "schema": schema.jsonValue(), "at": _dt.datetime.now().isoformat(),
-        "emptied": [m and m.isoformat() for m in left],
-    }
-    marker = f"{_meta(path)}/journal/{run}.staged.json"
-    _MADE.add(marker)
-    _write_text(spark, marker, json.dumps(record))
-    if stop_at == "staged":
-        raise StopRequested("stopped after staging the merge")
-    _apply(spark, path, record, stop_at)
-    return read_table(spark, path)
+    touched |= {month for month, _ in hits}
+    kept = {m: folder for m, folder in _month_folders(spark, name).items() if m not in touched} if same_columns else {}
+    changing = stored.where(in_months(touched)) if same_columns else sync_schema(stored, b)
+    merged = changing.join(batch_keys, keys, "left_anti").unionByName(b)
+    return switch_version(spark, name, write_version(spark, merged, name, kept=kept))
+
+
+def discard_version(spark: SparkSession, version: str) -> None:
+    """Take back a version that never became current."""
+    _overwrite_with_nothing(spark, version)
+    spark.sql(f"drop table {version}")
+
+
+def _overwrite_with_nothing(spark: SparkSession, version: str) -> None:
+    spark.createDataFrame([], spark.table(version).schema).write.insertInto(version, overwrite=True)
+
+
+def empty_former_versions(spark: SparkSession, name: str) -> None:
+    """Overwrite all versions of a table but the current one with no rows, so
+    that values removed from it are in no stored copy.
+
+    For tables that are always replaced in full: versions made by merges share
+    folders with each other.
+    """
+    database, table = name.rsplit(".", 1)
+    current = _version(spark, name)
+    for found in spark.catalog.listTables(database, f"{table}__*"):
+        version = f"{database}.{found.name}"
+        if version == current:
+            continue
+        if PART_COL in spark.table(version).columns:
+            raise ValueError(f"{name} is partitioned by month, so its versions may share folders")
+        _overwrite_with_nothing(spark, version)
 
 
 def publish_view(df: DataFrame, name: str) -> str:

@@ -19,21 +19,20 @@ from mrrkit.streaming.arrivals import run_until_caught_up
 STAGED_EVENT_COLUMNS = staging.STAGED_EVENTS_COLUMNS
 
 
-def _stored_in_months(spark: SparkSession, path: str, months: list) -> DataFrame | None:
-    if not tables.table_exists(spark, path):
+def _stored_in_months(spark: SparkSession, table: str, months: list) -> DataFrame | None:
+    if not tables.table_exists(spark, table):
         return None
-    stored = tables.read_table(spark, path, keep_partition=True)
+    stored = tables.read_table(spark, table, keep_partition=True)
     return stored.where(F.col(tables.PART_COL).isin(months))
 
 
-def merge_staged_events(spark: SparkSession, batch: DataFrame, path: str) -> None:
+def merge_staged_events(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Merge one micro-batch of raw events into the staged events table.
 
     An event id keeps its earliest-arrived row (smallest ``updated_at``);
     rows without an id are kept once per distinct row.  An id may return with
     another event time, so its key is looked for in all stored months.
     """
-    tables.recover(spark, path)
     staged = staging.stage_events(batch)
     digest = events.row_digest(staged)
     keyed = staged.select(
@@ -45,30 +44,30 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, path: str) -> Non
     first = keyed.withColumn("_rank", F.row_number().over(earliest)).where(F.col("_rank") == 1).drop("_rank")
     if first.isEmpty():
         return
-    if tables.table_exists(spark, path):
-        old = tables.read_table(spark, path).select("_key", F.col("updated_at").alias("_old"))
+    if tables.table_exists(spark, table):
+        old = tables.read_table(spark, table).select("_key", F.col("updated_at").alias("_old"))
         first = (
             first.join(old, "_key", "left")
             .where(F.col("_old").isNull() | (F.col("updated_at") < F.col("_old")))
             .drop("_old")
         )
-    tables.merge_into_table(spark, first, path, ["_key"], "event_ts")
+    tables.merge_into_table(spark, first, table, ["_key"], "event_ts")
 
 
 def stage_events_continuously(
-    spark: SparkSession, arrivals: DataFrame, path: str, checkpoint: str
+    spark: SparkSession, arrivals: DataFrame, table: str, checkpoint: str
 ) -> DataFrame:
     """Run the staging stream until it has caught up; return the stored
     staged events."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_staged_events(spark, batch, path)
+        merge_staged_events(spark, batch, table)
 
     run_until_caught_up(arrivals, handle, checkpoint)
-    return tables.read_table(spark, path).select(*STAGED_EVENT_COLUMNS)
+    return tables.read_table(spark, table).select(*STAGED_EVENT_COLUMNS)
 
 
-def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path: str, result_path: str) -> None:
+def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_table: str, result_table: str) -> None:
     """Record the batch's distinct events and recompute the days it touched.
 
     ``seen`` holds (day, account, row digest) of every distinct event so far;
@@ -76,8 +75,6 @@ def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path:
     A batch that is replayed after a stop brings no new events, but its days
     are aggregated all the same, as the stop may have come before that.
     """
-    tables.recover(spark, seen_path)
-    tables.recover(spark, result_path)
     staged = staging.stage_events(batch)
     rows = staged.select(
         F.to_date("event_ts").alias("day"), "user_id", events.row_digest(staged).alias("_row")
@@ -85,24 +82,24 @@ def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_path:
     days = [r[0] for r in rows.select("day").distinct().collect()]
     if not days:
         return
-    stored = _stored_in_months(spark, seen_path, sorted({d.replace(day=1) for d in days}))
+    stored = _stored_in_months(spark, seen_table, sorted({d.replace(day=1) for d in days}))
     if stored is not None:
         rows = rows.join(stored.select("_row"), "_row", "left_anti")
-    tables.merge_into_table(spark, rows, seen_path, ["_row"], "day")
-    seen = tables.read_table(spark, seen_path, keep_partition=True).where(
+    tables.merge_into_table(spark, rows, seen_table, ["_row"], "day")
+    seen = tables.read_table(spark, seen_table, keep_partition=True).where(
         F.col(tables.PART_COL).isin(sorted({d.replace(day=1) for d in days})) & F.col("day").isin(days)
     )
     fresh = seen.groupBy("day").agg(
         F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("events")
     )
-    tables.merge_into_table(spark, fresh, result_path, ["day"], "day")
+    tables.merge_into_table(spark, fresh, result_table, ["day"], "day")
 
 
 def daily_active_users_continuously(
-    spark: SparkSession, arrivals: DataFrame, seen_path: str, result_path: str, checkpoint: str
+    spark: SparkSession, arrivals: DataFrame, seen_table: str, result_table: str, checkpoint: str
 ) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_daily_active_users(spark, batch, seen_path, result_path)
+        update_daily_active_users(spark, batch, seen_table, result_table)
 
     run_until_caught_up(arrivals, handle, checkpoint)
-    return tables.read_table(spark, result_path).select("day", "active_users", "events")
+    return tables.read_table(spark, result_table).select("day", "active_users", "events")

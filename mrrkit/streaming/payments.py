@@ -10,7 +10,6 @@ holds one row per month.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +19,14 @@ from mrrkit.sources import tables
 from mrrkit.streaming.arrivals import run_until_caught_up
 
 PAYMENT_COLUMNS = staging.STAGED_PAYMENTS_COLUMNS
-REVENUE_COLUMNS = ["month", "paid_payments", "revenue_usd", "net_revenue_usd"]
 
 
-def newer_payments(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def newer_payments(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """The batch's newest row per payment that is newer than the stored one."""
     latest = enrich.latest_payments(staging.stage_payments(batch))
-    if not tables.table_exists(spark, path):
+    if not tables.table_exists(spark, table):
         return latest
-    stored = tables.read_table(spark, path).select("payment_id", F.col("updated_at").alias("_old"))
+    stored = tables.read_table(spark, table).select("payment_id", F.col("updated_at").alias("_old"))
     return (
         latest.join(stored, "payment_id", "left")
         .where(F.col("_old").isNull() | (F.col("updated_at") > F.col("_old")))
@@ -47,93 +45,57 @@ def monthly_paid_revenue(payments: DataFrame) -> DataFrame:
     )
 
 
-def _touched_months(spark: SparkSession, newer: DataFrame, path: str) -> set:
+def _touched_months(spark: SparkSession, newer: DataFrame, table: str) -> DataFrame:
     """Months a merge of ``newer`` changes: its rows' months and the months
     where its payments are stored now (a payment's date may move)."""
-    months = newer.select(C.month_start("paid_date").alias("m"))
-    if tables.table_exists(spark, path):
-        stored = tables.read_table(spark, path).join(newer.select("payment_id"), "payment_id", "left_semi")
-        months = months.union(stored.select(C.month_start("paid_date").alias("m")))
-    return {r[0] for r in months.distinct().collect()}
-
-
-def _remember_months(spark: SparkSession, revenue_path: str, batch_id: int, months: set) -> set:
-    """Union ``months`` with those recorded for this batch by an earlier,
-    stopped attempt, and record the union; a replayed batch thus refreshes
-    every month its first attempt was going to change."""
-    log = f"{revenue_path}.touched"
-    try:
-        earlier = spark.read.parquet(log).where(F.col("batch_id") == batch_id).select("month").collect()
-        months = months | {r[0] for r in earlier}
-    except AnalysisException:
-        pass
-    rows = [(batch_id, m) for m in months]
-    spark.createDataFrame(rows, "batch_id long, month date").coalesce(1).write.mode("append").parquet(log)
-    return months
+    months = newer.select(C.month_start("paid_date").alias("month"))
+    if tables.table_exists(spark, table):
+        stored = tables.read_table(spark, table).join(newer.select("payment_id"), "payment_id", "left_semi")
+        months = months.union(stored.select(C.month_start("paid_date").alias("month")))
+    return months.distinct()
 
 
 def merge_payment_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    path: str,
-    revenue_path: str | None = None,
-    stop_at: str | None = None,
+    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, revenue_table: str | None = None
 ) -> None:
     """Merge one micro-batch into the payments table (and the revenue table).
 
-    A merge left staged by a stopped attempt is finished first, so that
-    everything below reads the table as it now is."""
-    tables.recover(spark, path)
-    newer = newer_payments(spark, batch, path)
-    months = None
-    if revenue_path is not None:
-        months = _remember_months(spark, revenue_path, batch_id, _touched_months(spark, newer, path))
-    if not newer.isEmpty() or not tables.table_exists(spark, path):
-        tables.merge_into_table(spark, newer, path, ["payment_id"], "paid_date", stop_at=stop_at)
-    if revenue_path is not None:
-        first = not tables.table_exists(spark, revenue_path)
-        refresh_revenue(spark, path, revenue_path, None if first else months)
-
-
-def refresh_revenue(spark: SparkSession, path: str, revenue_path: str, months: set | None) -> None:
-    """Recompute monthly revenue for ``months`` (all when None) from the
-    stored payments and rewrite the small revenue table."""
-    payments = tables.read_table(spark, path, keep_partition=True)
-    if months is not None:
-        cond = F.lit(False)
-        for m in months:
-            cond = cond | F.col(tables.PART_COL).eqNullSafe(F.lit(m).cast("date"))
-        payments = payments.where(cond)
-    fresh = monthly_paid_revenue(payments)
-    if months is not None and tables.table_exists(spark, revenue_path):
-        old = tables.read_table(spark, revenue_path)
-        in_touched = F.lit(False)
-        for m in months:
-            in_touched = in_touched | F.col("month").eqNullSafe(F.lit(m).cast("date"))
-        fresh = old.where(~in_touched).unionByName(fresh)
-    tables.replace_table(spark, fresh, revenue_path)
+    The months that the batch changes are noted before the merge: a batch that
+    is replayed, because it was stopped between the two tables, finds nothing
+    newer any more but still refreshes those months.
+    """
+    newer = newer_payments(spark, batch, table)
+    noted = f"{revenue_table}_changed_months"
+    if revenue_table is not None:
+        months = _touched_months(spark, newer, table).select(F.lit(batch_id).cast("long").alias("batch_id"), "month")
+        months.write.format("parquet").mode("append").saveAsTable(noted)
+        spark.catalog.refreshTable(noted)  # a micro-batch writes in a session of its own
+    if not newer.isEmpty() or not tables.table_exists(spark, table):
+        tables.merge_into_table(spark, newer, table, ["payment_id"], "paid_date")
+    if revenue_table is not None:
+        refresh_revenue(spark, table, revenue_table, spark.table(noted).where(F.col("batch_id") == batch_id).select("month"))
+
+
+def refresh_revenue(spark: SparkSession, table: str, revenue_table: str, months: DataFrame) -> None:
+    """Recompute monthly revenue for ``months`` (all when there is none yet)
+    from the stored payments and rewrite the small revenue table."""
+    if not tables.table_exists(spark, revenue_table):
+        tables.replace_table(spark, monthly_paid_revenue(tables.read_table(spark, table)), revenue_table)
+        return
+    touched = {r[0] for r in months.distinct().collect()}
+    payments = tables.read_table(spark, table, keep_partition=True).where(tables.in_months(touched))
+    old = tables.read_table(spark, revenue_table).where(~tables.in_months(touched, "month"))
+    tables.replace_table(spark, old.unionByName(monthly_paid_revenue(payments)), revenue_table)
 
 
 def payments_continuously(
-    spark: SparkSession,
-    arrivals: DataFrame,
-    path: str,
-    checkpoint: str,
-    revenue_path: str | None = None,
-    stop_at_batch: dict[int, str] | None = None,
+    spark: SparkSession, arrivals: DataFrame, table: str, checkpoint: str, revenue_table: str | None = None
 ) -> DataFrame:
     """Run the payment stream until it has caught up; return the stored
-    latest payments.  ``stop_at_batch`` maps a batch id to a merge step at
-    which that batch stops, to exercise a restart."""
-    stops = dict(stop_at_batch or {})
+    latest payments."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_payment_batch(spark, batch, batch_id, path, revenue_path, stop_at=stops.pop(batch_id, None))
+        merge_payment_batch(spark, batch, batch_id, table, revenue_table)
 
     run_until_caught_up(arrivals, handle, checkpoint)
-    return tables.read_table(spark, path).select(*PAYMENT_COLUMNS)
-
-
-def revenue_table(spark: SparkSession, revenue_path: str) -> DataFrame:
-    return tables.read_table(spark, revenue_path).select(*REVENUE_COLUMNS)
+    return tables.read_table(spark, table).select(*PAYMENT_COLUMNS)

@@ -10,12 +10,13 @@ import os
 import duckdb
 import pytest
 
-from mrrkit.plans.build import Models
+from mrrkit.operators import metrics, star
+from mrrkit.plans.build import Models, StoredFacts, report_views
 from mrrkit.plans.loads import REPLAY_CUTOFF
 from mrrkit.session import job_folder, local_session
 from mrrkit.sources.raw import as_of, load_raw
 
-RAW = ("raw_users", "raw_plans", "raw_subscriptions", "raw_payments", "raw_events")
+RAW = ("raw_users", "raw_plans", "raw_subscriptions", "raw_payments", "raw_events", "raw_payment_methods")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -38,10 +39,20 @@ def reference_database(spark, folder: str) -> duckdb.DuckDBPyConnection:
     for name in RAW:
         con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
     raw, out = load_raw(spark, folder), job_folder(spark, "reference")
+    models, first = Models(raw), Models(as_of(raw, REPLAY_CUTOFF))
+    facts = StoredFacts(models.payments_fact(), models.mrr_fact())
+    facts.cohorts = star.cohort_activity(models.user_dimension, facts.mrr_fact)
     views = {
-        "enriched_payments": Models(raw).enriched_payments,
-        "enriched_payments_a": Models(as_of(raw, REPLAY_CUTOFF)).enriched_payments,
-        "subscription_base": Models(raw).subscription_base,
+        "enriched_payments": models.enriched_payments,
+        "enriched_payments_a": first.enriched_payments,
+        "subscription_base": models.subscription_base,
+        "user_mrr": models.user_mrr,
+        "user_mrr_a": first.user_mrr,
+        "cohort_activity": facts.cohorts,
+        "revenue_segment_rows": metrics.revenue_segment_rows(
+            facts.payments_fact, models.user_dimension, models.plan_dimension
+        ),
+        **{name: rows for name, rows in report_views(models, facts).items() if name != "executive_kpis"},
     }
     for name, rows in views.items():
         rows.write.parquet(f"{out}/{name}")

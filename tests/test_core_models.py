@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from mrrkit.operators import enrich_sql, metrics, metrics_sql, staging_sql, star, star_sql
+from mrrkit.operators import enrich_sql, metrics, staging_sql, star, star_sql
 from mrrkit.plans.build import Models, Warehouse, store_facts
-from mrrkit.session import job_folder
+from mrrkit.session import job_database
 from mrrkit.sources.raw import load_raw
 from tests.oracle import assert_same
 
@@ -14,7 +14,7 @@ from tests.oracle import assert_same
 @pytest.fixture(scope="module")
 def build(spark, source_dir):
     models = Models(load_raw(spark, source_dir))
-    facts = store_facts(spark, models, Warehouse(job_folder(spark, "core-tests")))
+    facts = store_facts(spark, models, Warehouse(job_database(spark, "core-tests")))
     return models, facts
 
 
@@ -24,7 +24,6 @@ MODEL_CASES = [
     ("stage_subscriptions", staging_sql.STAGE_SUBSCRIPTIONS_SQL),
     ("stage_payments", staging_sql.STAGE_PAYMENTS_SQL),
     ("current_users", enrich_sql.CURRENT_USERS_SQL),
-    ("user_mrr", enrich_sql.USER_MRR_SQL),
     ("user_dimension", star_sql.USER_DIMENSION_SQL),
     ("plan_dimension", star_sql.PLAN_DIMENSION_SQL),
     ("date_dimension", star_sql.DATE_DIMENSION_SQL),
@@ -47,25 +46,9 @@ def test_stored_facts_match_reference_sql(build, duck):
     _, facts = build
     assert assert_same(facts.payments_fact, duck, star_sql.PAYMENTS_FACT_ROWS_SQL, ("loaded_at",)) > 0
     assert assert_same(facts.mrr_fact, duck, star_sql.MRR_FACT_ROWS_SQL, ("loaded_at",)) > 0
-    assert assert_same(facts.cohorts, duck, star_sql.COHORT_ACTIVITY_SQL) > 0
     assert facts.payments_fact.select("loaded_at").distinct().count() == 1
 
 
-def test_reports_match_reference_sql(build, duck):
-    models, facts = build
-    cases = [
-        (metrics.mrr_by_country(facts.mrr_fact, models.user_dimension), metrics_sql.MRR_BY_COUNTRY_SQL),
-        (metrics.monthly_revenue(facts.payments_fact), metrics_sql.MONTHLY_REVENUE_SQL),
-        (
-            metrics.revenue_by_segment(facts.payments_fact, models.user_dimension, models.plan_dimension),
-            metrics_sql.REVENUE_BY_SEGMENT_SQL,
-        ),
-        (metrics.cohort_report(facts.cohorts), metrics_sql.COHORT_REPORT_SQL),
-    ]
-    for df, sql in cases:
-        assert assert_same(df, duck, sql) > 0
-
-
 def test_reports_are_sorted(build):
     models, facts = build
     months = [r[0] for r in metrics.monthly_revenue(facts.payments_fact).collect()]

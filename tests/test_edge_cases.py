@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
 from mrrkit.operators import enrich, metrics, staging
-from mrrkit.session import job_folder
+from mrrkit.session import job_database
 from mrrkit.sources import tables
 from tests.test_golden import U, raw_tables
 
@@ -74,7 +74,7 @@ def test_null_month_gives_two_kpi_rows(spark):
     from mrrkit.plans.build import Models, Warehouse, store_facts
 
     raw = raw_tables(spark, [tuple(r) for r in base] + [extra])
-    facts = store_facts(spark, Models(raw), Warehouse(job_folder(spark, "null-month")))
+    facts = store_facts(spark, Models(raw), Warehouse(job_database(spark, "null-month")))
     kpis = metrics.executive_kpis(facts.mrr_fact, facts.payments_fact)
     assert kpis.where(F.col("month").isNull()).count() == 2
 
@@ -84,68 +84,90 @@ def _fact(spark, rows):
 
 
 def test_merge_moves_a_row_and_empties_its_old_month(spark):
-    path = f"{job_folder(spark, 'merge-move')}/t"
+    table = f"{job_database(spark, 'merge-move')}.t"
     tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2))]),
-                         path, month_col="paid_date")
-    out = tables.merge_into_table(spark, _fact(spark, [("a", dt.date(2024, 3, 1), D(5))]), path, ["payment_id"],
+                         table, month_col="paid_date")
+    out = tables.merge_into_table(spark, _fact(spark, [("a", dt.date(2024, 3, 1), D(5))]), table, ["payment_id"],
                                   "paid_date")
     assert sorted(tuple(r) for r in out.collect()) == [("a", dt.date(2024, 3, 1), D(5)), ("b", dt.date(2024, 2, 3), D(2))]
-    months = {r[0] for r in tables.read_table(spark, path, keep_partition=True).select(tables.PART_COL).collect()}
+    months = {r[0] for r in tables.read_table(spark, table, keep_partition=True).select(tables.PART_COL).collect()}
     assert dt.date(2024, 1, 1) not in months
 
 
 def test_merge_refuses_a_stored_key_twice_and_inserts_null_keys(spark):
-    path = f"{job_folder(spark, 'merge-keys')}/t"
-    tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1))]), path, month_col="paid_date")
+    table = f"{job_database(spark, 'merge-keys')}.t"
+    tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1))]), table, month_col="paid_date")
     twice = _fact(spark, [("a", dt.date(2024, 1, 4), D(2)), ("a", dt.date(2024, 1, 5), D(3))])
     with pytest.raises(tables.MergeError):
-        tables.merge_into_table(spark, twice, path, ["payment_id"], "paid_date")
-    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [("a", dt.date(2024, 1, 3), D(1))]
+        tables.merge_into_table(spark, twice, table, ["payment_id"], "paid_date")
+    assert [tuple(r) for r in tables.read_table(spark, table).collect()] == [("a", dt.date(2024, 1, 3), D(1))]
     new_twice = _fact(spark, [("n", dt.date(2024, 1, 4), D(2)), ("n", dt.date(2024, 1, 5), D(3))])
-    assert tables.merge_into_table(spark, new_twice, path, ["payment_id"], "paid_date").count() == 3
+    assert tables.merge_into_table(spark, new_twice, table, ["payment_id"], "paid_date").count() == 3
     null_key = _fact(spark, [(None, dt.date(2024, 1, 6), D(4))])
-    tables.merge_into_table(spark, null_key, path, ["payment_id"], "paid_date")
-    out = tables.merge_into_table(spark, null_key, path, ["payment_id"], "paid_date")
+    tables.merge_into_table(spark, null_key, table, ["payment_id"], "paid_date")
+    out = tables.merge_into_table(spark, null_key, table, ["payment_id"], "paid_date")
     assert out.where(F.col("payment_id").isNull()).count() == 2
 
 
 def test_merge_follows_a_schema_change(spark):
-    path = f"{job_folder(spark, 'merge-schema')}/t"
-    tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1))]), path, month_col="paid_date")
+    table = f"{job_database(spark, 'merge-schema')}.t"
+    tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1))]), table, month_col="paid_date")
     batch = spark.createDataFrame([("b", dt.date(2024, 2, 3), True)], "payment_id string, paid_date date, flag boolean")
-    out = tables.merge_into_table(spark, batch, path, ["payment_id"], "paid_date")
+    out = tables.merge_into_table(spark, batch, table, ["payment_id"], "paid_date")
     assert out.columns == ["payment_id", "paid_date", "flag"]
     assert sorted((r.payment_id, r.flag) for r in out.collect()) == [("a", None), ("b", True)]
 
 
 def test_empty_stored_table_stays_readable_and_loads_nothing(spark):
-    path = f"{job_folder(spark, 'merge-empty')}/t"
-    tables.replace_table(spark, _fact(spark, []), path, month_col="paid_date")
-    assert tables.read_table(spark, path).count() == 0
-    assert tables.high_water_mark(spark, path, "paid_date") is None
+    table = f"{job_database(spark, 'merge-empty')}.t"
+    tables.replace_table(spark, _fact(spark, []), table, month_col="paid_date")
+    assert tables.read_table(spark, table).count() == 0
+    assert tables.high_water_mark(spark, table, "paid_date") is None
 
 
-def test_stopped_merge_is_finished_by_the_next_write(spark):
-    path = f"{job_folder(spark, 'merge-stop')}/t"
-    tables.replace_table(spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2))]),
-                         path, month_col="paid_date")
-    batch = _fact(spark, [("a", dt.date(2024, 1, 3), D(7)), ("c", dt.date(2024, 3, 3), D(3))])
-    with pytest.raises(tables.StopRequested):
-        tables.merge_into_table(spark, batch, path, ["payment_id"], "paid_date", stop_at="apply")
-    assert tables.recover(spark, path) == 1
-    assert sorted(tuple(r) for r in tables.read_table(spark, path).collect()) == [
+def _stop(*args):
+    raise InterruptedError("stopped before the new version became current")
+
+
+def test_stopped_merge_leaves_the_old_rows_and_can_run_again(spark, monkeypatch):
+    table = f"{job_database(spark, 'merge-stop')}.t"
+    old = [("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2))]
+    tables.replace_table(spark, _fact(spark, old), table, month_col="paid_date")
+    merge = lambda: tables.merge_into_table(
+        spark, _fact(spark, [("a", dt.date(2024, 1, 3), D(7)), ("c", dt.date(2024, 3, 3), D(3))]), table,
+        ["payment_id"], "paid_date",
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "switch_version", _stop)
+        merge()
+    assert sorted(tuple(r) for r in tables.read_table(spark, table).collect()) == old
+    assert sorted(tuple(r) for r in merge().collect()) == [
         ("a", dt.date(2024, 1, 3), D(7)), ("b", dt.date(2024, 2, 3), D(2)), ("c", dt.date(2024, 3, 3), D(3)),
     ]
 
 
-def test_stopped_replace_leaves_the_old_rows(spark):
-    path = f"{job_folder(spark, 'replace-stop')}/t"
+def test_merge_leaves_other_months_files_and_running_queries_alone(spark):
+    table = f"{job_database(spark, 'merge-files')}.t"
+    null_month = ("n", None, D(9))
+    rows = [("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2)), null_month]
+    before = tables.replace_table(spark, _fact(spark, rows), table, month_col="paid_date")
+    files = set(before.inputFiles())
+    after = tables.merge_into_table(spark, _fact(spark, [("b", dt.date(2024, 2, 9), D(5))]), table, ["payment_id"], "paid_date")
+    assert len(files) == 3 and len(files & set(after.inputFiles())) == 2
+    assert sorted(map(str, before.collect())) == sorted(map(str, _fact(spark, rows).collect()))
+    assert {tuple(r) for r in after.collect()} == {rows[0], ("b", dt.date(2024, 2, 9), D(5)), null_month}
+    assert tables.high_water_mark(spark, table, "paid_date") == dt.date(2024, 2, 9)
+
+
+def test_stopped_replace_leaves_the_old_rows(spark, monkeypatch):
+    table = f"{job_database(spark, 'replace-stop')}.t"
     old, new = ("a", dt.date(2024, 1, 3), D(1)), ("b", dt.date(2024, 2, 3), D(2))
-    tables.replace_table(spark, _fact(spark, [old]), path, month_col="paid_date")
-    with pytest.raises(tables.StopRequested):
-        tables.replace_table(spark, _fact(spark, [new]), path, month_col="paid_date", stop_at="written")
-    assert [tuple(r) for r in tables.read_table(spark, path).collect()] == [old]
-    assert [tuple(r) for r in tables.replace_table(spark, _fact(spark, [new]), path, "paid_date").collect()] == [new]
+    tables.replace_table(spark, _fact(spark, [old]), table, month_col="paid_date")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "switch_version", _stop)
+        tables.replace_table(spark, _fact(spark, [new]), table, month_col="paid_date")
+    assert [tuple(r) for r in tables.read_table(spark, table).collect()] == [old]
+    assert [tuple(r) for r in tables.replace_table(spark, _fact(spark, [new]), table, "paid_date").collect()] == [new]
 
 
 def test_plan_has_no_python_and_prunes_columns(spark, source_dir):

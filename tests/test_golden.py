@@ -7,6 +7,7 @@ The accounts, emails and amounts are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from mrrkit.operators import metrics, quality, star
 from mrrkit.plans import refresh
 from mrrkit.plans.build import Models, Warehouse, report_views, store_facts
-from mrrkit.session import job_folder
+from mrrkit.session import job_database
 from mrrkit.sources import tables
 from mrrkit.sources.raw import RawTables
 
@@ -76,7 +77,7 @@ def raw_tables(spark, payments=PAYMENTS) -> RawTables:
 @pytest.fixture(scope="module")
 def golden(spark):
     models = Models(raw_tables(spark))
-    wh = Warehouse(job_folder(spark, "golden"))
+    wh = Warehouse(job_database(spark, "golden"))
     return models, store_facts(spark, models, wh), wh
 
 
@@ -204,7 +205,7 @@ def test_exactly_six_checks_fail(spark, golden):
 
 def test_gate_stops_before_loading(spark):
     models = Models(raw_tables(spark))
-    wh = Warehouse(job_folder(spark, "golden-gate"))
+    wh = Warehouse(job_database(spark, "golden-gate"))
     with pytest.raises(refresh.QualityGateError) as stopped:
         refresh.full_refresh(spark, models, wh, gate=True)
     assert stopped.value.report.where("failures > 0").count() == 6
@@ -217,12 +218,12 @@ def test_a_value_that_cannot_convert_stops_the_load(spark):
     # A made-up amount that is no number.
     payments = [*PAYMENTS, ("p12", "s1", "1", "2024-05-01", "ten", "1.89", "1.00", "paid", T0)]
     models = Models(raw_tables(spark, payments))
-    wh = Warehouse(job_folder(spark, "golden-conformance"))
+    wh = Warehouse(job_database(spark, "golden-conformance"))
     with pytest.raises(quality.ConformanceError, match="raw_payments.amount_usd=1"):
         refresh.full_refresh(spark, models, wh, gate=False)
     with pytest.raises(quality.ConformanceError):
-        refresh.load_staged_tables(spark, models, wh.root)
-    assert not any(tables.table_exists(spark, p) for p in (wh.payments_fact, wh.mrr_fact, f"{wh.root}/stage_users"))
+        refresh.load_staged_tables(spark, models, wh.database)
+    assert not any(tables.table_exists(spark, p) for p in (wh.payments_fact, wh.mrr_fact, f"{wh.database}.stage_users"))
 
 
 def second_run_payments():
@@ -240,7 +241,7 @@ def second_run_payments():
 
 def test_second_incremental_run(spark, golden):
     models = Models(raw_tables(spark))
-    wh = Warehouse(job_folder(spark, "golden-incremental"))
+    wh = Warehouse(job_database(spark, "golden-incremental"))
     store_facts(spark, models, wh)
     assert tables.high_water_mark(spark, wh.payments_fact, "paid_date") == M(2024, 4, 10)
     assert tables.high_water_mark(spark, wh.mrr_fact, "mrr_month") == M(2024, 2, 1)
@@ -262,8 +263,19 @@ def test_second_incremental_run(spark, golden):
     after = (rows(tables.read_table(spark, wh.payments_fact), *star.PAYMENTS_FACT_COLUMNS),
              rows(tables.read_table(spark, wh.mrr_fact), *star.MRR_FACT_COLUMNS))
     assert before == after
-    full = Warehouse(job_folder(spark, "golden-full"))
+    full = Warehouse(job_database(spark, "golden-full"))
     facts = store_facts(spark, second, full)
     assert facts.payments_fact.count() == 11 and facts.mrr_fact.count() == 6
     feb3 = facts.mrr_fact.where((F.col("user_id") == 3) & (F.col("mrr_month") == "2024-02-01")).first()
     assert feb3.mrr_net_usd == D("20.00")
+
+
+def test_reports_on_stored_facts_follow_todays_accounts(spark):
+    database = job_database(spark, "golden-reports")
+    store_facts(spark, Models(raw_tables(spark)), Warehouse(database))
+    moved = [(*u[:3], "us", *u[4:7], "2025-01-01") if u[0] == "1" else u for u in USERS]
+    today = Models(replace(raw_tables(spark, []), users=_df(spark, moved, U)))
+    seg = refresh.publish_reports(spark, today, Warehouse(database))["revenue_by_segment"]
+    assert rows(seg.where("month = date'2024-02-01'"), "country", "plan_name", "net_revenue") == [
+        ("MX", "BASIC", D("12.00")), ("US", "BASIC", D("18.00")), (None, "BASIC", D("6.00")),
+    ]

@@ -44,7 +44,6 @@ def test_forecast_equals_least_squares(spark, source_dir):
     t_last = last.year * 12 + last.month
     for country, g in got.groupby("country", dropna=False):
         h = history[(history.country.isna()) if pd.isna(country) else (history.country == country)]
-        h = h[h.mrr_month.map(lambda d: d.year * 12 + d.month) > t_last - 12]
         t = h.mrr_month.map(lambda d: d.year * 12 + d.month).to_numpy(float)
         y = h.total_mrr_usd.astype(float).to_numpy()
         for _, r in g.iterrows():

@@ -6,34 +6,37 @@ from __future__ import annotations
 import pytest
 
 from mrrkit.operators import enrich, staging
-from mrrkit.session import job_folder
+from mrrkit.session import job_database, job_folder
+from mrrkit.sources import tables
 from mrrkit.streaming import payments
 from mrrkit.streaming.arrivals import StreamStopped, read_arrivals
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
 
-def test_payment_stream_survives_a_stop(spark):
+@pytest.mark.parametrize("stop", [2, 3], ids=["before the payments change", "between payments and revenue"])
+def test_payment_stream_survives_a_stop(spark, monkeypatch, stop):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_payments.parquet")
-    out = job_folder(spark, "stream-test")
-    landing = f"{out}/landing"
+    landing, checkpoint = job_folder(spark, "landing"), job_folder(spark, "checkpoint")
     raw.repartitionByRange(4, "updated_at").write.parquet(landing)
-    path, revenue, checkpoint = f"{out}/latest", f"{out}/revenue", f"{out}/_checkpoint"
-    result = None
-    for stops in ({1: "apply"}, {}):
-        try:
-            result = payments.payments_continuously(
-                spark, read_arrivals(spark, landing, 1), path, checkpoint, revenue_path=revenue, stop_at_batch=stops
-            )
-            break
-        except StreamStopped:
-            continue
-    assert result is not None
-    latest = enrich.latest_payments(staging.stage_payments(raw))
-    assert spark_rows(result) == spark_rows(latest)
-    assert spark_rows(payments.revenue_table(spark, revenue)) == spark_rows(
-        payments.monthly_paid_revenue(latest).select(*payments.REVENUE_COLUMNS)
-    )
+    database = job_database(spark, "stream-test")
+    latest, revenue = f"{database}.latest", f"{database}.revenue"
+    load = lambda: payments.payments_continuously(spark, read_arrivals(spark, landing, 1), latest, checkpoint, revenue)
+    switch, calls = tables.switch_version, []
+
+    def stop_once(*args):
+        calls.append(args)
+        if len(calls) == stop + 1:
+            raise InterruptedError("stopped before a new version became current")
+        return switch(*args)
+
+    monkeypatch.setattr(tables, "switch_version", stop_once)
+    with pytest.raises(StreamStopped):
+        load()
+    result = load()
+    batch = enrich.latest_payments(staging.stage_payments(raw))
+    assert spark_rows(result) == spark_rows(batch)
+    assert spark_rows(tables.read_table(spark, revenue)) == spark_rows(payments.monthly_paid_revenue(batch))
 
 
 def test_event_streams_end_equal_to_batch(spark):
@@ -41,16 +44,16 @@ def test_event_streams_end_equal_to_batch(spark):
     from mrrkit.streaming import events
 
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_events.parquet")
-    out = job_folder(spark, "event-stream-test")
+    out, database = job_folder(spark, "event-stream-test"), job_database(spark, "event-stream-test")
     landing = f"{out}/landing"
     raw.repartitionByRange(3, "updated_at").write.parquet(landing)
     dau = events.daily_active_users_continuously(
-        spark, read_arrivals(spark, landing, 1), f"{out}/seen", f"{out}/dau", f"{out}/_checkpoint_dau"
+        spark, read_arrivals(spark, landing, 1), f"{database}.seen", f"{database}.dau", f"{out}/_checkpoint_dau"
     )
     staged = staging.stage_events(raw)
     assert spark_rows(dau) == spark_rows(batch_events.daily_active_users(staged))
     stored = events.stage_events_continuously(
-        spark, read_arrivals(spark, landing, 1), f"{out}/events", f"{out}/_checkpoint_events"
+        spark, read_arrivals(spark, landing, 1), f"{database}.events", f"{out}/_checkpoint_events"
     )
     ids = [r.event_id for r in stored.where("event_id <> '_SIN_EVENT'").select("event_id").collect()]
     assert len(ids) == len(set(ids)) == staged.where("event_id <> '_SIN_EVENT'").select("event_id").distinct().count()
@@ -66,31 +69,29 @@ def _events(spark, *rows):
 
 
 def test_daily_users_are_complete_after_a_stop_between_the_two_tables(spark, monkeypatch):
-    from mrrkit.sources import tables
     from mrrkit.streaming import events
 
-    out = job_folder(spark, "daily-replay")
+    database = job_database(spark, "daily-replay")
     batch = _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01"), ("e2", "2", "2024-02-01 10:00:00", "2024-02-01"))
     merge = tables.merge_into_table
 
-    def stop_before_result(spark, rows, path, *more):
-        if path.endswith("/days"):
-            raise tables.StopRequested("stopped between the tables")
-        return merge(spark, rows, path, *more)
+    def stop_before_result(spark, rows, table, *more):
+        if table.endswith(".days"):
+            raise InterruptedError("stopped between the tables")
+        return merge(spark, rows, table, *more)
 
     monkeypatch.setattr(tables, "merge_into_table", stop_before_result)
-    with pytest.raises(tables.StopRequested):
-        events.update_daily_active_users(spark, batch, f"{out}/seen", f"{out}/days")
+    with pytest.raises(InterruptedError):
+        events.update_daily_active_users(spark, batch, f"{database}.seen", f"{database}.days")
     monkeypatch.undo()
-    events.update_daily_active_users(spark, batch, f"{out}/seen", f"{out}/days")
-    assert [(r.active_users, r.events) for r in tables.read_table(spark, f"{out}/days").collect()] == [(2, 2)]
+    events.update_daily_active_users(spark, batch, f"{database}.seen", f"{database}.days")
+    assert [(r.active_users, r.events) for r in tables.read_table(spark, f"{database}.days").collect()] == [(2, 2)]
 
 
 def test_an_event_id_that_returns_in_another_month_keeps_its_first_row(spark):
-    from mrrkit.sources import tables
     from mrrkit.streaming import events
 
-    path = f"{job_folder(spark, 'returned-event')}/events"
-    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), path)
-    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-03-01 09:00:00", "2024-03-01")), path)
-    assert [r.event_ts.month for r in tables.read_table(spark, path).collect()] == [2]
+    table = f"{job_database(spark, 'returned-event')}.events"
+    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), table)
+    events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-03-01 09:00:00", "2024-03-01")), table)
+    assert [r.event_ts.month for r in tables.read_table(spark, table).collect()] == [2]
