@@ -161,7 +161,7 @@ def merge_into_table(
     touched |= {month for month, _ in hits}
     kept = {m: folder for m, folder in _month_folders(spark, name).items() if m not in touched} if same_columns else {}
     changing = stored.where(in_months(touched)) if same_columns else sync_schema(stored, b)
-    merged = changing.join(batch_keys, keys, "left_anti").unionByName(b)
+    merged = changing.join(batch_keys, keys, "left_anti").unionByName(b).select(*b.columns)
     return switch_version(spark, name, write_version(spark, merged, name, kept=kept))
 
 

@@ -40,6 +40,7 @@ def reference_database(spark, folder: str) -> duckdb.DuckDBPyConnection:
         con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
     raw, out = load_raw(spark, folder), job_folder(spark, "reference")
     models, first = Models(raw), Models(as_of(raw, REPLAY_CUTOFF))
+    models.persist_enriched()
     facts = StoredFacts(models.payments_fact(), models.mrr_fact())
     facts.cohorts = star.cohort_activity(models.user_dimension, facts.mrr_fact)
     views = {
@@ -55,7 +56,7 @@ def reference_database(spark, folder: str) -> duckdb.DuckDBPyConnection:
         **{name: rows for name, rows in report_views(models, facts).items() if name != "executive_kpis"},
     }
     for name, rows in views.items():
-        rows.write.parquet(f"{out}/{name}")
+        rows.coalesce(1).write.parquet(f"{out}/{name}")
         con.execute(f"create view {name} as select * from read_parquet('{out.removeprefix('file:')}/{name}/*.parquet')")
     return con
 
