@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm import byte_bpe, compression_quality, line_quality, neighbours, packing, personal_data, repeated_text, similarity_join, toxicity, url_filter
+from mrrkit.llm import byte_bpe, compression_quality, importance_sampling, language_profiles, line_quality, neighbours, packing, personal_data, repeated_text, similarity_join, toxicity, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -90,3 +90,17 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     table = read_table(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document by its letter sequences; a fifth of the documents is held out of the profiles."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    profiles = language_profiles.fit_profiles(documents.where(~held_out))
+    return language_profiles.predict_language(documents, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_the_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark texts."""
+    drawn = importance_sampling.resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
