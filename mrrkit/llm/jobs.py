@@ -82,8 +82,8 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes or more that occur elsewhere too."""
-    cut = repeated_text.remove_repeats(read_table(spark, source_dir, "documents"))
-    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = repeated_text.remove_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"), digest=True)
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -190,25 +191,23 @@ def text_key(text) -> list:
     return [F.xxhash64(text).alias("id"), F.hash(text).alias("check")]
 
 
-def repeated_spans(blocks: list[dict], size: int, length: int) -> list[tuple[int, int]]:
-    """The maximal runs of bytes that the blocks cover, of a text of ``size`` bytes."""
-    if not blocks:
-        return []
-    covered = np.zeros(size + 1, np.int64)
-    last, many = (np.array([b[k] for b in blocks]) for k in ("last", "size"))
+def repeated_spans(last: np.ndarray, many: np.ndarray, size: int, length: int) -> list[tuple[int, int]]:
+    """The maximal runs of bytes that blocks, by last start and size, cover of a text of ``size`` bytes."""
+    covered = np.zeros(size + 1, np.int32)
     np.add.at(covered, np.maximum(0, last - many + 1), 1)
     np.add.at(covered, np.minimum(size, last + length), -1)
     edge = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False))
     return list(zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True))
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
     """Remove each byte that a repeated string of ``length`` bytes covers; matches never cross texts.
 
     Returns all columns but the text, in the struct ``row``, with ``kept``
     (binary: the bytes that are left, joined), ``n_bytes``, ``n_removed`` and
     ``n_spans``.  Strings are judged on the input: every copy of a passage
     goes.  A null text is an empty one.  Equal rows are copies of each other.
+    With ``digest``, ``kept`` is the SHA-256 of those bytes.
     """
     work = Workspace(documents.sparkSession, "repeated-text")
     blocks = work.save(repeated_blocks(documents, work, text, key, length))
@@ -218,14 +217,15 @@ def remove_repeats(documents: DataFrame, length: int = 400, key: str = "doc_id",
     same = only_listed(rows, blocks, "id", listed=False).withColumn("blocks", F.lit(None).cast(blocks.schema["blocks"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            kept, counts = [], []
-            for t, found in zip(texts.to_pylist(), batch.column("blocks").to_pylist(), strict=True):
-                raw = t.encode()
-                spans = repeated_spans(found, len(raw), length)
-                edges = [0, *(x for s in spans for x in s), len(raw)]
-                kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                counts.append((len(raw), len(raw) - len(kept[-1]), len(spans)))
+        for batch, texts in text_slices(batches, max_bytes=SLICE):
+            raw, ends = flat_bytes(texts)
+            whole, kept, counts = memoryview(raw), [], []
+            for a, b, found in zip(ends[:-1].tolist(), ends[1:].tolist(), batch.column("blocks"), strict=True):
+                spans = repeated_spans(*(found.values.field(k).to_numpy() for k in ("last", "size")), b - a, length) if found.is_valid else []
+                edges = [a, *(a + x for s in spans for x in s), b]
+                left = [whole[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)]
+                counts.append((b - a, b - a - sum(map(len, left)), len(spans)))
+                kept.append(sha256(b"".join(left)).digest() if digest else b"".join(left))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts, strict=True))], names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = T.StructType([rows.schema["row"], T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
