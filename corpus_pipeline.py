@@ -15,6 +15,9 @@ from mrrkit.llm import jobs, packing, personal_data, repeated_text, similarity_j
 from mrrkit.llm.tables import Workspace
 
 
+PASSAGE_BYTES = 200  # 50 words hardly ever take less
+
+
 def _counted(documents: DataFrame) -> DataFrame:
     """The documents with ``n_chars`` as their text now is."""
     return documents.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else documents
@@ -31,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur elsewhere too."""
-    return _counted(repeated_text.documents_cut(docs))
+    """Documents without passages of 50 words or more that occur elsewhere too."""
+    return _counted(repeated_text.documents_cut(docs, PASSAGE_BYTES))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
