@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mrrkit.llm.arrow_text import ragged_take, text_slices
 
 POOL = 2048
+KNOWN_WORDS = 400_000  # some 20 MB in a worker
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def form_ids(tokenizer, forms: pa.Array, mark: str = "|", together: int = 2000)
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space; the common words of the first texts are kept."""
+    """Encodes texts word by word, for tokenizers that drop white space; up to ``KNOWN_WORDS`` words are kept with their ids."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -108,22 +109,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known, self.pool, self.count = None, np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known, self.pool, self.count = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
-    def forms(self, forms: pa.Array, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def forms(self, forms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct words: a pool, and where each word begins in it and how many ids it has."""
-        if self.known is None:
-            pool, count = form_ids(self.tokenizer, forms)
-            begin, common = np.cumsum(count) - count, np.flatnonzero(uses > 1)
-            self.known, self.pool, self.count = forms.take(pa.array(common)), ragged_take(pool, begin[common], count[common]), count[common]
-            return pool, begin, count
         place = pc.fill_null(pc.index_in(forms, value_set=self.known), -1).to_numpy()
         new = place < 0
         pool, fresh = form_ids(self.tokenizer, forms.filter(pa.array(new)))
         begin, count = np.zeros(len(forms), np.int64), np.zeros(len(forms), np.int64)
         begin[new], count[new] = len(self.pool) + np.cumsum(fresh) - fresh, fresh
         begin[~new], count[~new] = (np.cumsum(self.count) - self.count)[place[~new]], self.count[place[~new]]
-        return np.concatenate([self.pool, pool]), begin, count
+        every = np.concatenate([self.pool, pool])
+        room = KNOWN_WORDS - len(self.known)
+        if room > 0 and len(fresh):
+            self.known = pa.concat_arrays([self.known, forms.filter(pa.array(new))[:room]])
+            self.count = np.append(self.count, fresh[:room])
+            self.pool = every[: self.count.sum()]
+        return every, begin, count
 
 
 @lru_cache(1)
@@ -137,7 +139,7 @@ def word_ids(encoder: WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     word = words.indices.to_numpy()
-    pool, begin, count = encoder.forms(words.dictionary, np.bincount(word, minlength=len(words.dictionary)))
+    pool, begin, count = encoder.forms(words.dictionary)
     ids = ragged_take(pool, begin[word], count[word])
     before = np.append(0, np.cumsum(count[word]))
     ends = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
