@@ -85,20 +85,20 @@ def prefix_trie(paths: DataFrame) -> DataFrame:
     ids, in order, of the conversations that end here.  Repeated turns are
     turns of their own.  An empty table gives no nodes.
 
-    There is one round for each turn of the longest conversation.
+    There is one round for each depth at which conversations end or merge.
     """
     spark = paths.sparkSession
     with workspace(spark, "trie-levels") as space:
         ended, nodes = f"{space.path}/ended", f"{space.path}/nodes"
         _ended(paths).write.partitionBy("depth").parquet(ended)
-        depths = spark.read.parquet(ended).agg(F.max("depth")).first()[0] if not paths.isEmpty() else None
+        depths = [] if paths.isEmpty() else [r[0] for r in spark.read.parquet(ended).select("depth").distinct().collect()]
         zero = F.lit(0).cast("long")
         ends = lambda depth: spark.read.parquet(ended).where(F.col("depth") == depth).select(
             "path", "words", "conv_id", "n_convs", "ends_sha256",
             zero.alias("n_children"), zero.alias("n_leaves"), zero.alias("saved_tokens"),
         )
-        level = None
-        for depth in range(-1 if depths is None else depths, -1, -1):
+        level, depth = None, max(depths, default=-1)
+        while depth >= 0:
             rows = ends(depth)
             if level is not None:
                 rows = rows.unionByName(level.select(
@@ -115,17 +115,33 @@ def prefix_trie(paths: DataFrame) -> DataFrame:
                 "ends_sha256": F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)), "depth": F.lit(depth).cast("long"),
             }).write.parquet(f"{nodes}/{depth}")
             level = spark.read.parquet(f"{nodes}/{depth}")
+            # Down to where the next conversations end, nodes that share no turns just lose theirs one by one.
+            to = max((d for d in depths if d < depth), default=0) + 1
+            if to < depth and level.agg(F.count(F.lit(1)) == F.count_distinct(_first_turns(to))).first()[0]:
+                _chains(level, to).write.parquet(f"{nodes}/{to}")
+                level, depth = spark.read.parquet(f"{nodes}/{to}").where(F.col("depth") == to), to
+            depth -= 1
         if level is None:
             return spark.createDataFrame([], NODES)
         every = spark.read.schema(level.schema).option("recursiveFileLookup", True).parquet(nodes)
         return Workspace(spark, "trie").save(_with_parents(every).select(*[c.split()[0] for c in NODES.split(", ")]))
 
 
+def _chains(level: DataFrame, to: int) -> DataFrame:
+    """The nodes above those of a level, up to depth ``to``, where each has one child only."""
+    above = level.withColumn("at", F.explode(F.expr(f"sequence({to}L, depth - 1)")))
+    shared = F.expr("(n_convs - 1) * aggregate(slice(words, int(at), int(depth - at)), 0L, (total, n) -> total + n)")
+    return above.withColumns({
+        "path": _first_turns("int(at)"), "saved_tokens": F.col("saved_tokens") + shared, "n_children": F.lit(1).cast("long"),
+        "ends_sha256": F.sha2(F.lit(""), 256), "depth": F.col("at"),
+    }).drop("at")
+
+
 def _with_parents(nodes: DataFrame) -> DataFrame:
     """Adds ``parent_conv_id``.  Parents with a large share of all nodes as
     children, of which there are ``HOT_SHARE`` at most, are broadcast."""
     parents = nodes.where("n_children > 0").select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
     hot = F.broadcast(parents.where(F.col("n_children") * HOT_SHARE > nodes.count()).drop("n_children"))
-    children = nodes.withColumn("parent", F.when(F.col("depth") > 0, _first_turns("depth - 1")))
+    children = nodes.withColumn("parent", F.when(F.col("depth") > 0, _first_turns("int(depth) - 1")))
     rest = children.join(hot, "parent", "left_anti").join(parents.drop("n_children"), "parent", "left")
     return children.join(hot, "parent").unionByName(rest)
