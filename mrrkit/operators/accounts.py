@@ -1,10 +1,12 @@
 """Account and subscription analytics: status snapshot, monthly running
-subscriptions, account history, signup conversion, cohort retention and
-identity clusters.
+subscriptions, account history, signup conversion, cohort retention, identity
+clusters, account overview and subscription survival.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,3 +154,79 @@ def account_identity_clusters(spark: SparkSession, stage_users: DataFrame) -> Da
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
     )
+
+
+def account_overview(
+    users: DataFrame, latest_subscriptions: DataFrame, latest_payments: DataFrame, stage_events: DataFrame
+) -> DataFrame:
+    """One row per account for support and sales: profile, running plans, net
+    revenue, charges failed since the last paid one, and the last activity.
+
+    Subscriptions, payments and events are reduced to one row per account
+    before they are joined.  Payments meet once per account and day first, so
+    the list of days with failures is bounded by the time span.
+    """
+    running = C.is_active_subscription("status", "cancel_date")
+    plans = latest_subscriptions.where(running).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("active_subscriptions"), F.array_sort(F.collect_set("plan_id")).alias("active_plans")
+    )
+    paid = C.is_successful_payment("payment_status")
+    days = latest_payments.groupBy("user_id", "paid_date").agg(
+        F.sum(F.when(paid, C.net_amount("amount_usd", "discount_usd"))).alias("net"),
+        F.bool_or(paid).alias("paid"),
+        F.count_if(F.col("payment_status") == F.lit(C.FAILED)).alias("failed"),
+    )
+    charges = days.groupBy("user_id").agg(
+        C.sum_money("net").alias("net"),
+        F.max(F.when(F.col("paid"), F.col("paid_date"))).alias("last_paid_date"),
+        F.collect_list(
+            F.when((F.col("failed") > 0) & F.col("paid_date").isNotNull(), F.struct("paid_date", "failed"))
+        ).alias("failures"),
+    )
+    since = F.filter(
+        "failures", lambda day: F.col("last_paid_date").isNull() | (day["paid_date"] > F.col("last_paid_date"))
+    )
+    failed = F.aggregate(since, F.lit(0).cast("bigint"), lambda total, day: total + day["failed"])
+    charges = charges.select("user_id", "net", "last_paid_date", failed.alias("failed"))
+    seen = stage_events.groupBy("user_id").agg(F.max("event_ts").alias("last_event_ts"))
+    joined = users.join(plans, "user_id", "left").join(charges, "user_id", "left").join(seen, "user_id", "left")
+    return joined.select(
+        "user_id", "email", "full_name", "country",
+        C.zero_fill("active_subscriptions").cast("bigint").alias("active_subscriptions"),
+        F.coalesce("active_plans", F.array().cast("array<string>")).alias("active_plans"),
+        C.zero_fill("net").cast(C.REPORT_MONEY_TYPE).alias("net_revenue_usd"),
+        "last_paid_date",
+        C.zero_fill("failed").cast("bigint").alias("failed_since_paid"),
+        "last_event_ts",
+    )
+
+
+def subscription_survival(latest_subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Share of subscriptions still running after each month of life, per plan.
+
+    The Kaplan-Meier estimate: a subscription that still runs on ``as_of`` is
+    at risk up to its present age and not counted as lost.  Subscriptions whose
+    end is unknown (canceled without a date) or lies before their start are
+    left out.  The windows run over one row per plan and month of life.
+    """
+    day = F.lit(as_of)
+    ended = F.coalesce(F.col("cancel_date") <= day, F.lit(False))
+    unclear = (F.col("status") == F.lit(C.CANCELED)) & F.col("cancel_date").isNull() | (F.col("cancel_date") < F.col("start_date"))
+    counted = latest_subscriptions.where(
+        (F.col("start_date") <= day) & (F.col("subscription_id") != F.lit(C.SIN_SUBSCRIPTION)) & ~F.coalesce(unclear, F.lit(False))
+    )
+    ages = counted.groupBy(
+        "plan_id", C.month_diff("start_date", F.when(ended, F.col("cancel_date")).otherwise(day)).alias("months")
+    ).agg(F.count(F.lit(1)).alias("subscriptions"), F.count_if(ended).alias("canceled"))
+    every = ages.groupBy("plan_id").agg(F.max("months").alias("oldest"))
+    every = every.select("plan_id", F.explode(F.sequence(F.lit(0), "oldest")).alias("months"))
+    grid = every.alias("g").join(
+        ages.alias("a"), F.col("g.plan_id").eqNullSafe(F.col("a.plan_id")) & (F.col("g.months") == F.col("a.months")), "left"
+    ).select("g.plan_id", "g.months", C.zero_fill("subscriptions").alias("subscriptions"), C.zero_fill("canceled").alias("canceled"))
+    life = Window.partitionBy("plan_id").orderBy("months")
+    at_risk = grid.withColumn("at_risk", F.sum("subscriptions").over(life.rowsBetween(0, Window.unboundedFollowing)))
+    survived = F.product(1 - F.col("canceled") / F.col("at_risk"))
+    return at_risk.select(
+        "plan_id", "months", "at_risk", "canceled",
+        survived.over(life.rowsBetween(Window.unboundedPreceding, 0)).alias("survival"),
+    )

@@ -1,10 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the billing, funnel and lifetime-value
-reports, written the brute-force way: versions, months and following events
+"""Reference SQL (DuckDB dialect) for the billing, funnel, account and
+lifetime-value reports, written the brute-force way: versions, months and following events
 are looked up row by row.
 """
 
 from __future__ import annotations
 
+from mrrkit.operators.enrich_sql import INTERMEDIATE_CTES
 from mrrkit.operators.staging_sql import STAGE_EVENTS_SQL, STAGED_CTES, clean, with_ctes
 
 
@@ -144,3 +145,66 @@ where s.subscription_id <> '_SIN_SUBSCRIPTION' and s.status = 'ACTIVE' and s.can
                   and (n.added_at, n.payment_method_id) > (m.added_at, m.payment_method_id))
 """,
 )
+
+ACCOUNT_OVERVIEW_SQL = with_ctes(
+    {**INTERMEDIATE_CTES, **_LATEST, "stage_events": STAGE_EVENTS_SQL},
+    """
+select u.user_id, u.email, u.full_name, u.country,
+       (select count(*) from latest_subscriptions s where s.user_id = u.user_id and s.status = 'ACTIVE' and s.cancel_date is null) as active_subscriptions,
+       coalesce((select list(distinct plan_id order by plan_id) from latest_subscriptions s
+                 where s.user_id = u.user_id and s.status = 'ACTIVE' and s.cancel_date is null), []) as active_plans,
+       cast(coalesce((select sum(amount_usd - discount_usd) from latest_payments p
+                      where p.user_id = u.user_id and p.payment_status = 'PAID'), 0) as decimal(38,2)) as net_revenue_usd,
+       (select max(paid_date) from latest_payments p where p.user_id = u.user_id and p.payment_status = 'PAID') as last_paid_date,
+       (select count(*) from latest_payments f where f.user_id = u.user_id and f.payment_status = 'FAILED' and f.paid_date > coalesce(
+           (select max(paid_date) from latest_payments p where p.user_id = f.user_id and p.payment_status = 'PAID'), date '0001-01-01')) as failed_since_paid,
+       (select max(event_ts) from stage_events e where e.user_id = u.user_id) as last_event_ts
+from current_users u
+""",
+)
+
+SUBSCRIPTION_SURVIVAL_SQL = with_ctes(
+    {
+        **_LATEST,
+        "lives": """
+select plan_id, coalesce(cancel_date <= date '2025-12-31', false) as ended,
+       date_diff('month', start_date, case when ended then cancel_date else date '2025-12-31' end) as age
+from latest_subscriptions
+where start_date <= date '2025-12-31' and subscription_id <> '_SIN_SUBSCRIPTION'
+  and not coalesce(cancel_date < start_date, false) and not (status = 'CANCELED' and cancel_date is null)""",
+        "plans": "select plan_id, unnest(range(max(age) + 1)) as months from lives group by plan_id",
+        "counts": """
+select plan_id, months, (select count(*) from lives l where l.plan_id = p.plan_id and age >= months) as at_risk,
+       (select count(*) from lives l where l.plan_id = p.plan_id and age = months and ended) as canceled
+from plans p""",
+    },
+    """
+select plan_id, cast(months as integer) as months, at_risk, canceled,
+       (select product(1 - b.canceled / b.at_risk) from counts b where b.plan_id = c.plan_id and b.months <= c.months) as survival
+from counts c
+""",
+)
+
+REVENUE_RESTATEMENTS_SQL = with_ctes(
+    {
+        **STAGED_CTES,
+        "ends": """
+select unnest(generate_series((select least(min(date_trunc('month', paid_date)), min(date_trunc('month', updated_at))) from stage_payments),
+                              (select date_trunc('month', max(updated_at)) from stage_payments), interval 1 month)) as as_of""",
+        "known": """
+select distinct on (as_of, payment_id) * from ends join stage_payments on updated_at < as_of + interval 1 month
+order by as_of, payment_id, updated_at desc""",
+        "standing": """
+select m.revenue_month, as_of,
+       (select count(*) from known k where k.as_of = e.as_of and payment_status = 'PAID' and date_trunc('month', paid_date) = m.revenue_month) as paid_payments,
+       coalesce((select sum(amount_usd - discount_usd) from known k
+                 where k.as_of = e.as_of and payment_status = 'PAID' and date_trunc('month', paid_date) = m.revenue_month), 0) as net
+from (select distinct date_trunc('month', paid_date) as revenue_month from stage_payments where paid_date is not null) m
+join ends e on as_of >= m.revenue_month""",
+    },
+    """
+select cast(revenue_month as date) as revenue_month, cast(as_of as date) as as_of_month, paid_payments, cast(net as decimal(38,2)) as net_revenue_usd,
+       cast(net - (select net from standing f where f.revenue_month = s.revenue_month and f.as_of = f.revenue_month) as decimal(38,2)) as restated_usd
+from standing s
+""",
+)

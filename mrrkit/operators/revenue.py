@@ -288,3 +288,72 @@ def channel_lifetime_value(users: DataFrame, latest_payments: DataFrame, last_mo
         )
         .withColumn("value_per_account", F.col("net_revenue_usd").cast("double") / F.col("accounts"))
     )
+
+
+def mrr_revenue_bridge(enriched: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Why a month's net revenue differs from its MRR.
+
+    ``enriched`` are the enriched payments, ``kpis`` the executive KPIs of the
+    same build.  From MRR to net revenue, each paid charge adds what a yearly
+    bill holds beyond one month, what was charged beside the list price, and
+    the discount expected less the one given; charges that MRR leaves out and
+    those with unknown net revenue have parts of their own.  The remainder
+    holds rounding and plan codes that repeat.
+    """
+    price, rate = F.col("list_price_usd"), F.coalesce("discount_pct", F.lit(0))
+    monthly, net = C.monthly_price("billing_period", "list_price_usd"), F.col("net_amount_usd")
+    both = monthly.isNotNull() & net.isNotNull()
+    parts = {
+        "yearly_billing_usd": F.when(both, (price - monthly) * (1 - rate)),
+        "charged_price_usd": F.when(both, F.col("amount_usd") - price),
+        "discount_gap_usd": F.when(both, price * rate - F.col("discount_usd")),
+        "outside_mrr_usd": F.when(monthly.isNull(), net),
+        "unknown_net_usd": F.when(net.isNull(), -monthly * (1 - rate)),
+    }
+    paid = enriched.where(_status_is(C.PAID) & F.col("paid_date").isNotNull())
+    months = paid.groupBy(C.month_start("paid_date").alias("month")).agg(
+        *[C.round_money(C.zero_fill(F.sum(part))).alias(name) for name, part in parts.items()]
+    )
+    explained = sum((F.col(name) for name in parts), F.col("total_mrr_usd"))
+    return months.join(kpis.select("month", "total_mrr_usd", "net_revenue_usd"), "month").select(
+        "month", "total_mrr_usd", *parts,
+        (F.col("net_revenue_usd") - explained).cast(C.REPORT_MONEY_TYPE).alias("remainder_usd"), "net_revenue_usd",
+    )
+
+
+def revenue_restatements(stage_payments: DataFrame) -> DataFrame:
+    """How each month's paid revenue looked at every later month's end.
+
+    A payment counts with the last version known by then.  Each of its
+    versions adds its amount in the month it became known and takes it back
+    when the next one did, so one pass over the payments gives the changes, and
+    a running sum over the calendar gives the standing at every month's end.
+    """
+    known = stage_payments.withColumn("known", C.month_start("updated_at"))
+    last = known.agg(F.max("known").alias("last"))
+    months = known.select(C.month_start("paid_date").alias("revenue_month")).where("revenue_month is not null").distinct()
+    grid = months.join(F.broadcast(last), F.col("revenue_month") <= F.col("last")).select(
+        "revenue_month", F.explode(F.sequence("revenue_month", "last", F.expr("interval 1 month"))).alias("as_of_month")
+    )
+
+    versions = enrich.latest_per_key(known.where("known is not null"), ["payment_id", "known"], null_is_latest=False)
+    replaced = F.lead("known").over(Window.partitionBy("payment_id").orderBy("known"))
+    counted = versions.select(
+        "payment_status", C.month_start("paid_date").alias("revenue_month"), "known", replaced.alias("replaced"),
+        C.zero_fill(C.net_amount("amount_usd", "discount_usd")).alias("net"),
+    ).where(_status_is(C.PAID) & F.col("revenue_month").isNotNull())
+    steps = F.array(F.struct(F.col("known").alias("month"), F.lit(1).alias("sign")), F.struct(F.col("replaced").alias("month"), F.lit(-1).alias("sign")))
+    changes = (
+        counted.select("revenue_month", "net", F.explode(steps).alias("step"))
+        .where("step.month is not null")
+        .groupBy("revenue_month", F.greatest("revenue_month", "step.month").alias("as_of_month"))
+        .agg(F.sum("step.sign").alias("payments"), F.sum(F.col("net") * F.col("step.sign")).alias("net"))
+    )
+    so_far = Window.partitionBy("revenue_month").orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    standing = grid.join(changes, ["revenue_month", "as_of_month"], "left").select(
+        "revenue_month", "as_of_month",
+        F.sum(C.zero_fill("payments")).over(so_far).cast("bigint").alias("paid_payments"),
+        F.sum(C.zero_fill("net")).over(so_far).cast(C.REPORT_MONEY_TYPE).alias("net_revenue_usd"),
+    )
+    first = F.first("net_revenue_usd").over(so_far)
+    return standing.withColumn("restated_usd", (F.col("net_revenue_usd") - first).cast(C.REPORT_MONEY_TYPE))

@@ -225,3 +225,28 @@ def expiring_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     return billing.expiring_payment_methods(
         enrich.latest_subscriptions(m.stage_subscriptions), methods, enrich.latest_payments(m.stage_payments), LAST_DAY
     )
+
+
+def account_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile, running plans, revenue, open payment failures and last activity of every account."""
+    m = models_of(spark, source_dir)
+    return accounts.account_overview(
+        m.user_dimension, enrich.latest_subscriptions(m.stage_subscriptions), enrich.latest_payments(m.stage_payments), m.stage_events
+    )
+
+
+def subscription_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of subscriptions still running after each month of life, per plan."""
+    m = models_of(spark, source_dir)
+    return accounts.subscription_survival(enrich.latest_subscriptions(m.stage_subscriptions), LAST_DAY)
+
+
+def mrr_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What lies between MRR and net revenue in each month (full build first)."""
+    m, facts = built(spark, source_dir, "mrr_revenue_bridge", "payments", "mrr")
+    return revenue.mrr_revenue_bridge(m.enriched_payments, metrics.executive_kpis(facts.mrr_fact, facts.payments_fact))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's paid revenue as it stood at every later month's end."""
+    return revenue.revenue_restatements(models_of(spark, source_dir).stage_payments)

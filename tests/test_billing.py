@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from mrrkit.operators import billing, billing_sql, events, privacy, revenue, staging
+from mrrkit.operators import accounts, billing, billing_sql, enrich, events, privacy, revenue, staging
 from mrrkit.plans import analysis, refresh
 from mrrkit.session import job_database
 from mrrkit.sources import tables
@@ -21,6 +21,9 @@ CASES = [
     ("missing_charges", billing_sql.MISSING_CHARGES_SQL),
     ("channel_lifetime_value", billing_sql.CHANNEL_LIFETIME_VALUE_SQL),
     ("expiring_payment_methods", billing_sql.EXPIRING_PAYMENT_METHODS_SQL),
+    ("account_overview", billing_sql.ACCOUNT_OVERVIEW_SQL),
+    ("subscription_survival", billing_sql.SUBSCRIPTION_SURVIVAL_SQL),
+    ("revenue_restatements", billing_sql.REVENUE_RESTATEMENTS_SQL),
 ]
 DAY, D0 = dt.date, D("0.00")
 
@@ -189,3 +192,56 @@ def test_purge_leaves_names_of_inactive_accounts_in_no_stored_copy(spark):
     folder = stored.inputFiles()[0].rsplit("/", 2)[0]
     files = spark.read.option("recursiveFileLookup", True).parquet(folder)
     assert files.where("full_name = 'BOB'").count() == 0 and files.count() == 4
+
+
+def test_bridge_adds_up_to_net_revenue(spark):
+    plans = frame(spark, staging.stage_plans, "plan_id plan_name billing_period list_price_usd", [
+        ("m", "m", "monthly", "10"), ("y", "y", "yearly", "120"), ("w", "w", "weekly", "3"),
+    ])
+    subscriptions = frame(spark, staging.stage_subscriptions, "subscription_id user_id plan_id discount_pct", [
+        ("s1", "1", "m", None), ("s2", "1", "y", "0.50"), ("s3", "2", "w", None),
+    ])
+    paid = frame(spark, staging.stage_payments, f"{PAY} subscription_id", [
+        ("a", "1", "2024-01-05", "12", "1", "0", "paid", "s1"),     # 2 above the list price, 1 off
+        ("b", "1", "2024-01-06", "120", "50", "0", "paid", "s2"),   # eleven months more than MRR, 10 less off than agreed
+        ("c", "2", "2024-01-07", "3", "0", "0", "paid", "s3"),      # no monthly price
+        ("d", "1", "2024-01-08", "10", None, "0", "paid", "s1"),    # net unknown, but in MRR
+        ("e", "1", "2024-01-09", "10", "0", "0", "failed", "s1"),
+        ("f", "1", None, "10", "0", "0", "paid", "s1"),
+    ])
+    enriched = enrich.enriched_payments(paid, subscriptions, plans)
+    kpis = spark.sql("select date'2024-01-01' as month, 25.00bd as total_mrr_usd, 84.00bd as net_revenue_usd")
+    [row] = found(revenue.mrr_revenue_bridge(enriched, kpis))
+    assert row == (DAY(2024, 1, 1), D("25.00"), D("55.00"), D("2.00"), D("9.00"), D("3.00"), D("-10.00"), D0, D("84.00"))
+
+
+def test_bridge_of_all_months_leaves_cents(spark, source_dir):
+    rows = analysis.mrr_revenue_bridge(spark, source_dir).collect()
+    assert len(rows) > 12 and all(sum(r[1:8]) == r.net_revenue_usd for r in rows)
+
+
+def test_restatements_follow_versions_and_refunds(spark):
+    columns = f"{PAY} updated_at"
+    paid = frame(spark, staging.stage_payments, columns, [
+        ("a", "1", "2024-01-05", "10", "1", "0", "paid", "2024-01-05 00:00:00"),
+        ("a", "1", "2024-01-05", "10", "1", "0", "refunded", "2024-03-01 00:00:00"),  # known in March, not at February's end
+        ("b", "1", "2024-01-31", "5", "0", "0", "paid", "2024-02-29 23:59:59"),       # late
+        ("b", "1", "2024-01-31", "5", "0", "0", "paid", "2024-02-29 23:59:59"),
+        ("c", "1", "2024-02-01", "7", None, "0", "paid", "2023-12-31 00:00:00"),      # known before its month; net unknown
+    ])
+    jan, feb, mar = DAY(2024, 1, 1), DAY(2024, 2, 1), DAY(2024, 3, 1)
+    assert found(revenue.revenue_restatements(paid)) == [
+        (jan, jan, 1, D("9.00"), D0), (jan, feb, 2, D("14.00"), D("5.00")), (jan, mar, 1, D("5.00"), D("-4.00")),
+        (feb, feb, 1, D0, D0), (feb, mar, 1, D0, D0),
+    ]
+
+
+def test_survival_counts_running_ones_as_far_as_seen(spark):
+    subscriptions = frame(spark, staging.stage_subscriptions, "subscription_id plan_id start_date cancel_date status", [
+        ("a", "p", "2024-01-31", "2024-02-01", "canceled"), ("b", "p", "2024-01-10", None, "active"),
+        ("c", "p", "2024-01-01", "2024-09-01", "canceled"),  # ends later, so it still runs
+        ("d", "p", "2024-01-01", None, "canceled"), ("e", "p", "2024-02-01", "2024-01-01", "canceled"),
+        ("f", "p", "2024-03-02", None, "active"), (None, "p", "2024-01-01", None, "active"),
+    ])
+    rows = found(accounts.subscription_survival(subscriptions, DAY(2024, 3, 31)))
+    assert rows == [("P", 0, 4, 0, 1.0), ("P", 1, 3, 1, pytest.approx(2 / 3)), ("P", 2, 2, 0, pytest.approx(2 / 3))]
