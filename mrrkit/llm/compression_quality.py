@@ -40,9 +40,16 @@ class QualityModel:
         return (sizes[0] - sizes[1]) / np.sqrt([max(1, len(t)) for t in texts])
 
 
-def build_dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary of parts of the texts; with too few texts to choose from, their start is the dictionary."""
-    parts = [t[i : i + PART_BYTES] for t in texts for i in range(0, min(len(t), PARTS * PART_BYTES), PART_BYTES)]
+def text_parts(text: bytes) -> list[bytes]:
+    """The whole text in parts, or ``PARTS`` of them from places spread evenly over a longer one."""
+    places = range(0, len(text), PART_BYTES)
+    if len(places) > PARTS:
+        places = np.linspace(0, len(text) - PART_BYTES, PARTS).astype(int)
+    return [text[i : i + PART_BYTES] for i in places]
+
+
+def build_dictionary(parts: list[bytes]) -> bytes:
+    """A dictionary of parts of texts; with too few parts to choose from, their start is the dictionary."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -56,9 +63,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     the executors.
     """
     rows = labelled_texts(documents, labels, label, sample, key, text).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(5)))
-    head = F.substring("text", 1, PART_BYTES * PARTS)
-    parts = sorted((r.label, r.head.encode()) for r in rows.where("fold > 0").select("label", head.alias("head")).toLocalIterator())
-    model = QualityModel(*(build_dictionary([t for label, t in parts if (label > 0) == good]) for good in (False, True)))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            parts = [text_parts(t.encode()) for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(parts, pa.list_(pa.binary()))], names=["label", "parts"])
+
+    found = rows.where("fold > 0").select("text", "label").mapInArrow(cut, "label int, parts array<binary>")
+    parts = sorted((r.label, [bytes(p) for p in r.parts]) for r in found.toLocalIterator())
+    model = QualityModel(*(build_dictionary([p for label, own in parts if (label > 0) == good for p in own]) for good in (False, True)))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

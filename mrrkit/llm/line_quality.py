@@ -172,11 +172,28 @@ class LineModel:
         return features.T @ (y - np.exp(ahead[:, 1] + behind[:, 1] - whole)), seen - pairs
 
 
+def line_runs(begin: int, end: int, most: int, runs: int = 4) -> list[tuple[int, int]]:
+    """All lines from ``begin`` to ``end``, or runs of neighbouring ones spread evenly from the first to the last, ``most`` in all."""
+    if end - begin <= most:
+        return [(begin, end)]
+    size = max(1, most // runs)
+    return [(int(a), int(a) + size) for a in np.linspace(begin, end - size, runs)]
+
+
+def mixed_pages(bad: list, good: list) -> list[list[tuple[int, list]]]:
+    """Runs of lines joined to pages, as (label, run): content between boilerplate, as web pages have it, and what is left over by itself."""
+    n = min(len(good), len(bad) // 2)
+    pages = [[(0, bad[2 * i]), (1, good[i]), (0, bad[2 * i + 1])] for i in range(n)]
+    return pages + [[(0, run)] for run in bad[2 * n :]] + [[(1, run)] for run in good[n:]]
+
+
 def fit_line_model(documents: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 1500, lines_each: int = 100, rounds: int = 150, key: str = "doc_id", text: str = "text") -> LineModel:
-    """Fit on about ``sample`` labelled texts of either label (all, if fewer), the first ``lines_each`` lines of each.
+    """Fit on about ``sample`` labelled texts of either label (all, if fewer), with all
+    lines of a text, or ``lines_each`` from all over it if it has more.
 
     The lines of a good text count as content and those of a bad one as
     boilerplate; lines that look alike in both pull the weights to neither side.
+    Pages that mix runs of both teach where one kind ends and the other begins.
     """
     rows = labelled_texts(documents, labels, label, sample, key, text)
 
@@ -184,18 +201,21 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, label: str = "qualit
         for batch, texts in text_slices(batches):
             lines, y = read_lines(texts), batch.column("label").to_pylist()
             ends = np.searchsorted(lines.text, np.arange(len(y) + 1))
-            found = [lines.features[a : min(b, a + lines_each)].ravel() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.float64()))], names=["label", "lines"])
+            runs = [line_runs(a, b, lines_each) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            found = [[lines.features[a:b].ravel() for a, b in own] for own in runs]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.list_(pa.float64())))], names=["label", "runs"])
 
-    found = sorted((int(r.label > 0), r.lines) for r in rows.mapInArrow(lines_of, "label int, lines array<double>").toLocalIterator())
+    found = sorted((int(r.label > 0), run) for r in rows.mapInArrow(lines_of, "label int, runs array<array<double>>").toLocalIterator() for run in r.runs)
     width = read_lines(pa.array([""], pa.large_string())).features.shape[1]
     model = LineModel(np.zeros(width), np.zeros((2, 2)))
-    if len({y for y, _ in found}) < 2:
+    bad, good = ([run for y, run in found if y == label] for label in (0, 1))
+    if not bad or not good:
         model.weights[0] = 1.0  # nothing to tell apart: every line is content
         return model
-    x = [np.array(lines).reshape(-1, width) for _, lines in found]
-    text_of = np.repeat(np.arange(len(x)), [len(a) for a in x])
-    y, x = np.repeat([y for y, _ in found], [len(a) for a in x]), np.concatenate(x)
+    pages = [[(y, np.array(lines).reshape(-1, width)) for y, lines in page] for page in mixed_pages(bad, good)]
+    text_of = np.repeat(np.arange(len(pages)), [sum(len(lines) for _, lines in page) for page in pages])
+    y = np.concatenate([np.full(len(lines), label) for page in pages for label, lines in page])
+    x = np.concatenate([lines for page in pages for _, lines in page])
     squares = [np.full(width, 1e-8), np.full((2, 2), 1e-8)]
     for _ in range(rounds):  # ascent with a step of its own for each weight
         for part, g, s in zip((model.weights, model.moves), model.gradient(x, text_of, y), squares, strict=True):

@@ -91,19 +91,23 @@ def features(kind: str, span: str, before: str, after: str) -> list[float]:
 def rewritten(kind: str, span: str, turn: int) -> str:
     """The same value written in a way that the exact patterns miss: still personal, so it teaches the model."""
     if kind == "email":
-        return span.replace("@", (" (at) ", "[at]", "(at)")[turn % 3])
+        name, host = span.split("@", 1)
+        return f"{name} (at) {host.replace('.', ' (dot) ')}" if turn % 2 else f"{name}[at]{host}"
     if kind == "phone":
         return span.lstrip("+")
     return span.replace(".", " . ") if kind == "ip" else span.replace(" ", ".")
 
 
 def training_rows(text: str) -> list[list[float]]:
-    """Features and label of the spans of one text: confirmed ones, their other writings, and look-alikes that no pattern confirms."""
+    """Features and label of the spans of one text: confirmed ones, their other writings, and numbers that no pattern confirms.
+
+    Disguised addresses in the text are left out: nothing says that they are not personal.
+    """
     rows, known = [], confirmed_spans(text)
     for turn, (kind, a, b) in enumerate(known):
         before, after = text[max(0, a - BEFORE) : a], text[b : b + 1]
         rows += [[*features(kind, s, before, after), 1.0] for s in (text[a:b], rewritten(kind, text[a:b], turn))]
-    for kind, a, b in outside(candidate_spans(text), known):
+    for kind, a, b in outside([s for s in candidate_spans(text) if s[0] != "email"], known):
         rows.append([*features(kind, text[a:b], text[max(0, a - BEFORE) : a], text[b : b + 1]), 0.0])
     return rows
 
@@ -117,8 +121,9 @@ def outside(spans: list[Span], taken: list[Span]) -> list[Span]:
     return [s for s in spans if not (i := int(np.searchsorted(starts, s[2]))) or ends[i - 1] <= s[1]]
 
 
-def fit_span_model(documents: DataFrame, text: str = "text", sample_texts: int = 20_000, precision: float = 0.95) -> tuple[BoostedTrees, float]:
-    """Fit the trees and their threshold on spans of about ``sample_texts`` texts (all texts, if fewer).
+def fit_span_model(documents: DataFrame, text: str = "text", sample_texts: int = 20_000, sample_spans: int = 100_000, precision: float = 0.95) -> tuple[BoostedTrees, float]:
+    """Fit the trees and their threshold on spans of about ``sample_texts`` texts (all texts, if fewer),
+    at most ``sample_spans`` of them, drawn by a hash.
 
     The threshold is the lowest score at which, on spans kept out of the fit,
     at least ``precision`` of the spans above it are personal data.
@@ -132,7 +137,7 @@ def fit_span_model(documents: DataFrame, text: str = "text", sample_texts: int =
             found = [r for t in texts.to_pylist() for r in training_rows(t)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64()))], names=["row"])
 
-    table = np.array(sorted(r.row for r in chosen.mapInArrow(gather, "row array<double>").limit(20 * sample_texts).collect()))
+    table = np.array(sorted(r.row for r in chosen.mapInArrow(gather, "row array<double>").orderBy(F.xxhash64("row")).limit(sample_spans).collect()))
     if not len(table):
         return BoostedTrees(), 1.0
     held = np.arange(len(table)) % 4 == 0
