@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from mrrkit.operators import enrich, privacy, quality, star
 from mrrkit.plans.build import Models, StoredFacts, Warehouse, load_stamp, rebuild_cohorts, report_views
-from mrrkit.session import checkpoint_dir
 from mrrkit.sources import tables
 
 PAYMENT_KEYS = ["payment_id"]
@@ -202,26 +201,27 @@ def backfill_payments_by_month(spark: SparkSession, models: Models, wh: Warehous
     incremental path: each month's load sees payments up to its last day and
     merges the rows after the stored high-water day.
 
-    The full fact is built once and checkpointed; each monthly load filters it.
+    The full fact is built once, by month, so each monthly load reads only
+    the months after the stored mark.
     """
-    checkpoint_dir(spark)
-    full = models.payments_fact(F.lit(None).cast("timestamp")).checkpoint()
-    span = full.agg(F.min("paid_date"), F.max("paid_date")).first()
-    if span[0] is None:
-        return tables.replace_table(spark, full.where(F.lit(False)), wh.payments_fact, month_col="paid_date")
-    month = span[0].replace(day=1)
-    while month <= span[1]:
-        nxt = (month + dt.timedelta(days=32)).replace(day=1)
-        end = nxt - dt.timedelta(days=1)
+    draft = tables.write_version(spark, models.payments_fact(F.lit(None).cast("timestamp")), wh.payments_fact, "paid_date")
+    full = spark.table(draft)
+    first, last = full.agg(F.min("paid_date"), F.max("paid_date")).first()
+    month = first.replace(day=1) if first else None
+    if month is None:
+        tables.replace_table(spark, full.where(F.lit(False)).drop(tables.PART_COL), wh.payments_fact, month_col="paid_date")
+    while month and month <= last:
         stamp = load_stamp(spark)
-        upto = full.where(F.col("paid_date") <= F.lit(end)).withColumn("loaded_at", stamp)
-        if not tables.table_exists(spark, wh.payments_fact):
-            tables.replace_table(spark, upto, wh.payments_fact, month_col="paid_date")
-        else:
-            mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
-            batch = upto.where(F.lit(False)) if mark is None else upto.where(F.col("paid_date") > F.lit(mark))
-            tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
-        month = nxt
+        mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
+        upto = full.where(F.col(tables.PART_COL) <= F.lit(month))
+        if mark:
+            upto = upto.where((F.col(tables.PART_COL) >= F.lit(mark.replace(day=1))) & (F.col("paid_date") > F.lit(mark)))
+        elif tables.table_exists(spark, wh.payments_fact):
+            upto = upto.where(F.lit(False))
+        batch = upto.drop(tables.PART_COL).withColumn("loaded_at", stamp)
+        tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
+        month = (month + dt.timedelta(days=32)).replace(day=1)
+    tables.discard_version(spark, draft)
     return tables.read_table(spark, wh.payments_fact)
 
 
