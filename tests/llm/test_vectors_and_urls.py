@@ -43,3 +43,10 @@ def test_urls_follow_the_longest_rule_else_the_model(spark):
     assert got[:4] == [("www.a.org", "/x", "org/", "allow"), ("example.org", "/es/1", "example.org/es/", "block"), ("m.example.org", "/en/12", "example.org/en/1", "block"), ("b.com", "/de/1", "com/de/", "block")]
     assert got[4][:3] == ("org", "", None) and got[5][:3] == got[6][:3] == ("", "", None)
     assert [g[3] for g in got[7:]] == ["block", "allow"]
+
+
+def test_the_nearest_of_very_many_lists_are_merged(spark):
+    lists = [(7, [(float(i % 50 + 1), i % 50), (60.0, 7)], False) for i in range(30_000)] + [(7, [(0.5, 90), (1.5, 0)], True), (8, [], True), (9, [(2.0, 7)], True)]
+    merged = neighbours.merge_near(spark.createDataFrame(lists, f"node long, near {neighbours.NEAR}, old boolean"), 3)
+    got = {r.node: ([(n.d, n.id) for n in r.near], r.changed) for r in merged.collect()}
+    assert got == {7: ([(0.5, 90), (1.0, 0), (2.0, 1)], True), 8: ([], False), 9: ([(2.0, 7)], False)}
