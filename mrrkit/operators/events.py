@@ -18,7 +18,8 @@ from mrrkit.functions import columns as C
 
 def row_digest(df: DataFrame) -> F.Column:
     """SHA-256 of every column of a row (variants as JSON text, times to the
-    microsecond); equal rows, and only equal rows in practice, share a digest."""
+    microsecond) as hexadecimal text; equal rows, and only equal rows in
+    practice, share a digest."""
 
     def part(f: T.StructField) -> F.Column:
         if isinstance(f.dataType, T.VariantType):
@@ -32,8 +33,8 @@ def row_digest(df: DataFrame) -> F.Column:
 
 
 def distinct_events(stage_events: DataFrame, *cols: str) -> DataFrame:
-    """One row per distinct staged event, carrying ``cols`` and the digest."""
-    return stage_events.select(*cols, row_digest(stage_events).alias("_row")).distinct()
+    """One row per distinct staged event, carrying ``cols`` and the digest's bytes."""
+    return stage_events.select(*cols, F.unhex(row_digest(stage_events)).alias("_row")).distinct()
 
 
 def daily_active_users(stage_events: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Features are built with grouped aggregates and per-account windows bounded
 by the time span (one row per account and month), so a very large account
 costs one task a few dozen rows, never its raw history.  Models are fitted
 with Spark MLlib (logistic regression, k-means) or with SQL regression
-aggregates, all on the executors.
+aggregates, all on the executors.  Fitting and scoring pass over the features
+several times, so these are stored once in the shared folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from mrrkit.functions import columns as C
 from mrrkit.operators.events import distinct_events
 from mrrkit.operators import enrich
+from mrrkit.session import computed_once
 
 
 def _probability(predictions: DataFrame) -> F.Column:
@@ -237,11 +239,17 @@ def account_usage_features(
     used = distinct_events(
         stage_events.where(F.col("user_id").isNotNull()), "user_id", "session_id", "event_ts", "event_name"
     )
-    ev = used.groupBy("user_id").agg(
+    # Distinct counts repeat their input for each counted column: count within sessions and days first.
+    daily = used.groupBy("user_id", "session_id", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
+        F.count("event_name").alias("named"),
+        F.count_if(F.col("event_name") == F.lit("API_CALL")).alias("api_calls"),
+    )
+    ev = daily.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct(F.to_date("event_ts")).alias("active_days"),
-        F.avg((F.col("event_name") == F.lit("API_CALL")).cast("double")).alias("api_share"),
+        F.count_distinct("day").alias("active_days"),
+        (F.sum("api_calls") / F.nullif(F.sum("named"), F.lit(0))).alias("api_share"),
     )
     mrr = user_mrr.groupBy("user_id").agg(F.avg(F.col("mrr_net_usd").cast("double")).alias("mrr"))
     rev = lifetime.select("user_id", F.col("net_revenue").cast("double").alias("revenue"))
@@ -261,6 +269,7 @@ def account_usage_segments(features: DataFrame, k: int = 4, seed: int = 7) -> Da
     """k-means segments over standardized usage and revenue features."""
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+    features = computed_once(features.sortWithinPartitions("user_id"), "usage-features")  # one order, so one outcome
     model = Pipeline(stages=[assembler, scaler, KMeans(k=k, seed=seed, predictionCol="segment")]).fit(features)
     return model.transform(features).select(
         "user_id", F.col("segment").cast("int"), "events", "sessions", "active_days", "api_share", "mrr", "revenue"

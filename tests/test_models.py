@@ -69,3 +69,13 @@ def test_usage_segments_cover_every_account_once(spark, source_dir):
     again = analysis.account_usage_segments(spark, source_dir).toPandas()
     merged = seg.merge(again, on="user_id")
     assert (merged.segment_x == merged.segment_y).all()
+
+
+def reads_only(rows, features: str) -> bool:
+    """Whether the rows come from stored features, so that nothing before them runs again."""
+    files = rows.inputFiles()
+    return bool(files) and all(f"/{features}-" in file for file in files)
+
+
+def test_usage_features_are_computed_once(spark, source_dir):
+    assert reads_only(analysis.account_usage_segments(spark, source_dir), "usage-features")
