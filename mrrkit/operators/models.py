@@ -204,7 +204,7 @@ def payment_failure_model(
 ) -> DataFrame:
     """Failure probability of the charges in the last ``holdout_months``
     months, from a logistic regression fitted on all earlier charges."""
-    feats = payment_failure_features(latest, subscriptions, plans)
+    feats = computed_once(payment_failure_features(latest, subscriptions, plans), "payment-failure-features")
     last = feats.agg(F.max("month")).first()[0]
     if last is None:
         return feats.select("payment_id", "paid_date", F.lit(0.0).alias("failure_probability")).where(F.lit(False))

@@ -79,3 +79,7 @@ def reads_only(rows, features: str) -> bool:
 
 def test_usage_features_are_computed_once(spark, source_dir):
     assert reads_only(analysis.account_usage_segments(spark, source_dir), "usage-features")
+
+
+def test_failure_features_are_computed_once(spark, source_dir):
+    assert reads_only(analysis.payment_failure_model(spark, source_dir), "payment-failure-features")
