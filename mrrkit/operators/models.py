@@ -47,15 +47,14 @@ def churn_features(enriched: DataFrame, stage_events: DataFrame, before: dt.date
     price = C.monthly_price("billing_period", "list_price_usd")
     amount = C.apply_discount(price, "discount_pct")
     month = C.month_start("paid_date")
-    paid = pay.where((F.col("payment_status") == F.lit(C.PAID)) & amount.isNotNull())
-    mrr = paid.groupBy("user_id", month.alias("month")).agg(
-        F.sum(amount).cast("double").alias("mrr"),
-        F.sum(F.when(F.col("billing_period") == F.lit(C.YEARLY), amount).otherwise(0)).cast("double").alias("yearly"),
-    )
-    outcomes = pay.groupBy("user_id", month.alias("month")).agg(
+    paid = (F.col("payment_status") == F.lit(C.PAID)) & amount.isNotNull()
+    yearly = F.when(F.col("billing_period") == F.lit(C.YEARLY), amount).otherwise(0)
+    mrr = pay.groupBy("user_id", month.alias("month")).agg(
+        F.sum(F.when(paid, amount)).cast("double").alias("mrr"),
+        F.sum(F.when(paid, yearly)).cast("double").alias("yearly"),
         F.count_if(F.col("payment_status") == F.lit(C.FAILED)).alias("failed_charges"),
         F.count_if(F.col("payment_status") == F.lit(C.REFUNDED)).alias("refunded_charges"),
-    )
+    ).where(F.col("mrr").isNotNull())
     ev = (
         stage_events.where(F.col("event_ts") < F.lit(before).cast("timestamp_ntz"))
         .where(F.col("user_id").isNotNull())
@@ -73,8 +72,7 @@ def churn_features(enriched: DataFrame, stage_events: DataFrame, before: dt.date
     )
     consecutive = F.coalesce(F.col("prev_month") == F.add_months("month", -1), F.lit(False))
     return (
-        rows.join(outcomes, ["user_id", "month"], "left")
-        .join(ev, ["user_id", "month"], "left")
+        rows.join(ev, ["user_id", "month"], "left")
         .select(
             "user_id",
             "month",
@@ -84,8 +82,8 @@ def churn_features(enriched: DataFrame, stage_events: DataFrame, before: dt.date
             (F.col("mrr") - F.when(consecutive, F.col("prev_mrr")).otherwise(0)).alias("mrr_change"),
             C.month_diff("first_month", "month").cast("double").alias("tenure_months"),
             F.col("months_last_6").cast("double"),
-            F.coalesce("failed_charges", F.lit(0)).cast("double").alias("failed_charges"),
-            F.coalesce("refunded_charges", F.lit(0)).cast("double").alias("refunded_charges"),
+            F.col("failed_charges").cast("double"),
+            F.col("refunded_charges").cast("double"),
             F.coalesce("events", F.lit(0)).cast("double").alias("events"),
             F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
         )
@@ -117,10 +115,10 @@ def churn_risk_scores(
     """
     before = (score_month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     first_train = (F.add_months(F.lit(score_month), -train_months))
-    feats = churn_features(enriched, stage_events, before)
-    labelled = feats.join(
-        churn_labels(user_mrr.where(F.col("mrr_month") < F.lit(before))), ["user_id", "month"], "inner"
-    ).where((F.col("month") < F.lit(score_month)) & (F.col("month") >= first_train))
+    labels = churn_labels(user_mrr.where(F.col("mrr_month") < F.lit(before)))
+    feats = churn_features(enriched, stage_events, before).join(labels, ["user_id", "month"], "left")
+    feats = computed_once(feats.where((F.col("month") <= F.lit(score_month)) & (F.col("month") >= first_train)), "churn-features")
+    labelled = feats.where((F.col("month") < F.lit(score_month)) & F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=100, regParam=0.0)]).fit(labelled)
     scored = model.transform(feats.where(F.col("month") == F.lit(score_month)))

@@ -83,3 +83,7 @@ def test_usage_features_are_computed_once(spark, source_dir):
 
 def test_failure_features_are_computed_once(spark, source_dir):
     assert reads_only(analysis.payment_failure_model(spark, source_dir), "payment-failure-features")
+
+
+def test_churn_features_are_computed_once(spark, source_dir):
+    assert reads_only(analysis.churn_risk_scores(spark, source_dir), "churn-features")
