@@ -70,22 +70,22 @@ def stage_events_continuously(
 def update_daily_active_users(spark: SparkSession, batch: DataFrame, seen_table: str, result_table: str) -> None:
     """Record the batch's distinct events and recompute the days it touched.
 
-    ``seen`` holds (day, account, row digest) of every distinct event so far;
+    ``seen`` holds (day, account, bytes of the row digest) of every distinct event so far;
     only the days in the batch are re-aggregated and replaced in the result.
     A batch that is replayed after a stop brings no new events, but its days
     are aggregated all the same, as the stop may have come before that.
     """
     staged = staging.stage_events(batch)
     rows = staged.select(
-        F.to_date("event_ts").alias("day"), "user_id", events.row_digest(staged).alias("_row")
+        F.to_date("event_ts").alias("day"), "user_id", F.unhex(events.row_digest(staged)).alias("_digest")
     ).distinct()
-    days = [r[0] for r in rows.select("day").distinct().collect()]
+    days = [r[0] for r in staged.select(F.to_date("event_ts")).distinct().collect()]
     if not days:
         return
     stored = _stored_in_months(spark, seen_table, sorted({d.replace(day=1) for d in days}))
     if stored is not None:
-        rows = rows.join(stored.select("_row"), "_row", "left_anti")
-    tables.merge_into_table(spark, rows, seen_table, ["_row"], "day")
+        rows = rows.join(stored.select("_digest"), "_digest", "left_anti")
+    tables.merge_into_table(spark, rows, seen_table, ["_digest"], "day")
     seen = tables.read_table(spark, seen_table, keep_partition=True).where(
         F.col(tables.PART_COL).isin(sorted({d.replace(day=1) for d in days})) & F.col("day").isin(days)
     )

@@ -95,3 +95,11 @@ def test_an_event_id_that_returns_in_another_month_keeps_its_first_row(spark):
     events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), table)
     events.merge_staged_events(spark, _events(spark, ("e1", "1", "2024-03-01 09:00:00", "2024-03-01")), table)
     assert [r.event_ts.month for r in tables.read_table(spark, table).collect()] == [2]
+
+
+def test_seen_events_are_kept_as_digest_bytes(spark):
+    from mrrkit.streaming import events
+
+    database = job_database(spark, "seen-events")
+    events.update_daily_active_users(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), f"{database}.seen", f"{database}.days")
+    assert [len(r._digest) for r in tables.read_table(spark, f"{database}.seen").select("_digest").collect()] == [32]
