@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions import columns as C
 from mrrkit.operators import enrich, staging
+from mrrkit.session import computed_once
 from mrrkit.sources import tables
 from mrrkit.streaming.arrivals import run_until_caught_up
 
@@ -64,7 +65,7 @@ def merge_payment_batch(
     is replayed, because it was stopped between the two tables, finds nothing
     newer any more but still refreshes those months.
     """
-    newer = newer_payments(spark, batch, table)
+    newer = computed_once(newer_payments(spark, batch, table), "newer-payments")
     noted = f"{revenue_table}_changed_months"
     if revenue_table is not None:
         months = _touched_months(spark, newer, table).select(F.lit(batch_id).cast("long").alias("batch_id"), "month")

@@ -103,3 +103,11 @@ def test_seen_events_are_kept_as_digest_bytes(spark):
     database = job_database(spark, "seen-events")
     events.update_daily_active_users(spark, _events(spark, ("e1", "1", "2024-02-01 09:00:00", "2024-02-01")), f"{database}.seen", f"{database}.days")
     assert [len(r._digest) for r in tables.read_table(spark, f"{database}.seen").select("_digest").collect()] == [32]
+
+
+def test_newer_payments_are_computed_once_for_each_batch(spark, monkeypatch):
+    merged = []
+    monkeypatch.setattr(tables, "merge_into_table", lambda spark, rows, *more: merged.extend(rows.inputFiles()))
+    batch = spark.read.parquet(f"{data_dir('sf0.001')}/raw_payments.parquet")
+    payments.merge_payment_batch(spark, batch, 0, f"{job_database(spark, 'newer')}.latest")
+    assert merged and all("/newer-payments-" in file for file in merged)
