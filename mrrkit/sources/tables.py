@@ -158,10 +158,14 @@ def merge_into_table(
     hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
     if any(times > 1 for _, times in hits):
         raise MergeError("the batch holds a stored key more than once; nothing was merged")
-    touched |= {month for month, _ in hits}
+    hit = {month for month, _ in hits}
+    touched |= hit
     kept = {m: folder for m, folder in _month_folders(spark, name).items() if m not in touched} if same_columns else {}
     changing = stored.where(in_months(touched)) if same_columns else sync_schema(stored, b)
-    merged = changing.join(batch_keys, keys, "left_anti").unionByName(b).select(*b.columns)
+    if hit:  # only these months hold rows to replace; those of the others are taken over without a join
+        replaced = changing.where(in_months(hit)).join(batch_keys, keys, "left_anti")
+        changing = replaced.unionByName(changing.where(~in_months(hit)))
+    merged = changing.unionByName(b).select(*b.columns)
     return switch_version(spark, name, write_version(spark, merged, name, kept=kept))
 
 

@@ -111,3 +111,18 @@ def test_newer_payments_are_computed_once_for_each_batch(spark, monkeypatch):
     batch = spark.read.parquet(f"{data_dir('sf0.001')}/raw_payments.parquet")
     payments.merge_payment_batch(spark, batch, 0, f"{job_database(spark, 'newer')}.latest")
     assert merged and all("/newer-payments-" in file for file in merged)
+
+
+def test_a_merge_joins_only_months_with_rows_to_replace(spark, monkeypatch):
+    name, write, plans = f"{job_database(spark, 'merge')}.days", tables.write_version, []
+
+    def noted(spark, rows, *more, **kept):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return write(spark, rows, *more, **kept)
+
+    monkeypatch.setattr(tables, "write_version", noted)
+    for key, day in (("a", "2024-02-01"), ("b", "2024-02-02"), ("a", "2024-02-03")):
+        rows = spark.createDataFrame([(key, day)], "key string, day string").selectExpr("key", "cast(day as date) as day")
+        tables.merge_into_table(spark, rows, name, ["key"], "day")
+    assert ["LeftAnti" in plan for plan in plans] == [False, False, True]
+    assert sorted((r.key, r.day.day) for r in tables.read_table(spark, name).collect()) == [("a", 3), ("b", 2)]
