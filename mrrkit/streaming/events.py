@@ -33,6 +33,8 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, table: str) -> No
     rows without an id are kept once per distinct row.  An id may return with
     another event time, so its key is looked for in all stored months.
     """
+    if batch.isEmpty():
+        return
     staged = staging.stage_events(batch)
     digest = events.row_digest(staged)
     keyed = staged.select(
@@ -42,8 +44,6 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, table: str) -> No
     )
     earliest = Window.partitionBy("_key").orderBy(F.col("updated_at").asc_nulls_last(), F.col("_row"))
     first = keyed.withColumn("_rank", F.row_number().over(earliest)).where(F.col("_rank") == 1).drop("_rank")
-    if first.isEmpty():
-        return
     if tables.table_exists(spark, table):
         old = tables.read_table(spark, table).select("_key", F.col("updated_at").alias("_old"))
         first = (
