@@ -27,6 +27,7 @@ from mrrkit.session import checkpoint_dir
 
 PART_COL = "_month"
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"  # folder of rows without a month
+RUN = "mrrkit.finished_by_run"  # property of versions that a named run has written in full
 
 
 class MergeError(RuntimeError):
@@ -65,12 +66,13 @@ def in_months(months: set, col: str = PART_COL) -> F.Column:
 
 def write_version(
     spark: SparkSession, df: DataFrame, name: str, month_col: str | None = None,
-    kept: dict[dt.date | None, str] | None = None,
+    kept: dict[dt.date | None, str] | None = None, run: str | None = None,
 ) -> str:
     """Write rows to a new version of a table, partitioned by the month of
     ``month_col`` if given; it also takes over the folders of the months in
     ``kept``.  It is in the catalog before its first row is written, so that
-    what a stopped load left behind can be found."""
+    what a stopped load left behind can be found; once all rows are in it, it
+    is marked with the name of its ``run``, if that has one."""
     rows = df.withColumn(PART_COL, C.month_start(month_col)) if month_col else df
     version = f"{name}__{uuid.uuid4().hex[:12]}"
     database, table = version.rsplit(".", 1)
@@ -87,9 +89,21 @@ def write_version(
         quoted = lambda folder: folder.replace("\\", "\\\\").replace("'", "\\'")
         parts = [f"partition ({PART_COL} = {literal(month)}) location '{quoted(folder)}'" for month, folder in kept.items()]
         spark.sql(f"alter table {version} add {' '.join(parts)}")
+    if run:
+        spark.sql(f"alter table {version} set tblproperties ('{RUN}' = '{run}')")
     return version
 
 
+def finished_version(spark: SparkSession, name: str, run: str) -> str | None:
+    """The version of a table that the run of this name has written in full, if there is one."""
+    database, table = name.rsplit(".", 1)
+    for found in spark.catalog.listTables(database, f"{table}__*"):
+        version = f"{database}.{found.name}"
+        if (RUN, run) in {(r.key, r.value) for r in spark.sql(f"show tblproperties {version}").collect()}:
+            return version
+    return None
+
+
 def switch_version(spark: SparkSession, name: str, version: str) -> DataFrame:
     """Make ``version`` the rows of the table ``name``, in one change of the catalog."""
     columns = ", ".join(f"`{c}`" for c in spark.table(version).columns if c != PART_COL)
@@ -97,13 +111,18 @@ def switch_version(spark: SparkSession, name: str, version: str) -> DataFrame:
     return spark.table(name)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, month_col: str | None = None) -> DataFrame:
+def replace_table(
+    spark: SparkSession, df: DataFrame, name: str, month_col: str | None = None, run: str | None = None
+) -> DataFrame:
     """Rebuild a stored table in full from ``df`` and return it as read back.
 
     ``df`` may read the table itself.  With ``month_col`` the table is
-    partitioned by that column's month, which merges need.
+    partitioned by that column's month, which merges need.  If the ``run`` was
+    stopped after it had written all rows, they are made current and not
+    written again.
     """
-    return switch_version(spark, name, write_version(spark, df, name, month_col))
+    written = finished_version(spark, name, run) if run else None
+    return switch_version(spark, name, written or write_version(spark, df, name, month_col, run=run))
 
 
 def high_water_mark(spark: SparkSession, name: str, col: str) -> dt.date | None:

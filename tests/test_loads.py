@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mrrkit.plans import loads, loads_sql
+from mrrkit.session import job_database
+from mrrkit.sources import tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,3 +36,16 @@ def test_matches_reference_sql(spark, duck, source_dir, name, sql):
 def test_strict_load_stores_every_row_of_sound_tables(spark, source_dir):
     rows = loads.strict_staging_load(spark, source_dir).collect()
     assert len(rows) == 5 and all(r.raw_rows == r.stored_rows > 0 and r.unconvertible_values == 0 for r in rows)
+
+
+def test_rebuild_that_starts_again_takes_over_only_what_it_wrote_in_full(spark):
+    name = f"{job_database(spark, 'started_again')}.numbers"
+    broken = spark.range(5).select(F.expr("if(id < 4, id, raise_error('stopped while writing'))").cast("long").alias("id"))
+    tables.replace_table(spark, spark.range(3), name)
+    with pytest.raises(Exception, match="stopped while writing"):
+        tables.replace_table(spark, broken, name, run="first")
+    assert tables.finished_version(spark, name, "first") is None and tables.read_table(spark, name).count() == 3
+    tables.write_version(spark, spark.range(5), name, run="first")  # stopped before it became current
+    assert tables.read_table(spark, name).count() == 3
+    assert tables.replace_table(spark, broken, name, run="first").count() == 5
+    assert tables.replace_table(spark, spark.range(7), name, run="second").count() == 7
