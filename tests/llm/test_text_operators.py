@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrkit.llm import byte_bpe, compression_quality, jobs, line_quality, packing, personal_data, repeated_text, similarity_join, toxicity
+from mrrkit.llm.tables import Workspace
 
 COLUMNS = "doc_id long, text string, row string, key string"  # the last two clash with names used inside
 
@@ -204,6 +205,57 @@ def test_rare_toxic_words_count_however_many_others_there_are(spark):
     assert score[0] > score[1]
 
 
+def plain_letter_ratio(word: str, texts: list[tuple[str, int]]) -> float:
+    """The log-likelihood ratio of a word's letters by two Kneser-Ney models, by their definition."""
+    parts = lambda w: [w[max(0, i - toxicity.ORDER + 1) : i + 1] for i in range(1, len(w))]
+    marked = lambda w: toxicity.START + w + toxicity.END
+    uses = [[s for text, label in texts if label == y for w in set(text.split()) for s in parts(marked(w))] for y in (0, 1)]
+    ends = {s[i:] for s in uses[0] + uses[1] for i in range(len(s) - 1)}
+    before = [e[1:] for e in ends]
+
+    def smooth(s: str, seen: list[str], rest: float, strength: float) -> float:
+        after = [x for x in seen if x[:-1] == s[:-1] and len(x) == len(s)]
+        own = max(after.count(s) - toxicity.DISCOUNT, 0) + (strength + toxicity.DISCOUNT * len(set(after))) * rest
+        return own / (len(after) + strength) if after else rest
+
+    def continued(s: str) -> float:
+        return smooth(s, before, continued(s[1:]) if len(s) > 1 else 1 / len({b for b in before if len(b) == 1}), 0)
+
+    def chance(s: str, y: int) -> float:  # a letter that no word has is taken as very unlikely in either class
+        return smooth(s, uses[y], smooth(s, uses[0] + uses[1], continued(s[1:]) or 1e-9, 0), toxicity.STRENGTH)
+
+    return sum(np.log(chance(s, 1) / chance(s, 0)) for s in parts(marked(word)))
+
+
+def test_letter_ratios_equal_plain_kneser_ney_models(spark):
+    rng = random.Random(5)  # invented words
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randrange(1, 7)))
+    texts = [(" ".join(word("abcd" if i % 3 else "cdef") for _ in range(12)), int(i % 3 == 0)) for i in range(30)]
+    work = Workspace(spark, "toxicity-test")
+    words = toxicity.count_words(spark.createDataFrame(texts, "text string, label int"))
+    letters = toxicity.sequence_ratios(toxicity.kneser_ney_ratios(toxicity.count_sequences(words), work))
+    asked = ["a", "abcd", "fefefefe", "adfa", "cdcdcdx", "xyz", "bxa", texts[0][0].split()[0]]  # most are in no text
+    found = toxicity.letter_ratios(pa.array(asked), letters)
+    assert np.allclose(found, [plain_letter_ratio(w, texts) for w in asked], atol=1e-5)
+
+
+def test_every_word_moves_the_chance_of_being_toxic(spark):
+    rng = random.Random(6)  # invented words; those of toxic texts often begin with qrq
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    texts = [" ".join(["some", "words"] + [word() for _ in range(20)] + (["gentle"] if rng.random() < 0.5 else [])) for _ in range(300)]
+    texts += [" ".join(["some", "words"] + [word() for _ in range(20)] + ["qrq" + word() for _ in range(4)]) for _ in range(100)]
+    table = documents(spark, texts)
+    labels = table.select("doc_id", (F.col("doc_id") >= 300).cast("int").alias("toxic"))
+    asked = documents(spark, ["some words", "some gentle", "some qrqzzz", "some zzzzzz", "some words"])
+    every = []
+    for frequent in (1 << 20, 1):  # all words sent to the tasks, or nearly all joined
+        model = toxicity.fit_toxicity(table, labels, frequent=frequent)
+        every.append([r.score for r in toxicity.score_toxicity(asked, model).orderBy("doc_id").collect()])
+        neutral, gentle, unseen_toxic, unseen, again = every[-1]
+        assert gentle < neutral == again and gentle < unseen < unseen_toxic
+    assert np.allclose(*every, atol=1e-5)
+
+
 def test_classifiers_take_empty_tables_and_texts(spark):
     none = documents(spark, ["x"]).where("false")
     labels = spark.createDataFrame([(0, 1, 1)], "doc_id long, toxic int, quality int")
