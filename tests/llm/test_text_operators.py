@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,23 @@ def test_packing_keeps_every_token_once_and_all_limits(spark, limits):
         assert sum(n for _, n, _ in own) <= limits.tokens and len(own) <= limits.segments and sum(n for _, _, n in own) <= limits.loss_tokens
 
 
+def test_packing_holds_few_tokens_of_long_slices_at_once():
+    from tokenizers import Tokenizer
+
+    with open(jobs.tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    texts = [*(t or "" for t in made_up(20, 60)), *(" ".join(f"w{i * j % 3000}" for j in range(400)) for i in range(2500)), "long " * 150_000, ""]
+    encoder, column = packing.WordEncoder(spec), pa.array(texts, pa.large_string())
+    tracemalloc.start()
+    ends = [(len(ids), ids[-1:].tolist()) for ids in packing.text_ids(encoder, column)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20  # all 1.1 million words as ids at once take three times that
+    plain = Tokenizer.from_str(spec)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ends == [(len(ids), ids[-1:]) for ids in expected]
+
+
 def test_similarity_join_equals_all_pairs(spark):
     texts = made_up(3, 80)
     sets = []
