@@ -148,7 +148,7 @@ def sync_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_table(
-    spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str
+    spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str, stored_in: str | None = None
 ) -> DataFrame:
     """Create-or-merge: create the table from ``batch`` if it does not exist;
     otherwise replace stored rows whose key is in the batch by that key's
@@ -160,24 +160,35 @@ def merge_into_table(
     those where a batch key is stored now (a payment's date may move).  One
     look at the stored keys, which reads no other column, finds these and the
     refused ones.  A change of columns rewrites the whole table.
+
+    A caller that has looked up the stored keys itself saves this look: its
+    batch holds every key once, and its column ``stored_in``, which is not
+    stored, has ``struct(_month)`` of the stored row with the key, NULL for a
+    new key.
     """
     if not table_exists(spark, name):
         return replace_table(spark, batch, name, month_col)
     keys = list(keys)
     checkpoint_dir(spark)
-    b = batch.withColumn(PART_COL, C.month_start(month_col)).checkpoint()
+    looked_up = batch.withColumn(PART_COL, C.month_start(month_col)).checkpoint()
+    b = looked_up.drop(stored_in) if stored_in else looked_up
     stored = read_table(spark, name, keep_partition=True)
     columns = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
     same_columns = columns(stored) == columns(b)
-    touched = {r[0] for r in b.select(PART_COL).distinct().collect()}
+    months = looked_up.select(PART_COL, *[stored_in] * bool(stored_in)).distinct().collect()
+    touched = {r[0] for r in months}
     if same_columns and not touched:
         return read_table(spark, name)
 
-    batch_keys = b.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_times"))
-    hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
-    if any(times > 1 for _, times in hits):
-        raise MergeError("the batch holds a stored key more than once; nothing was merged")
-    hit = {month for month, _ in hits}
+    if stored_in:
+        batch_keys = looked_up.where(F.col(stored_in).isNotNull()).select(*keys)
+        hit = {r[1][0] for r in months if r[1] is not None}
+    else:
+        batch_keys = b.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_times"))
+        hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
+        if any(times > 1 for _, times in hits):
+            raise MergeError("the batch holds a stored key more than once; nothing was merged")
+        hit = {month for month, _ in hits}
     touched |= hit
     kept = {m: folder for m, folder in _month_folders(spark, name).items() if m not in touched} if same_columns else {}
     changing = stored.where(in_months(touched)) if same_columns else sync_schema(stored, b)

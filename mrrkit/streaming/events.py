@@ -31,7 +31,8 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, table: str) -> No
 
     An event id keeps its earliest-arrived row (smallest ``updated_at``);
     rows without an id are kept once per distinct row.  An id may return with
-    another event time, so its key is looked for in all stored months.
+    another event time, so its key is looked for in all stored months; this one
+    look also tells the merge which of them hold rows to replace.
     """
     if batch.isEmpty():
         return
@@ -40,18 +41,24 @@ def merge_staged_events(spark: SparkSession, batch: DataFrame, table: str) -> No
     keyed = staged.select(
         "*",
         F.when(F.col("event_id") == F.lit(C.SIN_EVENT), digest).otherwise(F.col("event_id")).alias("_key"),
-        digest.alias("_row"),
+        F.unhex(digest).alias("_row"),
     )
     earliest = Window.partitionBy("_key").orderBy(F.col("updated_at").asc_nulls_last(), F.col("_row"))
-    first = keyed.withColumn("_rank", F.row_number().over(earliest)).where(F.col("_rank") == 1).drop("_rank")
-    if tables.table_exists(spark, table):
-        old = tables.read_table(spark, table).select("_key", F.col("updated_at").alias("_old"))
-        first = (
-            first.join(old, "_key", "left")
-            .where(F.col("_old").isNull() | (F.col("updated_at") < F.col("_old")))
-            .drop("_old")
-        )
-    tables.merge_into_table(spark, first, table, ["_key"], "event_ts")
+    first = keyed.withColumn("_rank", F.row_number().over(earliest)).where(F.col("_rank") == 1)
+    kept = [*STAGED_EVENT_COLUMNS, "_key"]
+    if not tables.table_exists(spark, table):
+        tables.merge_into_table(spark, first.select(*kept), table, ["_key"], "event_ts")
+        return
+    old = tables.read_table(spark, table, keep_partition=True).select(
+        "_key", F.col("updated_at").alias("_old"), F.struct(tables.PART_COL).alias("_stored_in")
+    )
+    earlier = (
+        first.select(*kept)
+        .join(old, "_key", "left")
+        .where(F.col("_old").isNull() | (F.col("updated_at") < F.col("_old")))
+        .select(*kept, "_stored_in")  # a join puts its key first; the stored order stays
+    )
+    tables.merge_into_table(spark, earlier, table, ["_key"], "event_ts", stored_in="_stored_in")
 
 
 def stage_events_continuously(

@@ -97,6 +97,29 @@ def test_an_event_id_that_returns_in_another_month_keeps_its_first_row(spark):
     assert [r.event_ts.month for r in tables.read_table(spark, table).collect()] == [2]
 
 
+def test_an_earlier_delivery_that_arrives_later_replaces_its_row_and_leaves_other_months(spark, monkeypatch):
+    from mrrkit.streaming import events
+
+    table, write, kept_months = f"{job_database(spark, 'late-delivery')}.events", tables.write_version, []
+
+    def noted(*args, kept=None, **more):
+        kept_months.append(sorted(month.month for month in kept or {}))
+        return write(*args, kept=kept, **more)
+
+    monkeypatch.setattr(tables, "write_version", noted)
+    events.merge_staged_events(spark, _events(
+        spark, ("e1", "1", "2024-01-05 09:00:00", "2024-01-05"), ("e2", "1", "2024-02-01 09:00:00", "2024-02-09"),
+        ("e3", "1", "2024-02-02 09:00:00", None), (None, "1", "2024-02-03 09:00:00", "2024-02-03"),
+    ), table)
+    events.merge_staged_events(spark, _events(
+        spark, ("e2", "1", "2024-03-01 09:00:00", "2024-02-08"), ("e3", "1", "2024-03-02 09:00:00", "2024-03-02"),
+        (None, "1", "2024-02-03 09:00:00", "2024-02-03"), ("e1", "1", "2024-04-01 09:00:00", "2024-04-01"),
+    ), table)
+    assert kept_months == [[], [1]]
+    stored = {(r.event_id, r.event_ts.month) for r in tables.read_table(spark, table).collect()}
+    assert stored == {("E1", 1), ("E2", 3), ("E3", 3), ("_SIN_EVENT", 2)}
+
+
 def test_seen_events_are_kept_as_digest_bytes(spark):
     from mrrkit.streaming import events
 
