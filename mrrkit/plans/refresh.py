resume_interrupted_refresh: a restarted incremental run keeps what it wrote

Symptom: An incremental run that was stopped built and merged its payments and MRR again at every start, also those it had already written in full.
Evidence: With three stops, the same new payments were joined, looked up and written twice, and so was the new MRR.
Fix: An incremental run can have a name. What it has merged in full carries that name and becomes current when the run starts again, unless another load has changed the table since; such tables are loaded anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 918 s, shuffle 5.14 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.51 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 4272 -> 2999 s, shuffle 30.45 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 19.10 -> 15.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 982 -> 982 MB; with hot keys, at 1 GB of input CPU 1188 -> 857 s, shuffle 4.92 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -113,7 +113,7 @@ def mrr_batch_after(models: Models, mark: dt.date | None, stamp: Column) -> Data
     return star.mrr_fact(enrich.user_mrr(after), models.user_dimension, stamp)
 
 
-def load_payments_incremental(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
+def load_payments_incremental(spark: SparkSession, models: Models, wh: Warehouse, run: str | None = None) -> DataFrame:
     """Merge the payments fact rows after the stored high-water day.
 
     Without a stored table this is the first load and stores everything.
@@ -122,28 +122,37 @@ def load_payments_incremental(spark: SparkSession, models: Models, wh: Warehouse
     """
     stamp = load_stamp(spark)
     if not tables.table_exists(spark, wh.payments_fact):
-        return tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date")
+        return tables.replace_table(spark, models.payments_fact(stamp), wh.payments_fact, month_col="paid_date", run=run)
+    if run and (resumed := tables.resume_merge(spark, wh.payments_fact, run)) is not None:
+        return resumed
     mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
     batch = payments_batch_after(models, mark, stamp)
-    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
+    return tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date", run=run)
 
 
-def load_mrr_incremental(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
+def load_mrr_incremental(spark: SparkSession, models: Models, wh: Warehouse, run: str | None = None) -> DataFrame:
     """Merge the MRR fact rows for months after the stored latest month.
     A month already stored keeps its first, possibly partial, value."""
     stamp = load_stamp(spark)
     if not tables.table_exists(spark, wh.mrr_fact):
-        return tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, month_col="mrr_month")
+        return tables.replace_table(spark, models.mrr_fact(stamp), wh.mrr_fact, month_col="mrr_month", run=run)
+    if run and (resumed := tables.resume_merge(spark, wh.mrr_fact, run)) is not None:
+        return resumed
     mark = tables.high_water_mark(spark, wh.mrr_fact, "mrr_month")
     batch = mrr_batch_after(models, mark, stamp)
-    return tables.merge_into_table(spark, batch, wh.mrr_fact, MRR_KEYS, "mrr_month")
+    return tables.merge_into_table(spark, batch, wh.mrr_fact, MRR_KEYS, "mrr_month", run=run)
 
 
-def incremental_refresh(spark: SparkSession, models: Models, wh: Warehouse) -> None:
-    """The incremental run: both facts, then the cohort table from the stored MRR fact."""
-    load_payments_incremental(spark, models, wh)
-    load_mrr_incremental(spark, models, wh)
-    rebuild_cohorts(spark, models, wh)
+def incremental_refresh(spark: SparkSession, models: Models, wh: Warehouse, run: str | None = None) -> None:
+    """The incremental run: both facts, then the cohort table from the stored MRR fact.
+
+    A run that was stopped and starts again under the same ``run`` name, over
+    the same raw tables, makes current what it had written in full and goes on
+    from there.  Tables that another load has changed since are loaded anew.
+    """
+    load_payments_incremental(spark, models, wh, run)
+    load_mrr_incremental(spark, models, wh, run)
+    rebuild_cohorts(spark, models, wh, run and f"{run} over {tables.current_version(spark, wh.mrr_fact)}")
 
 
 def latest_payment_versions(models: Models) -> DataFrame:

@@ -28,6 +28,7 @@ from mrrkit.session import checkpoint_dir
 PART_COL = "_month"
 NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"  # folder of rows without a month
 RUN = "mrrkit.finished_by_run"  # property of versions that a named run has written in full
+REPLACES = "mrrkit.replaces"  # property of the same versions: the version that was current then
 
 
 class MergeError(RuntimeError):
@@ -38,7 +39,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _version(spark: SparkSession, name: str) -> str:
+def current_version(spark: SparkSession, name: str) -> str:
     """The table that the view ``name`` reads now."""
     text = spark.sql(f"describe extended {name}").where("col_name = 'View Text'").first()[1]
     return text.split()[-1]
@@ -46,12 +47,12 @@ def _version(spark: SparkSession, name: str) -> str:
 
 def read_table(spark: SparkSession, name: str, keep_partition: bool = False) -> DataFrame:
     """The rows of a stored table, with their month column if asked for."""
-    return spark.table(_version(spark, name) if keep_partition else name)
+    return spark.table(current_version(spark, name) if keep_partition else name)
 
 
 def _month_folders(spark: SparkSession, name: str) -> dict[dt.date | None, str]:
     """The months of a stored table and the folders that hold their rows."""
-    folders = {file.rsplit("/", 1)[0] for file in spark.table(_version(spark, name)).inputFiles()}
+    folders = {file.rsplit("/", 1)[0] for file in spark.table(current_version(spark, name)).inputFiles()}
     months = ((unquote(folder).rsplit("=", 1)[-1], unquote(folder)) for folder in folders)
     return {None if month == NULL_MONTH else dt.date.fromisoformat(month): folder for month, folder in months}
 
@@ -90,7 +91,8 @@ def write_version(
         parts = [f"partition ({PART_COL} = {literal(month)}) location '{quoted(folder)}'" for month, folder in kept.items()]
         spark.sql(f"alter table {version} add {' '.join(parts)}")
     if run:
-        spark.sql(f"alter table {version} set tblproperties ('{RUN}' = '{run}')")
+        replaced = current_version(spark, name) if table_exists(spark, name) else ""
+        spark.sql(f"alter table {version} set tblproperties ('{RUN}' = '{run}', '{REPLACES}' = '{replaced}')")
     return version
 
 
@@ -104,6 +106,17 @@ def finished_version(spark: SparkSession, name: str, run: str) -> str | None:
     return None
 
 
+def resume_merge(spark: SparkSession, name: str, run: str) -> DataFrame | None:
+    """Make current what the run of this name merged into a table before it was
+    stopped; None if it has not written that in full, or if another load has
+    changed the table since."""
+    version = finished_version(spark, name, run)
+    if version is None:
+        return None
+    replaced = {r.key: r.value for r in spark.sql(f"show tblproperties {version}").collect()}.get(REPLACES)
+    return switch_version(spark, name, version) if current_version(spark, name) in (version, replaced) else None
+
+
 def switch_version(spark: SparkSession, name: str, version: str) -> DataFrame:
     """Make ``version`` the rows of the table ``name``, in one change of the catalog."""
     columns = ", ".join(f"`{c}`" for c in spark.table(version).columns if c != PART_COL)
@@ -148,7 +161,8 @@ def sync_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_table(
-    spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str, stored_in: str | None = None
+    spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str, stored_in: str | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Create-or-merge: create the table from ``batch`` if it does not exist;
     otherwise replace stored rows whose key is in the batch by that key's
@@ -164,10 +178,10 @@ def merge_into_table(
     A caller that has looked up the stored keys itself saves this look: its
     batch holds every key once, and its column ``stored_in``, which is not
     stored, has ``struct(_month)`` of the stored row with the key, NULL for a
-    new key.
+    new key.  With the name of a ``run``, ``resume_merge`` can finish the merge.
     """
     if not table_exists(spark, name):
-        return replace_table(spark, batch, name, month_col)
+        return replace_table(spark, batch, name, month_col, run)
     keys = list(keys)
     checkpoint_dir(spark)
     looked_up = batch.withColumn(PART_COL, C.month_start(month_col)).checkpoint()
@@ -196,7 +210,7 @@ def merge_into_table(
         replaced = changing.where(in_months(hit)).join(batch_keys, keys, "left_anti")
         changing = replaced.unionByName(changing.where(~in_months(hit)))
     merged = changing.unionByName(b).select(*b.columns)
-    return switch_version(spark, name, write_version(spark, merged, name, kept=kept))
+    return switch_version(spark, name, write_version(spark, merged, name, kept=kept, run=run))
 
 
 def discard_version(spark: SparkSession, version: str) -> None:
@@ -217,7 +231,7 @@ def empty_former_versions(spark: SparkSession, name: str) -> None:
     folders with each other.
     """
     database, table = name.rsplit(".", 1)
-    current = _version(spark, name)
+    current = current_version(spark, name)
     for found in spark.catalog.listTables(database, f"{table}__*"):
         version = f"{database}.{found.name}"
         if version == current:

@@ -49,3 +49,18 @@ def test_rebuild_that_starts_again_takes_over_only_what_it_wrote_in_full(spark):
     assert tables.read_table(spark, name).count() == 3
     assert tables.replace_table(spark, broken, name, run="first").count() == 5
     assert tables.replace_table(spark, spark.range(7), name, run="second").count() == 7
+
+
+def test_merge_that_starts_again_is_not_taken_over_after_another_load(spark, monkeypatch):
+    name = f"{job_database(spark, 'merged_again')}.days"
+    rows = lambda *days: spark.createDataFrame([(d,) for d in days], "day string").selectExpr("day as key", "cast(day as date) as day")
+    merge = lambda days, run: tables.merge_into_table(spark, days, name, ["key"], "day", run=run)
+    merge(rows("2024-01-01"), "first")
+    monkeypatch.setattr(tables, "switch_version", lambda *args: None)  # stopped before the new version became current
+    merge(rows("2024-02-01"), "second")
+    monkeypatch.undo()
+    assert tables.read_table(spark, name).count() == 1 and tables.resume_merge(spark, name, "third") is None
+    assert tables.resume_merge(spark, name, "second").count() == 2
+    assert tables.resume_merge(spark, name, "second").count() == 2
+    merge(rows("2024-03-01"), "third")
+    assert tables.resume_merge(spark, name, "second") is None and tables.read_table(spark, name).count() == 3
