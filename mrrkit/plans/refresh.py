backfill_by_month: merges search only months with payments that return

Symptom: Every monthly load of a back-fill searched the payment ids of all months stored before it, so the rows read grew with the number of months.
Evidence: 129,455 payments over 48 months took 2.64 million rows read, most of them stored ids that no later month holds.
Fix: The full fact, which is built first, tells once which payments return in a later month and where they were before; a merge searches only those months. If the table holds rows from before the back-fill, all its months are searched as before. The span of months is read from the folders, not from the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1229 -> 861 s, shuffle 4.82 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 1.92 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 4842 -> 2618 s, shuffle 39.23 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 27.42 -> 11.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1219 -> 905 s, shuffle 4.47 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 1.82 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -205,20 +205,40 @@ def upsert_mrr_from_month(spark: SparkSession, models: Models, wh: Warehouse, fi
     return tables.merge_into_table(spark, batch, wh.mrr_fact, MRR_KEYS, "mrr_month")
 
 
+def months_of_returning_payments(payments: DataFrame) -> dict[dt.date, set[dt.date]]:
+    """For the months of a month-partitioned table that hold payments which an
+    earlier month holds too: these earlier months."""
+    months = payments.groupBy(*PAYMENT_KEYS).agg(F.collect_set(tables.PART_COL).alias("months")).where(F.size("months") > 1)
+    pairs = (
+        months.select("months", F.explode("months").alias("month"))
+        .select("month", F.explode("months").alias("earlier"))
+        .where(F.col("earlier") < F.col("month"))
+        .distinct()
+    )
+    found: dict[dt.date, set[dt.date]] = {}
+    for month, earlier in pairs.collect():
+        found.setdefault(month, set()).add(earlier)
+    return found
+
+
 def backfill_payments_by_month(spark: SparkSession, models: Models, wh: Warehouse) -> DataFrame:
     """Load the payments fact month by month in calendar order through the
     incremental path: each month's load sees payments up to its last day and
     merges the rows after the stored high-water day.
 
     The full fact is built once, by month, so each monthly load reads only
-    the months after the stored mark.
+    the months after the stored mark.  It also tells which payments return in
+    a later month: a table that starts empty is searched for these only.
     """
+    returning = None
     draft = tables.write_version(spark, models.payments_fact(F.lit(None).cast("timestamp")), wh.payments_fact, "paid_date")
     full = spark.table(draft)
-    first, last = full.agg(F.min("paid_date"), F.max("paid_date")).first()
-    month = first.replace(day=1) if first else None
+    months = [month for month in tables.month_folders(full) if month]
+    month, last = min(months, default=None), max(months, default=None)
     if month is None:
         tables.replace_table(spark, full.where(F.lit(False)).drop(tables.PART_COL), wh.payments_fact, month_col="paid_date")
+    elif not tables.table_exists(spark, wh.payments_fact):
+        returning = months_of_returning_payments(full)
     while month and month <= last:
         stamp = load_stamp(spark)
         mark = tables.high_water_mark(spark, wh.payments_fact, "paid_date")
@@ -228,7 +248,8 @@ def backfill_payments_by_month(spark: SparkSession, models: Models, wh: Warehous
         elif tables.table_exists(spark, wh.payments_fact):
             upto = upto.where(F.lit(False))
         batch = upto.drop(tables.PART_COL).withColumn("loaded_at", stamp)
-        tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date")
+        look_in = None if returning is None else returning.get(month, set())
+        tables.merge_into_table(spark, batch, wh.payments_fact, PAYMENT_KEYS, "paid_date", look_in=look_in)
         month = (month + dt.timedelta(days=32)).replace(day=1)
     tables.discard_version(spark, draft)
     return tables.read_table(spark, wh.payments_fact)

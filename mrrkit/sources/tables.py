@@ -50,9 +50,9 @@ def read_table(spark: SparkSession, name: str, keep_partition: bool = False) ->
     return spark.table(current_version(spark, name) if keep_partition else name)
 
 
-def _month_folders(spark: SparkSession, name: str) -> dict[dt.date | None, str]:
-    """The months of a stored table and the folders that hold their rows."""
-    folders = {file.rsplit("/", 1)[0] for file in spark.table(current_version(spark, name)).inputFiles()}
+def month_folders(version: DataFrame) -> dict[dt.date | None, str]:
+    """The months of a month-partitioned version of a table and the folders that hold their rows."""
+    folders = {file.rsplit("/", 1)[0] for file in version.inputFiles()}
     months = ((unquote(folder).rsplit("=", 1)[-1], unquote(folder)) for folder in folders)
     return {None if month == NULL_MONTH else dt.date.fromisoformat(month): folder for month, folder in months}
 
@@ -144,10 +144,11 @@ def high_water_mark(spark: SparkSession, name: str, col: str) -> dt.date | None:
     month only."""
     if not table_exists(spark, name):
         return None
-    months = [month for month in _month_folders(spark, name) if month is not None]
+    stored = read_table(spark, name, keep_partition=True)
+    months = [month for month in month_folders(stored) if month is not None]
     if not months:
         return None
-    newest = read_table(spark, name, keep_partition=True).where(F.col(PART_COL) == F.lit(max(months)))
+    newest = stored.where(F.col(PART_COL) == F.lit(max(months)))
     return newest.agg(F.max(col)).first()[0]
 
 
@@ -162,7 +163,7 @@ def sync_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_into_table(
     spark: SparkSession, batch: DataFrame, name: str, keys: Sequence[str], month_col: str, stored_in: str | None = None,
-    run: str | None = None,
+    run: str | None = None, look_in: set[dt.date] | None = None,
 ) -> DataFrame:
     """Create-or-merge: create the table from ``batch`` if it does not exist;
     otherwise replace stored rows whose key is in the batch by that key's
@@ -178,7 +179,9 @@ def merge_into_table(
     A caller that has looked up the stored keys itself saves this look: its
     batch holds every key once, and its column ``stored_in``, which is not
     stored, has ``struct(_month)`` of the stored row with the key, NULL for a
-    new key.  With the name of a ``run``, ``resume_merge`` can finish the merge.
+    new key.  One that knows the only months in which keys of the batch can be
+    stored gives them as ``look_in``; no other month is searched then.  With
+    the name of a ``run``, ``resume_merge`` can finish the merge.
     """
     if not table_exists(spark, name):
         return replace_table(spark, batch, name, month_col, run)
@@ -199,12 +202,13 @@ def merge_into_table(
         hit = {r[1][0] for r in months if r[1] is not None}
     else:
         batch_keys = b.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_times"))
-        hits = stored.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
+        searched = stored if look_in is None else stored.where(in_months(look_in))
+        hits = searched.select(*keys, PART_COL).join(batch_keys, keys).groupBy(PART_COL).agg(F.max("_times")).collect()
         if any(times > 1 for _, times in hits):
             raise MergeError("the batch holds a stored key more than once; nothing was merged")
         hit = {month for month, _ in hits}
     touched |= hit
-    kept = {m: folder for m, folder in _month_folders(spark, name).items() if m not in touched} if same_columns else {}
+    kept = {m: folder for m, folder in month_folders(stored).items() if m not in touched} if same_columns else {}
     changing = stored.where(in_months(touched)) if same_columns else sync_schema(stored, b)
     if hit:  # only these months hold rows to replace; those of the others are taken over without a join
         replaced = changing.where(in_months(hit)).join(batch_keys, keys, "left_anti")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from mrrkit.plans import loads, loads_sql
+from mrrkit.plans import loads, loads_sql, refresh
+from mrrkit.plans.build import Warehouse
 from mrrkit.session import job_database
 from mrrkit.sources import tables
 from tests.oracle import assert_same
@@ -64,3 +67,41 @@ def test_merge_that_starts_again_is_not_taken_over_after_another_load(spark, mon
     assert tables.resume_merge(spark, name, "second").count() == 2
     merge(rows("2024-03-01"), "third")
     assert tables.resume_merge(spark, name, "second") is None and tables.read_table(spark, name).count() == 3
+
+
+def _backfilled(spark, monkeypatch, wh, *payments):
+    """The payments stored by a back-fill, and the months that each merge searched."""
+    rows = spark.createDataFrame(payments, "payment_id string, day string").selectExpr("payment_id", "cast(day as date) as paid_date")
+    models = SimpleNamespace(payments_fact=lambda stamp: rows.withColumn("loaded_at", stamp))
+    merge, searched = tables.merge_into_table, []
+
+    def noted(*args, look_in=None, **more):
+        searched.append(look_in and sorted(month.month for month in look_in))
+        return merge(*args, look_in=look_in, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "merge_into_table", noted)
+        stored = refresh.backfill_payments_by_month(spark, models, wh)
+    return sorted((r.payment_id, str(r.paid_date)) for r in stored.collect()), searched
+
+
+def test_backfill_searches_only_months_with_payments_that_return(spark, monkeypatch):
+    wh = Warehouse(job_database(spark, "returning"))
+    first = [("a", "2024-01-05"), ("b", "2024-01-06"), ("c", "2024-02-01"), ("c", "2024-02-01"), ("b", "2024-04-02"), ("d", None)]
+    stored, searched = _backfilled(spark, monkeypatch, wh, *first)
+    assert stored == [("a", "2024-01-05"), ("b", "2024-04-02"), ("c", "2024-02-01"), ("c", "2024-02-01")]
+    assert searched == [set(), set(), set(), [1]]
+    stored, searched = _backfilled(spark, monkeypatch, wh, ("a", "2024-05-05"), ("e", "2024-03-01"))
+    assert stored == [("a", "2024-05-05"), ("b", "2024-04-02"), ("c", "2024-02-01"), ("c", "2024-02-01")]
+    assert searched == [None, None, None]  # the table held payments before
+
+
+def test_backfill_refuses_a_stored_payment_that_returns_twice(spark, monkeypatch):
+    wh = Warehouse(job_database(spark, "returning_twice"))
+    with pytest.raises(tables.MergeError):
+        _backfilled(spark, monkeypatch, wh, ("b", "2024-01-06"), ("b", "2024-03-02"), ("b", "2024-03-02"))
+
+
+def test_backfill_of_payments_without_dates_stores_an_empty_table(spark, monkeypatch):
+    wh = Warehouse(job_database(spark, "no_dates"))
+    assert _backfilled(spark, monkeypatch, wh, ("d", None)) == ([], [])
